@@ -18,6 +18,8 @@ from erario.sources.tables import scan_tables
 # The figures compared, each with the least spread assumed of its changes. Base and tax change on a log
 # scale; the rate changes by its plain difference and hardly ever does.
 MIN_SPREAD = {"base": 0.05, "rate": 0.002, "tax": 0.05}
+# Amounts below this share of a series' usual size are all about equally near to nothing.
+NEGLIGIBLE_SHARE = 0.5
 # A series' own record is pulled towards that of all series as if that had been seen this many times.
 PRIOR_WEIGHT = 6.0
 # In learning, a change counts for at most this many spreads, so that an anomaly cannot hide itself.
@@ -67,21 +69,30 @@ def _period_changes(lines: DataFrame, filings: DataFrame) -> DataFrame:
         months = month - F.when(continues, F.lag(month).over(series)).otherwise(0)
         return F.when(cumulative, F.try_divide(growth, months)).otherwise(F.col(amount).cast("double"))
 
-    figures = {"monthly_base": monthly("base_imponible"), "monthly_tax": monthly("impuesto")}
-    # asinh is a logarithm that also takes zero and negative amounts.
-    scales = {
-        "base": F.asinh("monthly_base"),
-        "rate": F.col("alicuota_declarada").cast("double"),
-        "tax": F.asinh("monthly_tax"),
-    }
-    return flagged.withColumns(figures).select(
-        *SERIES,
-        "anticipo",
-        AMENDMENT,
-        "monthly_base",
-        "alicuota_declarada",
-        "monthly_tax",
-        *(F.when(comparable, now - F.lag(now).over(series)).alias(f"{name}_change") for name, now in scales.items()),
+    def on_log_scale(amount: str) -> Column:
+        # asinh is a logarithm for large values and a straight line near zero, so a nil month is a finite fall.
+        usual = F.exp(F.avg(F.log(F.abs(amount))).over(Window.partitionBy(*SERIES, comparable)))
+        return F.asinh(F.try_divide(amount, usual * NEGLIGIBLE_SHARE))
+
+    def change(now: Column) -> Column:
+        # A return to the level of two periods ago only undoes the previous line's anomaly.
+        step, two_steps = now - F.lag(now).over(series), now - F.lag(now, 2).over(series)
+        return F.when(comparable, F.when(F.abs(two_steps) < F.abs(step), two_steps).otherwise(step))
+
+    rate = F.col("alicuota_declarada")
+    return (
+        flagged.withColumns({"monthly_base": monthly("base_imponible"), "monthly_tax": monthly("impuesto")})
+        .withColumns({"base": on_log_scale("monthly_base"), "tax": on_log_scale("monthly_tax")})
+        .withColumn("rate", rate.cast("double"))
+        .select(
+            *SERIES,
+            "anticipo",
+            AMENDMENT,
+            "monthly_base",
+            rate,
+            "monthly_tax",
+            *(change(F.col(figure)).alias(f"{figure}_change") for figure in MIN_SPREAD),
+        )
     )
 
 

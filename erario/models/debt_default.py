@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.logic import holds, not_null
-from erario.functions.periods import day_of, local_time
+from erario.functions.periods import day_of, label_installment, local_time
 from erario.models.learning import fit_probability, indicator, log_odds, shrunk_mean
 from erario.operators.joins import join_on
-from erario.plans.ledger.movements import ACCOUNT, DUE, OBLIGATION, POSTED, scan_movements
+from erario.plans.ledger.movements import DUE, OBLIGATION, POSTED, scan_movements
 from erario.sources.scratch import materialize
 
 GRACE_DAYS = 90
 DEBT = ("cuit", OBLIGATION)
-TRAITS = (ACCOUNT, "impuesto", "concepto_obligacion", "numero_cuota")
-# Ever narrower groups of comparable debts. Each one's default rate is pulled towards that of the one before.
-PEER_GROUPS = {
-    "kind": ("impuesto", "concepto_obligacion", "whole_year"),
-    "taxpayer": ("cuit", "whole_year"),
-    "account": ("cuit", ACCOUNT, "whole_year"),
-}
-PRIOR_WEIGHT = 4.0
-FEATURES = (*(f"{group}_odds" for group in PEER_GROUPS), "whole_year")
+TRAITS = ("impuesto", "concepto_obligacion", "numero_cuota")
+KIND = ("impuesto", "concepto_obligacion", "tipo_cuota")
+FEATURES = ("kind_odds", "taxpayer_excess")
+# A whole year, since some kinds of debt fall due in one season only.
+LEARNING_SPAN = timedelta(days=365)
+# How many debts it takes for a kind's or a taxpayer's record to count as much as knowing nothing.
+PRIOR_WEIGHT = 8.0
 
 
 def debt_default_model(
@@ -30,14 +28,14 @@ def debt_default_model(
 ) -> DataFrame:
     """For each debt due from `cutoff` to before `until`, the probability that it is still unpaid 90 days later.
 
-    The model learns from the latest span of the same length whose outcomes were known at the cut-off,
-    described by the payment record before that span. `unpaid` is what then happened.
+    A debt is scored by how often its kind goes unpaid, and by how much more often than that its taxpayer
+    defaults. The model learns from the latest year whose outcomes were known at the cut-off, described
+    by the record before that year. `unpaid` is what then happened.
     """
     movements = scan_movements(spark, data_dir).where(not_null(*DEBT, POSTED))
-    grace = timedelta(days=GRACE_DAYS)
     known = materialize(_debts(movements.where(F.col(POSTED) < local_time(cutoff))))
-    learning_end = cutoff - grace
-    examples = materialize(_describe(known, known, learning_end - (until - cutoff), learning_end))
+    learning_end = cutoff - timedelta(days=GRACE_DAYS)
+    examples = materialize(_describe(known, known, learning_end - LEARNING_SPAN, learning_end))
     probability = fit_probability(examples, FEATURES, "unpaid")
     scored = _describe(_debts(movements), known, cutoff, until)
     return scored.select(*DEBT, "due_date", "unpaid", probability.alias("probability"))
@@ -57,20 +55,20 @@ def _debts(movements: DataFrame) -> DataFrame:
             holds(F.sum(F.when(in_time, F.col("amount"))) > 0).alias("unpaid"),
             *(F.min_by(name, "day").alias(name) for name in TRAITS),
         )
-        .withColumn("whole_year", indicator(F.col("numero_cuota") == 0))
+        .withColumn("tipo_cuota", label_installment("numero_cuota"))
     )
 
 
 def _describe(debts: DataFrame, history: DataFrame, start: date, end: date) -> DataFrame:
-    """The debts due from `start` to before `end`, with their peers' default rates as known at `start`."""
+    """The debts due from `start` to before `end`, with the record of their kind and taxpayer as of `start`."""
     decided = history.where(F.date_add("due_date", GRACE_DAYS) < start)
-    described = debts.where((F.col("due_date") >= start) & (F.col("due_date") < end)).withColumn("rate", F.lit(0.5))
-    for group, keys in PEER_GROUPS.items():
-        record = decided.groupBy(*keys).agg(F.count_if("unpaid").alias("defaults"), F.count("*").alias("debts"))
-        described = (
-            join_on(described, record, keys, nulls_match=True)
-            .withColumn("rate", shrunk_mean("defaults", "debts", F.col("rate"), PRIOR_WEIGHT))
-            .withColumn(f"{group}_odds", log_odds(F.col("rate")))
-            .drop("defaults", "debts")
-        )
-    return described
+    kinds = decided.groupBy(*KIND).agg(shrunk_mean(F.count_if("unpaid"), F.count("*"), 0.5, PRIOR_WEIGHT).alias("rate"))
+    excess = shrunk_mean(F.sum(indicator("unpaid") - F.col("rate")), F.count("*"), 0.0, PRIOR_WEIGHT)
+    taxpayers = join_on(decided, kinds, KIND, nulls_match=True).groupBy("cuit").agg(excess.alias("taxpayer_excess"))
+    return (
+        debts.where((F.col("due_date") >= start) & (F.col("due_date") < end))
+        .transform(join_on, kinds, KIND, nulls_match=True)
+        .transform(join_on, taxpayers, ["cuit"])
+        .fillna({"rate": 0.5, "taxpayer_excess": 0.0})
+        .withColumn("kind_odds", log_odds(F.col("rate")))
+    )

@@ -84,31 +84,32 @@ def in_order(
     """
     order = [as_column(column) for column in order]
     direction = F.desc if descending else F.asc
-    point = F.struct(
-        (F.struct(*keys) if keys else F.lit(0)).alias("group"),
-        *(column.alias(f"order_{index}") for index, column in enumerate(order)),
-    )
-    cuts = _find_cuts(rows.select(point.alias("point")))
+    # Groups with equal hashes would share their cuts, which is harmless.
+    group = F.xxhash64(*keys, F.lit(0))
+    point = F.struct(group.alias("group"), *(column.alias(f"order_{index}") for index, column in enumerate(order)))
+    located = rows.withColumns({"_group": group, "_point": point})
+    cuts = _find_cuts(located.select("_group", "_point"))
     if cuts is None:
-        # Every group is known to be small. The constant only spares Spark's warning about no keys.
-        window = Window.partitionBy(*keys, F.lit(0)).orderBy(*map(direction, order))
+        # Every group is known to be small, even the only one that there is without keys.
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return rows.withColumns({name: measure.in_slice(window) for name, measure in measures.items()})
 
-    sliced = _assign_slices(rows.withColumn("_point", point), cuts)
-    carried = _carried_values(sliced, keys, measures, direction)
+    carried = _carried_values(_assign_slices(located.where(cuts.affect_row), cuts), keys, measures, direction)
     # Rows on a cut all tie, so they need no common window and may be spread however many they are.
     spread = F.when(F.col("_on_cut"), F.xxhash64(*rows.columns))
-    joined = join_on(sliced, F.broadcast(carried), [*keys, "_slice", "_on_cut"], nulls_match=True)
     window = Window.partitionBy(*keys, "_slice", "_spread").orderBy(*map(direction, order))
-    finished = joined.withColumn("_spread", spread).withColumns(
-        {name: _finish(measure, F.col(f"_carried_{name}"), window) for name, measure in measures.items()}
+    return (
+        join_on(_assign_slices(located, cuts), F.broadcast(carried), [*keys, "_slice", "_on_cut"], nulls_match=True)
+        .withColumn("_spread", spread)
+        .withColumns({name: _finish(measure, F.col(f"_carried_{name}"), window) for name, measure in measures.items()})
+        .select(*dict.fromkeys([*rows.columns, *measures]))
     )
-    return finished.select(*dict.fromkeys([*rows.columns, *measures]))
 
 
 class _Cuts(NamedTuple):
     points: Column
     size: int
+    affect_row: Column
 
 
 def _find_cuts(points: DataFrame) -> _Cuts | None:
@@ -120,47 +121,40 @@ def _find_cuts(points: DataFrame) -> _Cuts | None:
     if total <= slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
-    chosen = F.collect_set("point")
-    size, text = (
+    chosen = F.collect_set("_point")
+    size, text, groups = (
         points.sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("place", place)
-        .where(F.col("place") % stride == 0)
-        .agg(F.size(chosen), F.to_json(chosen, _JSON_OPTIONS))
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy("_point")))
+        .where(F.col("_place") % stride == 0)
+        .agg(F.size(chosen), F.to_json(chosen, _JSON_OPTIONS), F.collect_set("_group"))
         .first()
     )
-    literal = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _JSON_OPTIONS)
-    return _Cuts(F.sort_array(literal), size) if size else None
+    if not size:
+        return None
+    literal = F.from_json(F.lit(text), ArrayType(points.schema["_point"].dataType), _JSON_OPTIONS)
+    return _Cuts(F.sort_array(literal), size, F.col("_group").isin(groups))
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Number each row's slice by binary search, and say if it is on a cut or in a group that is cut."""
-    point = F.col("_point")
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(cuts.size.bit_length()))))
-    cuts_below = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts.points, below + step - 1) < point, below + step).otherwise(below),
-    )
-    lower, upper = F.get(cuts.points, F.col("_slice") - 1), F.get(cuts.points, F.col("_slice"))
-    return rows.withColumn("_slice", cuts_below).withColumns(
-        {
-            "_on_cut": holds(upper == point),
-            "_in_cut_group": (lower["group"] == point["group"]) | (upper["group"] == point["group"]),
-        }
-    )
+    """Add `_slice`, the number of cuts below the row, and whether it is `_on_cut`.
+
+    The binary search is spelled out step by step, since Spark generates no code for `aggregate`.
+    """
+    point, below = F.col("_point"), F.col("_slice")
+    rows = rows.withColumn("_slice", F.when(cuts.affect_row, 0))
+    for step in (1 << bit for bit in reversed(range(cuts.size.bit_length()))):
+        rows = rows.withColumn("_slice", below + F.when(F.get(cuts.points, below + step - 1) < point, step).otherwise(0))
+    return rows.withColumn("_on_cut", holds(F.get(cuts.points, below) == point))
 
 
 def _carried_values(
     sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], direction: Callable[[str], Column]
 ) -> DataFrame:
     """What each slice of a cut group starts from. There are at most three rows per cut."""
-    totals = (
-        sliced.where("_in_cut_group")
-        .groupBy(*keys, "_slice", "_on_cut")
-        .agg(*(measure.of_slice.alias(f"_carried_{name}") for name, measure in measures.items()))
+    totals = sliced.groupBy(*keys, "_slice", "_on_cut").agg(
+        *(measure.of_slice.alias(f"_carried_{name}") for name, measure in measures.items())
     )
-    through = Window.partitionBy(*keys, F.lit(0)).orderBy(direction("_slice"), direction("_on_cut"))
+    through = Window.partitionBy(*keys).orderBy(direction("_slice"), direction("_on_cut"))
     before = through.rowsBetween(Window.unboundedPreceding, -1)
     carried = {}
     for name, measure in measures.items():
