@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
+from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from erario.schemas import TABLES
 
@@ -38,3 +38,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of one table of an extract."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def frame(spark, columns: str, rows: list[tuple]):
+    """A DataFrame of a few rows. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
