@@ -71,8 +71,9 @@ def _period_changes(lines: DataFrame, filings: DataFrame) -> DataFrame:
 
     def on_log_scale(amount: str) -> Column:
         # asinh is a logarithm for large values and a straight line near zero, so a nil month is a finite fall.
+        # The sign is kept apart because Spark's asinh of a large negative number is infinite.
         usual = F.exp(F.avg(F.log(F.abs(amount))).over(Window.partitionBy(*SERIES, comparable)))
-        return F.asinh(F.try_divide(amount, usual * NEGLIGIBLE_SHARE))
+        return F.signum(amount) * F.asinh(F.try_divide(F.abs(amount), usual * NEGLIGIBLE_SHARE))
 
     def change(now: Column) -> Column:
         # A return to the level of two periods ago only undoes the previous line's anomaly.
