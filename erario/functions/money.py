@@ -65,7 +65,7 @@ def overflows(amount: ColumnOrName, data_type: DecimalType) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2) -> Column:
     """The quotient of two decimals, rounded half away from zero; null for a zero denominator.
 
-    Spark rounds a wide quotient to as few as six places, and rounding that again can cross a half.
+    Spark keeps as few as six places of a wide quotient, and rounding a rounded value can cross a half.
     So the quotient is first cut off exactly, one place beyond `scale`, which may be up to five.
     """
     shifted = as_column(numerator) * 10 ** (scale + 1)

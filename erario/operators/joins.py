@@ -22,7 +22,8 @@ def join_on(
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing
     after the join relies on its partitioning. A plain join to an aggregate on the same keys reuses the
     aggregate's shuffle, and so is never split. Null-safe keys hash differently, which gives the join
-    shuffles of its own; that is why they are used even where nulls must not match.
+    shuffles of its own; that is why they are used even where nulls must not match. Two of these joins in
+    a row on the same keys would share a shuffle again, so make one of them a plain join.
 
     There is no broadcast hint: Spark broadcasts `other` when it finds it small enough.
     """

@@ -96,7 +96,8 @@ def in_order(
 
     carried = _carried_values(_assign_slices(located.where(cuts.affect_row), cuts), keys, measures, direction)
     # Rows on a cut all tie, so they need no common window and may be spread however many they are.
-    spread = F.when(F.col("_on_cut"), F.xxhash64(*rows.columns))
+    # The input partition tells exact copies apart, and is the same if a task is run again.
+    spread = F.when(F.col("_on_cut"), F.xxhash64(*rows.columns, F.spark_partition_id()))
     window = Window.partitionBy(*keys, "_slice", "_spread").orderBy(*map(direction, order))
     return (
         join_on(_assign_slices(located, cuts), F.broadcast(carried), [*keys, "_slice", "_on_cut"], nulls_match=True)
@@ -143,7 +144,8 @@ def _assign_slices(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     point, below = F.col("_point"), F.col("_slice")
     rows = rows.withColumn("_slice", F.when(cuts.affect_row, 0))
     for step in (1 << bit for bit in reversed(range(cuts.size.bit_length()))):
-        rows = rows.withColumn("_slice", below + F.when(F.get(cuts.points, below + step - 1) < point, step).otherwise(0))
+        passes_cut = F.get(cuts.points, below + step - 1) < point
+        rows = rows.withColumn("_slice", below + F.when(passes_cut, step).otherwise(0))
     return rows.withColumn("_on_cut", holds(F.get(cuts.points, below) == point))
 
 

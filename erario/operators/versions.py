@@ -26,7 +26,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return first_per_key(rows, keys, [as_column(column).desc_nulls_last() for column in order])
 
 
-def amendment_order(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], version: str = AMENDMENT) -> list[str]:
+def amendment_order(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], version: str = AMENDMENT
+) -> list[str]:
     """The columns that rank a key's rows: the version, then the others in table order to break ties.
 
     Columns after the last of the wanted `columns` cannot change those, so they are left out and not read.

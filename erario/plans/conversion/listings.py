@@ -30,7 +30,9 @@ def unconverted_taxed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconverted_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines not handled yet, sorted by taxpayer and then newest period first."""
     lines = unconverted(scan_table(spark, data_dir, "filing_lines")).select(*LINE)
-    return lines.orderBy(F.asc_nulls_last("cuit"), F.desc_nulls_first("anticipo"), AMENDMENT, *LINE_ITEM)
+    # The trailing keys let the sort divide one return's lines, and even exact copies, among tasks.
+    tiebreak = (AMENDMENT, *LINE_ITEM, F.spark_partition_id())
+    return lines.orderBy(F.asc_nulls_last("cuit"), F.desc_nulls_first("anticipo"), *tiebreak)
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import codes
-from erario.functions.logic import differs, not_null, nulls_high
+from erario.functions.logic import differs, first_match, holds, not_null, nulls_high
+from erario.functions.money import total_or_zero
 from erario.functions.periods import is_valid_period, opens_year, previous_period
 from erario.functions.text import parse_number
 from erario.operators.joins import join_on
@@ -13,14 +14,16 @@ from erario.operators.versions import AMENDMENT, period_deltas
 from erario.plans.conversion.rules import (
     AMOUNTS,
     convert_lines,
+    cumulative_to_periodic,
     join_previous_period,
+    plan_conversion,
     qualifying_headers,
     unconverted,
     with_prior_amendment,
 )
 from erario.plans.returns.current import current_lines, join_header_lines
 from erario.plans.returns.variations import comparison_columns
-from erario.schemas import LINE, SERIES
+from erario.schemas import LINE, SERIES, VERSION
 from erario.sources.scratch import materialize
 from erario.sources.tables import scan_table, scan_tables
 
@@ -40,6 +43,31 @@ def decumulation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_order(work, [], order, {"work_order": dense_rank()}, descending=True).select("work_order", *work.columns)
 
 
+def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that may still hold year-to-date amounts, counted by fiscal year and by what holds them up.
+
+    The `obstacle` is `no_header`, `submission_not_ready`, a reason for rejection, or `none` for lines
+    that the next run converts. Until then, any total over these lines is overstated.
+    """
+    lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
+    regimes = filings.groupBy(*VERSION).agg(F.bool_or(holds(F.col("cm04") == codes.YES)).alias("year_to_date"))
+    waiting = unconverted(lines).withColumn("declared_tax", F.col("impuesto"))
+    attempted = cumulative_to_periodic(waiting, plan_conversion(lines, filings, submissions))
+    not_rejected = first_match(
+        {
+            "none": F.col("procesado_art8") == codes.YES,
+            "no_header": F.col("year_to_date").isNull(),
+            "submission_not_ready": F.col("year_to_date"),
+        }
+    )
+    return (
+        join_on(attempted, regimes, VERSION)
+        .groupBy("anio", F.coalesce("reason", not_rejected).alias("obstacle"))
+        .agg(F.count("*").alias("lines"), total_or_zero("declared_tax").alias("declared_tax"))
+        .where(not_null("obstacle"))
+    )
+
+
 def monthly_close_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line's change since its previous period, after year-to-date lines are made monthly."""
     converted = convert_lines(*scan_tables(spark, data_dir, *INPUTS))

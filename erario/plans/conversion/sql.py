@@ -27,7 +27,7 @@ def _prior_amendment(headers: str, filed_by: str) -> str:
 
 
 def _converted(filings: str = "FROM filings", submissions: str = "FROM submissions", ready: str = "'S'") -> str:
-    """Every line after a conversion against these headers and statuses, with its `reason` and `subtracted`."""
+    """Every line after a conversion against these headers and statuses, with `eligible`, `reason`, `subtracted`."""
     return f"""
     WITH headers AS ({filings}), statuses AS ({submissions}), ready AS (
         SELECT {VERSION}, min(fecha_presentacion) AS filed, count(DISTINCT [fecha_presentacion]) AS filing_times
@@ -52,7 +52,7 @@ def _converted(filings: str = "FROM filings", submissions: str = "FROM submissio
                eligible AND subtracts AND reason IS NULL AS subtracted
         FROM located l LEFT JOIN {_PRIOR_LINES} ON true
     )
-    SELECT * EXCLUDE (filing_times, eligible, subtracts, copies, prior_amendment, base, tax) REPLACE (
+    SELECT * EXCLUDE (filing_times, subtracts, copies, prior_amendment, base, tax) REPLACE (
         if(subtracted, TRY_CAST(base AS DECIMAL(15, 2)), base_imponible) AS base_imponible,
         if(subtracted, TRY_CAST(tax AS DECIMAL(15, 2)), impuesto) AS impuesto,
         if(subtracted, base_imponible, base_imponible_art8) AS base_imponible_art8,
@@ -62,7 +62,7 @@ def _converted(filings: str = "FROM filings", submissions: str = "FROM submissio
     """
 
 
-DECUMULATE_FILINGS = f"SELECT * EXCLUDE (reason, subtracted) FROM ({_converted()})"
+DECUMULATE_FILINGS = f"SELECT * EXCLUDE (eligible, reason, subtracted) FROM ({_converted()})"
 
 DECUMULATION_REJECTS = f"SELECT {LINE}, reason FROM ({_converted()}) WHERE reason IS NOT NULL"
 
@@ -80,6 +80,16 @@ SELECT dense_rank() OVER (ORDER BY cuit, anticipo DESC NULLS FIRST) AS work_orde
 FROM filing_lines l JOIN ready USING ({VERSION}) WHERE procesado_art8 = 'N'
 """
 
+CONVERSION_BACKLOG = f"""
+WITH regimes AS (SELECT {VERSION}, count(*) FILTER (cm04 = 'S') AS year_to_date FROM filings GROUP BY ALL)
+SELECT anio,
+       CASE WHEN eligible THEN coalesce(reason, 'none') WHEN year_to_date IS NULL THEN 'no_header'
+            ELSE 'submission_not_ready' END AS obstacle,
+       count(*) AS lines, sum(coalesce(if(subtracted, impuesto_art8, impuesto), 0)) AS declared_tax
+FROM ({_converted()}) LEFT JOIN regimes USING ({VERSION})
+WHERE eligible OR (procesado_art8 = 'N' AND year_to_date IS DISTINCT FROM 0) GROUP BY ALL
+"""
+
 MONTHLY_CLOSE_VARIATIONS = f"""
 WITH kept AS (SELECT * FROM ({DECUMULATE_FILINGS}) {latest("filing_lines", f"{SERIES}, anticipo")})
 SELECT {SERIES}, anticipo, numero_rectificativa, procesado_art8,

@@ -1,11 +1,11 @@
-"""Audits of the ledger: double postings, agreement with the returns, and a sample to inspect."""
+"""Audits of the ledger: double postings, shared accounts, agreement with the returns, and a sample to inspect."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import codes
 from erario.functions.logic import first_match, not_null
-from erario.functions.money import or_zero, total_or_zero
+from erario.functions.money import or_zero, total, total_or_zero
 from erario.operators.aggregates import with_group_values
 from erario.operators.joins import join_on
 from erario.operators.ordered import in_order, running_sum
@@ -35,6 +35,20 @@ def ledger_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that have had several taxpayers, with each one's span of movements and balance.
+
+    The due-date check takes an account's year as a whole, so here one taxpayer's billing bears on another's.
+    """
+    holders = (
+        scan_movements(spark, data_dir)
+        .where(not_null(ACCOUNT, "cuit"))
+        .groupBy(ACCOUNT, "cuit")
+        .agg(F.min(POSTED).alias("first_posted"), F.max(POSTED).alias("last_posted"), total("amount").alias("balance"))
+    )
+    return with_group_values(holders, [ACCOUNT], taxpayers=F.count("*")).where(F.col("taxpayers") > 1)
+
+
 def declared_versus_posted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax in each taxpayer's current return against what the ledger charged for that month."""
     filings, ledger = scan_tables(spark, data_dir, "filings", "ledger")

@@ -1,14 +1,15 @@
-"""Open debts: their age and the interest on them."""
+"""Open debts: their age, the interest on them, and how fast they are collected."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario import codes
 from erario.functions.logic import not_null
-from erario.functions.money import total, total_or_zero
+from erario.functions.money import share, total, total_or_zero
 from erario.functions.periods import day_of, days_between, local_time
 from erario.plans.ledger.movements import DUE, OBLIGATION, POSTED, scan_movements
 from erario.schemas import GRAND_TOTAL
@@ -83,3 +84,27 @@ def overdue_interest(
         )
         .where(not_null("overdue_days"))
     )
+
+
+def collection_curves(spark: SparkSession, data_dir: str, *, days: Sequence[int] = (0, 30, 90, 365)) -> DataFrame:
+    """Per tax and year due: what was charged, and the share collected by each number of `days` after the due date.
+
+    Recent years have not had all those days yet, so their later shares are still rising.
+    """
+    debt = ("impuesto", OBLIGATION)
+    postings = (
+        scan_movements(spark, data_dir)
+        .where(not_null(OBLIGATION))
+        .groupBy(*debt, day_of(POSTED).alias("day"))
+        .agg(F.sum("debitos").alias("debitos"), F.sum("creditos").alias("creditos"), F.min(DUE).alias("due"))
+        .withColumn("due", F.min("due").over(Window.partitionBy(*debt)))
+        .where(not_null("due"))
+    )
+    charged = total_or_zero("debitos")
+
+    def collected_by(delay: int) -> Column:
+        collected = total_or_zero(F.when(days_between("due", "day") <= delay, -F.col("creditos")))
+        return share(collected, charged).alias(f"collected_by_day_{delay}")
+
+    cohorts = postings.groupBy("impuesto", F.year("due").alias("year_due"))
+    return cohorts.agg(charged.alias("charged"), *map(collected_by, days))

@@ -106,6 +106,26 @@ SELECT numero_obligacion_impuesto, due_date, (count(*) FILTER (counts))::INT AS
 FROM daily GROUP BY ALL HAVING overdue_days > 0
 """
 
+COLLECTION_CURVES = f"""
+WITH dated AS (
+    SELECT *, min(fecha_vencimiento::DATE) OVER (PARTITION BY impuesto, numero_obligacion_impuesto) AS due,
+           fecha_movimiento::DATE - due AS delay, -coalesce(creditos, 0) AS paid
+    FROM ledger WHERE {_REAL} AND numero_obligacion_impuesto IS NOT NULL
+)
+SELECT impuesto, year(due)::INT AS year_due, sum(coalesce(debitos, 0)) AS charged,
+       sum(if(delay <= 0, paid, 0)) / nullif(charged, 0) AS collected_by_day_0,
+       sum(if(delay <= 30, paid, 0)) / nullif(charged, 0) AS collected_by_day_30,
+       sum(if(delay <= 90, paid, 0)) / nullif(charged, 0) AS collected_by_day_90,
+       sum(if(delay <= 365, paid, 0)) / nullif(charged, 0) AS collected_by_day_365
+FROM dated WHERE due IS NOT NULL GROUP BY 1, 2
+"""
+
+SHARED_ACCOUNTS = f"""
+SELECT clave_imponible, cuit, min(fecha_movimiento) AS first_posted, max(fecha_movimiento) AS last_posted,
+       sum(amount) AS balance, count(*) OVER (PARTITION BY clave_imponible) AS taxpayers
+FROM ({SCAN_MOVEMENTS}) WHERE clave_imponible IS NOT NULL AND cuit IS NOT NULL GROUP BY 1, 2 QUALIFY taxpayers > 1
+"""
+
 LEDGER_DOUBLE_POSTINGS = f"""
 SELECT cta_cte_id, min(cta_cte_id) OVER alike AS original_id, count(*) OVER alike AS copies, cuit, clave_imponible,
        {_AMOUNT} AS amount

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from erario import codes
 from erario.functions.logic import first_match, holds, not_null
 from erario.functions.money import share, total_or_zero
-from erario.functions.periods import is_valid_period
+from erario.functions.periods import days_between, is_valid_period, period_of
 from erario.operators.filters import filter_form_codes
 from erario.operators.joins import join_on
 from erario.operators.versions import greatest_per_key
 from erario.plans.loading.records import SIGNED_AMOUNTS, TRANSACTION, covers, of_layout
-from erario.plans.loading.rules import DEFAULT_SCOPE, STATUS, LoadScope, load_candidates
+from erario.plans.loading.rules import DEFAULT_SCOPE, STATUS, STATUS_TIME, LoadScope, is_done, load_candidates
 from erario.schemas import RETURN
-from erario.sources.tables import scan_tables
+from erario.sources.tables import scan_table, scan_tables
 
 
 def pending_submissions(spark: SparkSession, data_dir: str, *, scope: LoadScope = DEFAULT_SCOPE) -> DataFrame:
@@ -38,7 +38,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions, filings = scan_tables(spark, data_dir, "submissions", "filings")
     statuses = submissions.select(TRANSACTION, STATUS, F.lit(True).alias("submitted"))
     header_counts = filings.where(not_null(TRANSACTION)).groupBy(TRANSACTION).agg(F.count("*").alias("headers"))
-    done, headers = holds(F.col(STATUS).isin(*codes.DONE)), F.col("headers")
+    done, headers = is_done(), F.col("headers")
     finding = first_match(
         {
             "unknown_transaction": F.col("submitted").isNull(),
@@ -55,6 +55,23 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of receipt: how many submissions are done, failing or untried, and how many days loading took."""
+    done, failed = is_done(), holds(F.col(STATUS) == codes.FAILED)
+    days = F.when(done, days_between("fecha_registro", STATUS_TIME))
+    return (
+        scan_table(spark, data_dir, "submissions")
+        .groupBy(period_of("fecha_registro").alias("received"))
+        .agg(
+            F.count_if(done).alias("done"),
+            F.count_if(failed).alias("failed"),
+            F.count_if(~done & ~failed).alias("untried"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
+
+
 def jurisdiction_tax_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each period's tax divides among all jurisdictions, from every return's latest raw submission."""
     submissions, records = scan_tables(spark, data_dir, "submissions", "submission_records")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import codes
-from erario.functions.logic import all_matches, first_match, holds, in_ranges, not_null
+from erario.functions.logic import all_matches, first_match, holds, in_ranges
 from erario.functions.periods import is_valid_period, local_time, period_month, period_start, period_year
 from erario.functions.text import display_name, has_non_digit, parse_number
 from erario.operators.filters import filter_pending
@@ -49,6 +49,11 @@ class LoadScope:
 DEFAULT_SCOPE = LoadScope()
 
 
+def is_done() -> Column:
+    """Whether a submission has its final status. Never null."""
+    return holds(F.col(STATUS).isin(*codes.DONE))
+
+
 def awaiting_load(submissions: DataFrame) -> DataFrame:
     """The submissions that are finished upstream and not loaded yet, earlier failures among them."""
     return filter_pending(submissions.where(F.col("procesado") == codes.YES), STATUS, codes.DONE)
@@ -133,8 +138,7 @@ def stamp_processed(assessed: DataFrame, run_time: datetime) -> DataFrame:
 
 def advance_status(submissions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The submissions with the stamped outcomes recorded. One that is done is never changed again."""
-    still_open = ~holds(F.col(STATUS).isin(*codes.DONE))
-    return update_by_key(submissions, outcomes, [TRANSACTION], [STATUS, STATUS_TIME], where=still_open)
+    return update_by_key(submissions, outcomes, [TRANSACTION], [STATUS, STATUS_TIME], where=~is_done())
 
 
 def load_errors(assessed: DataFrame) -> DataFrame:

@@ -124,6 +124,17 @@ FROM submissions s FULL JOIN filings f USING (transaccion_afip) WHERE transaccio
 GROUP BY 1, 2 HAVING finding IS NOT NULL
 """
 
+LOAD_LATENCY = """
+SELECT strftime(fecha_registro, '%Y%m') AS received, count(*) FILTER (is_done) AS done,
+       count(*) FILTER (procesado_analitic = 'X') AS failed, count(*) - done - failed AS untried,
+       avg(days) FILTER (is_done) AS mean_days, max(days) FILTER (is_done) AS max_days
+FROM (
+    SELECT *, procesado_analitic IN ('C', 'S') AS is_done,
+           (fecha_proceso_analitic::DATE - fecha_registro::DATE)::INT AS days
+    FROM submissions
+) GROUP BY 1
+"""
+
 JURISDICTION_TAX_SHARES = f"""
 WITH kept AS (
     SELECT transaccion_afip, cuit, anticipo FROM submissions JOIN ({COVERS}) USING (transaccion_afip)

@@ -1,24 +1,26 @@
 """Payment plans as credits in the ledger."""
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import codes
-from erario.functions.logic import not_null
-from erario.functions.money import or_zero, total_or_zero
+from erario.functions.money import total_or_zero
 from erario.functions.periods import is_unprintable_installment, period_key
 from erario.operators.joins import join_on
 from erario.operators.lookups import describe_codes
 from erario.operators.updates import shaped_like
 from erario.operators.versions import latest_snapshot
 from erario.plans.ledger.movements import MOVEMENT_ID, movement_amount, real_movements
-from erario.schemas import ACCOUNT_YEAR, GRAND_TOTAL, ID, INT, MONEY, PLAN_ITEM
+from erario.schemas import ACCOUNT_YEAR, ID, INT, MONEY, PLAN_ITEM
 from erario.sources.scratch import staged
 from erario.sources.tables import scan_tables
 from erario.sources.warehouse import BY_FISCAL_YEAR, Warehouse
 
+log = logging.getLogger(__name__)
+
 PLAN = "plan_facilidad"
 CUTOFF = "fecha_corte"
 AMOUNT = "importe_plan_facilidad"
@@ -69,7 +71,7 @@ def distinct_plan_dates(records: DataFrame) -> DataFrame:
 
 def attach_plan_owner(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Repeat each row for every member and creation date of its plan. Without members it gets neither."""
-    owners = join_on(plan_members(records), distinct_plan_dates(records), [PLAN])
+    owners = plan_members(records).join(distinct_plan_dates(records), PLAN, "left")
     return join_on(rows, owners, [PLAN])
 
 
@@ -121,18 +123,21 @@ def payment_plan_postings(spark: SparkSession, data_dir: str, *, store_dir: str
     An installment outside 0-99 gets no period; those items are reported in `unprintable_installments`.
     """
     snapshots, records, dictionary = scan_tables(spark, data_dir, *INPUTS)
-    unprintable = snapshots.where(is_unprintable_installment("numero_cuota")).select(*PLAN_ITEM).distinct()
-    Warehouse(spark, data_dir, store_dir).table("unprintable_installments").overwrite(unprintable)
+    report = Warehouse(spark, data_dir, store_dir).table("unprintable_installments")
+    report.overwrite(snapshots.where(is_unprintable_installment("numero_cuota")).select(*PLAN_ITEM).distinct())
+    if reported := report.read().count():
+        log.warning("%d plan items have an installment outside 0-99; they are listed in %s", reported, report.path)
     return plan_postings(snapshots, records, dictionary)
 
 
 def post_plans_to_ledger(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Append to `posted_ledger` the plan credits that it lacks, and show each account's year without and with them.
 
-    That table starts as a copy of the ledger. The other reports go on reading the ledger itself.
+    That table also takes every movement of the ledger. The other reports go on reading the ledger itself.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
     ledger = warehouse.table("posted_ledger", BY_FISCAL_YEAR, initial=with_plan_column(warehouse.extract("ledger")))
+    ledger.catch_up([MOVEMENT_ID])
     postings = plan_postings(*scan_tables(spark, data_dir, *INPUTS))
     with staged(shaped_like(as_stored_credits(postings), ledger.read())) as entries:
         ledger.append_missing(entries, POSTING_KEY)
@@ -149,26 +154,3 @@ def post_plans_to_ledger(spark: SparkSession, data_dir: str, *, store_dir: str |
         )
         .withColumn("balance_after", F.col("balance_before") + F.col("plan_credit"))
     )
-
-
-def plan_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plans whose credit is multiplied by several owners or dates, lacks either, or rests on undated snapshots."""
-    snapshots, records = scan_tables(spark, data_dir, "plan_snapshots", "plan_records")
-    plans = (
-        current_items(snapshots.where(not_null(PLAN)))
-        .groupBy(PLAN)
-        .agg(F.count_if(F.col(CUTOFF).isNull()).alias("undated_items"), or_zero(F.sum(AMOUNT)).alias("amount"))
-        .join(plan_members(records).groupBy(PLAN).agg(F.count("*").alias("owners")), PLAN, "left")
-        .join(distinct_plan_dates(records).groupBy(PLAN).agg(F.count("*").alias("dates")), PLAN, "left")
-        .fillna({"owners": 0, "dates": 0})
-    )
-    owners, dates, amount = F.col("owners"), F.col("dates"), F.col("amount")
-    postings_per_item = F.when(owners == 0, 1).otherwise(owners * F.greatest(dates, F.lit(1)))
-    return plans.where((owners != 1) | (dates != 1) | (F.col("undated_items") > 0)).select(
-        PLAN,
-        owners,
-        dates,
-        "undated_items",
-        amount.cast(GRAND_TOTAL),
-        (amount * postings_per_item).cast(GRAND_TOTAL).alias("credited"),
-    )

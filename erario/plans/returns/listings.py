@@ -20,11 +20,9 @@ from erario.plans.returns.current import (
     join_header_lines,
 )
 from erario.plans.taxpayers.register import resolve_person_id, with_due_date
-from erario.schemas import LINE, MONEY, RETURN, SERIES, VERSION
+from erario.schemas import HEADER, LINE, MONEY, RETURN, SERIES, VERSION
 from erario.sources.tables import scan_table, scan_tables
 
-HEADER = (*RETURN, AMENDMENT, "transaccion_afip")
-
 
 def latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest amendment of every line, whole."""

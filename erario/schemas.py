@@ -31,6 +31,8 @@ RETURN = ("cuit", "anticipo")
 RETURN_MONTH = ("cuit", "anio", "numero_cuota")
 # One version of a return. Lines belong to the headers that agree with them in these columns.
 VERSION = (*RETURN_MONTH, "numero_rectificativa")
+# A header. The same version may have been submitted more than once.
+HEADER = (*RETURN, "numero_rectificativa", "transaccion_afip")
 # A line followed from period to period.
 SERIES = ("cuit", "actividad", "tipo_contrib", "tratamiento", "regimen")
 # What a line declares within its version, and the whole key of a line.

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +15,6 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._location, name)
-
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if the folder does not exist."""
         if not self._file_system.exists(self._location):
@@ -25,6 +23,10 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def contains(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._file_system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._file_system.open(self._child(name))
@@ -44,6 +46,9 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(self._location, name)
+
 
 class TemporaryFolder(Folder):
     """A new folder with a random name, removed on request or when the application ends."""

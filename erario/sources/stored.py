@@ -13,7 +13,6 @@ point leaves the last commit intact. A table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -27,8 +26,6 @@ from erario.sources.folders import Folder
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Change = Callable[[DataFrame], DataFrame]
-
 
 class Partitioning(NamedTuple):
     """How a table is divided: by one of its columns, or by a `value` derived from them.
@@ -70,10 +67,11 @@ class StoredTable:
         self._initial = initial
         self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._commits = Folder(spark, f"{path}/commits")
+        self._last_seen = Commit(number=0, schema=None, folders=[], batch_id=None)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits.names())
+        return self._head().number > 0
 
     def includes_batch(self, batch_id: int) -> bool:
         """Whether this streaming batch was the last one stored, so that a replay must skip it."""
@@ -83,7 +81,7 @@ class StoredTable:
         """The rows as of now; with `near`, at least those in the partitions where its rows fall."""
         head = self._head()
         if head.number:
-            return self._scan(head, head.folders if near is None else self._touched(head, [near]))
+            return self._scan(head, head.folders if near is None else self._touched(head, near))
         if self._initial is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._initial
@@ -105,28 +103,34 @@ class StoredTable:
             rows = anti_join(rows, self.read(near=rows), keys, nulls_match=True)
         self.append(rows)
 
-    def rewrite(self, near: DataFrame, change: Change) -> None:
+    def catch_up(self, keys: Sequence[str]) -> None:
+        """Add the `initial` rows that have appeared since the table was first stored. No change may touch `keys`."""
+        if self.exists():
+            self.append_missing(self._initial, keys)
+
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Replace the partitions where the rows of `near` fall with `change` of their content.
 
         The first commit has to store every partition, so `change` must leave other rows as they are.
         """
-        self._rewrite([near], change)
+        head = self._head()
+        touched = self._touched(head, near)
+        content = self._scan(head, touched) if head.number else self.read()
+        self._commit(head, change(content), sorted(set(head.folders) - set(touched)), batch_id)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, batch_id: int | None = None
-    ) -> None:
-        """Store `rows` in place of the rows of their partitions with the same keys; null keys match.
+    def replace(self, removed: DataFrame, keys: Sequence[str], added: DataFrame, batch_id: int | None = None) -> None:
+        """In one commit, delete the rows with the partition and `keys` of a `removed` row, and add others.
 
-        The stored rows in `removed` go as well, in the same commit.
+        Null keys match. Partitions that only gain rows are not rewritten.
         """
         if not self._has_content():
-            self.append(rows, batch_id)
+            self.append(added, batch_id)
             return
-        affected = [rows] if removed is None else [rows, removed]
-        replaced = reduce(DataFrame.union, (part.select(*keys) for part in affected))
-        self._rewrite(
-            affected, lambda old: anti_join(old, replaced, keys, nulls_match=True).unionByName(rows), batch_id
-        )
+        self.rewrite(removed, lambda old: anti_join(old, removed, keys, nulls_match=True).unionByName(added), batch_id)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Store `rows` in place of those with the same `keys`, which must determine the partition."""
+        self.replace(rows, keys, rows, batch_id)
 
     def current_folders(self) -> list[str]:
         """The paths of the folders that make up the table. Any other data folder is history."""
@@ -136,20 +140,19 @@ class StoredTable:
         return self._initial is not None or self.exists()
 
     def _head(self) -> Commit:
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit(0, None, [], None)
-
-    def _rewrite(self, near: Sequence[DataFrame], change: Change, batch_id: int | None = None) -> None:
-        head = self._head()
-        touched = self._touched(head, near)
-        content = self._scan(head, touched) if head.number else self.read()
-        self._commit(head, change(content), sorted(set(head.folders) - set(touched)), batch_id)
-
-    def _touched(self, head: Commit, near: Sequence[DataFrame]) -> list[str]:
+        # The commits are listed only until one is known; a stream makes too many to list for every batch.
+        known = self._last_seen.number
+        latest = known or max((int(name.partition(".")[0]) for name in self._commits.names()), default=0)
+        while self._commits.contains(_commit_file(latest + 1)):
+            latest += 1
+        if latest > known:
+            self._last_seen = Commit(**json.loads(self._commits.read_text(_commit_file(latest))))
+        return self._last_seen
+
+    def _touched(self, head: Commit, rows: DataFrame) -> list[str]:
         if self._partitioning is None or not head.folders:
             return head.folders
-        partition = self._partitioning.column().cast("string")
-        found = reduce(DataFrame.union, (rows.select(partition) for rows in near)).distinct().collect()
+        found = rows.select(self._partitioning.column().cast("string")).distinct().collect()
         values = {value or NULL_PARTITION for (value,) in found}
         return [folder for folder in head.folders if unquote(folder.rpartition("=")[2]) in values]
 
@@ -167,7 +170,7 @@ class StoredTable:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         batch_id = head.batch_id if batch_id is None else batch_id
         commit = Commit(head.number + 1, schema.jsonValue(), kept + self._write(rows), batch_id)
-        self._commits.publish_text(f"{commit.number:010d}.json", json.dumps(commit._asdict()))
+        self._commits.publish_text(_commit_file(commit.number), json.dumps(commit._asdict()))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -179,3 +182,7 @@ class StoredTable:
         divided = rows.withColumn(name, self._partitioning.column())
         divided.write.options(**self._options).partitionBy(name).parquet(path)
         return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -25,9 +25,9 @@ def by_period_year() -> Partitioning:
 class Warehouse:
     """Stored tables under `store_dir`, next to the extract in `data_dir`, which is never written.
 
-    Headers, statuses and lines start as their extract. From their first change on, the
-    stored table is the one that counts. Without `store_dir` the warehouse is a new folder under the
-    cluster's shared folder, which makes a job a trial run.
+    Headers, statuses and lines start as their extract. From their first change on, the stored table is
+    the one that counts, and later extracts only add to it. Without `store_dir` the warehouse is a new
+    folder under the cluster's shared folder, which makes a job a trial run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
@@ -41,7 +41,11 @@ class Warehouse:
         return read_extract(self.spark, self.data_dir, name)
 
     def table(
-        self, name: str, partitioning: Partitioning | None = None, initial: DataFrame | None = None, rows_per_file: int = 0
+        self,
+        name: str,
+        partitioning: Partitioning | None = None,
+        initial: DataFrame | None = None,
+        rows_per_file: int = 0,
     ) -> StoredTable:
         """The stored table of that name."""
         return StoredTable(self.spark, f"{self.store_dir}/{name}", partitioning, initial, rows_per_file)

@@ -7,13 +7,20 @@ through the same transformation as in the batch job, and only what changed is wr
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.logic import differs
-from erario.operators.joins import semi_join
+from erario.functions.logic import differs, not_null
+from erario.operators.joins import anti_join, semi_join
 from erario.operators.versions import AMENDMENT
-from erario.plans.conversion.rules import AMOUNTS, CONVERTED_COLUMNS, REPORTED_COLUMNS, convert_lines, rejected_lines
+from erario.plans.conversion.rules import (
+    AMOUNTS,
+    CONVERTED_COLUMNS,
+    REPORTED_COLUMNS,
+    convert_lines,
+    qualifying_headers,
+    rejected_lines,
+)
 from erario.plans.loading.jobs import HeaderLoad
 from erario.plans.loading.rules import DEFAULT_SCOPE, LoadScope
 from erario.plans.returns.variations import comparison_columns, line_variations
@@ -69,8 +76,11 @@ def revise_variations(table: StoredTable, lines: DataFrame, batch_id: int | None
     if not table.exists():
         table.append(line_variations(lines), batch_id)
         return
-    stored = semi_join(table.read(), lines, SERIES, nulls_match=True)
-    with staged(line_variations(stored.select(lines.columns).union(lines)).subtract(stored)) as changed:
+    # An arriving line has nothing `before`, so it counts as a change only if it outranks the stored one.
+    comparison = F.struct(*(name for name in table.read().columns if name not in lines.columns))
+    stored = semi_join(table.read(), lines, SERIES, nulls_match=True).select(*lines.columns, comparison.alias("before"))
+    revised = line_variations(stored.unionByName(lines, allowMissingColumns=True))
+    with staged(revised.where(differs("before", comparison)).drop("before")) as changed:
         table.upsert(changed, [*SERIES, "anticipo"], batch_id=batch_id)
 
 
@@ -96,21 +106,38 @@ class LineConverter:
         self.lines = warehouse.table("monthly_lines", by_period_year())
         self.rejects = warehouse.table("monthly_line_rejects")
 
-    def add(self, arrived: DataFrame, batch_id: int | None = None) -> None:
+    def add(self, arrived: DataFrame, batch_id: int) -> None:
         """Convert a batch. Rejects are stored first: the lines' commit is what marks the batch as done."""
-        outcome = F.struct(*CONVERTED_COLUMNS, "reason")
-        inputs = arrived.withColumns({"received": F.struct(*CONVERTED_COLUMNS), "before": F.lit(None)})
-        if self.lines.exists():
-            stored = semi_join(self.lines.read(), arrived, ["cuit", *LINE_ITEM], nulls_match=True)
-            as_received = {name: F.col("received")[name] for name in CONVERTED_COLUMNS}
-            inputs = inputs.unionByName(stored.withColumns({**as_received, "before": outcome}).drop("reason"))
-
-        filings = semi_join(self.warehouse.filings.read(), arrived, ["cuit"])
-        converted = convert_lines(inputs, filings, self.warehouse.submissions.read())
-        with staged(converted.withColumn("changed", differs("before", outcome)).drop("before")) as results:
-            revised = semi_join(results, results.where("changed"), LINE, nulls_match=True).drop("changed")
-            self.rejects.upsert(rejected_lines(revised), LINE, removed=results.where("changed"))
-            self.lines.upsert(revised, LINE, batch_id=batch_id)
+        arrived = arrived.withColumns({"received": F.struct(*CONVERTED_COLUMNS), "reason": F.lit(None).cast("string")})
+        filings, submissions = self.warehouse.filings.read(), self.warehouse.submissions.read()
+        # Most taxpayers never declare year-to-date. Their lines are stored as they come.
+        with (
+            staged(qualifying_headers(filings, submissions).select("cuit").distinct()) as taxpayers,
+            staged(self._with_stored_history(semi_join(arrived, taxpayers, ["cuit"]))) as lines,
+            staged(convert_lines(lines, semi_join(filings, taxpayers, ["cuit"]), submissions)) as results,
+        ):
+            # Lines have no id, so all those that share a key with a changed one are replaced together.
+            revised = semi_join(results, results.where(differs("before", _outcome())), LINE, nulls_match=True)
+            outdated = revised.where(not_null("before"))
+            if not self.rejects.includes_batch(batch_id):
+                self.rejects.replace(outdated, LINE, rejected_lines(revised), batch_id)
+            others = anti_join(arrived, taxpayers, ["cuit"])
+            self.lines.replace(outdated, LINE, revised.drop("before").unionByName(others), batch_id)
+
+    def _with_stored_history(self, arrived: DataFrame) -> DataFrame:
+        """The arrived lines, and the stored ones of the same items as received, with their outcome `before`."""
+        stored = self.lines.read() if self.lines.exists() else arrived.where(F.lit(False))
+        as_received = {name: F.col("received")[name] for name in CONVERTED_COLUMNS}
+        return (
+            semi_join(stored, arrived, ["cuit", *LINE_ITEM], nulls_match=True)
+            .withColumns({**as_received, "before": _outcome()})
+            .unionByName(arrived, allowMissingColumns=True)
+            .drop("reason")
+        )
+
+
+def _outcome() -> Column:
+    return F.struct(*CONVERTED_COLUMNS, "reason")
 
 
 def decumulate_stream(

@@ -45,8 +45,8 @@ def revise_trips(
     within_reach = (F.col("trip_end") >= F.col("earliest")) & (F.col("trip_start") <= F.col("latest"))
     nearby = join_on(table.read(), reach, [CARRIER], "left_semi", where=within_reach)
     with staged(_merge_trips(arrived.unionByName(nearby.withColumn("changed", F.lit(False))), pause)) as trips:
-        superseded = anti_join(nearby, trips, TRIP)
-        table.upsert(trips.where("changed").drop("changed"), TRIP, removed=superseded, batch_id=batch_id)
+        superseded = anti_join(nearby, trips.where(~F.col("changed")), TRIP)
+        table.replace(superseded, TRIP, trips.where("changed").drop("changed"), batch_id)
 
 
 def _merge_trips(parts: DataFrame, pause: timedelta) -> DataFrame:

@@ -115,6 +115,15 @@ def test_a_later_run_rewrites_only_the_years_that_have_become_ready(spark, extra
     assert [folder[-9:] for folder in folders & set(table.current_folders())] == ["anio=2024"]
 
 
+def test_a_later_extract_adds_its_new_lines_without_undoing_conversions(spark, extract, store_dir):
+    filings = [header("202502"), header("202503"), header("202504")]
+    lines = [line("202502", base=10), line("202503", base=30), line("202504", base=70)]
+    for delivered in (lines[:2], lines):
+        data_dir = extract(filings=filings, filing_lines=delivered, submissions=READY)
+        stored = jobs.decumulate_filings(spark, data_dir, store_dir=store_dir)
+    assert rows_of(stored, "base_imponible") == [(10,), (20,), (40,)]
+
+
 def test_the_periodic_batch_resumes_after_a_stop_between_its_stages(spark, awkward_dir, store_dir):
     load_filing_headers(spark, awkward_dir, store_dir=store_dir)
     resumed = jobs.load_then_decumulate(spark, awkward_dir, store_dir=store_dir)

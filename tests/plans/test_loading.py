@@ -86,7 +86,8 @@ def test_each_submission_gets_its_own_outcome(spark, extract, store_dir):
     errors = Warehouse(spark, data_dir, store_dir).table("load_errors").read()
     assert rows_of(headers, "transaccion_afip") == [(0,), (1,)]
     assert statuses(spark, data_dir, store_dir) == [(number, case[1]) for number, case in enumerate(cases)]
-    assert rows_of(errors, "transaccion_afip", "reason") == [(n, why) for n, case in enumerate(cases) for why in case[2]]
+    reasons = [(number, reason) for number, case in enumerate(cases) for reason in case[2]]
+    assert rows_of(errors, "transaccion_afip", "reason") == reasons
 
 
 def test_the_scope_is_a_parameter(spark, extract):

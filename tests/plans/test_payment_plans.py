@@ -54,9 +54,11 @@ def test_posting_twice_credits_once(spark, awkward_dir, store_dir):
 def test_a_later_run_posts_new_plans_but_not_new_snapshots_of_old_ones(spark, extract, store_dir):
     january = [snapshot("2023-01-31", 10)]
     february = [*january, snapshot("2023-02-28", 8), snapshot("2023-02-28", 500, plan_facilidad=2)]
-    for snapshots in (january, february):
-        balances = postings.post_plans_to_ledger(spark, extract(plan_snapshots=snapshots), store_dir=store_dir)
-    assert rows_of(balances, "postings", "plan_credit") == [(2, -510)]
+    debts = [{"cta_cte_id": number, "anio": 2023, "concepto_cta_cte": 100, "debitos": 300} for number in (1, 2)]
+    for snapshots, ledger in ((january, debts[:1]), (february, debts)):
+        data_dir = extract(plan_snapshots=snapshots, ledger=ledger)
+        balances = postings.post_plans_to_ledger(spark, data_dir, store_dir=store_dir)
+    assert [row[3:] for row in rows_of(balances)] == [(2, 600, 2, -510, 90)]
 
 
 def test_an_amount_carries_into_months_with_only_other_cut_offs(spark, extract):

@@ -33,8 +33,10 @@ def test_an_upsert_rewrites_only_its_partitions(spark, table):
     ]
 
 
-def test_an_upsert_can_move_a_row_to_another_partition(spark, table):
-    table.upsert(frame(spark, COLUMNS, [(3, "0001", "c")]), ["k"], removed=table.read().where("k = 3"))
+def test_moving_a_row_rewrites_only_the_partition_that_it_leaves(spark, table):
+    before = set(table.current_folders())
+    table.replace(table.read().where("k = 3"), ["k"], frame(spark, COLUMNS, [(3, "0001", "c")]))
+    assert len(before - set(table.current_folders())) == 1
     assert rows_of(table.read().where("k = 3")) == [(3, "0001", "c")]
 
 

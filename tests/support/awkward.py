@@ -14,7 +14,7 @@ LARGEST_TOTAL = "999999999999999999.99"
 TAXPAYERS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 0, -8]
 PERIODS = ["202411", "202412", "202501", "202502", "202503", "202505"]
 BAD_PERIODS = ["", "2025", "20251", "202500", "202513", "0202502", "202502 ", "2025-2", "000012", "202502\n", "２０２５０２"]
-BAD_MAGNITUDES = ["s/d", "1,5", "1e3", ".5", "5.", "+5", "-4.25", "1 2", "12\n", "٣", "1" + "0" * 18, LARGEST_TOTAL + "5"]
+BAD_MAGNITUDES = ["s/d", "1,5", "1e3", ".5", "5.", "+5", "-4.25", "1 2", "12\n", "٣", "1" * 19, LARGEST_TOTAL + "5"]
 MAGNITUDES = ["12.50", "0", "0007.125", "3.004", "25", "8.5 "]
 
 
@@ -218,7 +218,7 @@ def awkward_tables(seed):
         "submissions": [_submission(dice, transaction) for transaction in dice.sample(range(390), 385)],
         "submission_records": dice.sample(records, len(records)),
         "persons": [
-            {"sujeto_id": person, "cuit": cuit, "razon_social": dice.one("Ñandú ", None), "nombre": dice.one("Io", None)}
+            {"sujeto_id": person, "cuit": cuit, "razon_social": dice.one("Ñu ", None), "nombre": dice.one("Io", None)}
             for person, cuit in enumerate(tax_ids)
         ],
         "due_calendar": dice.rows(300, _calendar_entry),

@@ -43,4 +43,5 @@ def cover(transaction=1, **changes):
 
 def amounts(transaction=1, **changes):
     """An amounts record of the home jurisdiction."""
-    return record(15, transaction, **{"jurisdiccion": 905, "signo_impuesto": "0", "impuesto_determinado": "10", **changes})
+    fields = {"jurisdiccion": 905, "signo_impuesto": "0", "impuesto_determinado": "10"}
+    return record(15, transaction, **{**fields, **changes})

@@ -35,7 +35,8 @@ FACTS = {
         "probability",
         f"""SELECT cuit, numero_obligacion_impuesto, due_date,
                    sum(if(fecha_movimiento::DATE <= due_date + 90, amount, 0)) > 0 AS unpaid
-            FROM (SELECT *, min(fecha_vencimiento::DATE) OVER (PARTITION BY cuit, numero_obligacion_impuesto) AS due_date
+            FROM (SELECT *,
+                         min(fecha_vencimiento::DATE) OVER (PARTITION BY cuit, numero_obligacion_impuesto) AS due_date
                   FROM ({SCAN_MOVEMENTS})
                   WHERE cuit IS NOT NULL AND numero_obligacion_impuesto IS NOT NULL AND fecha_movimiento IS NOT NULL)
             WHERE due_date BETWEEN '2025-01-01' AND '2025-06-30' GROUP BY ALL""",
@@ -150,7 +151,8 @@ def later_than(time, cutoff):
 def test_changing_the_future_changes_no_prediction(
     spark, sample_dir, extract, model, table, is_future, tampering, scored, compared
 ):
-    tampered_dir = extract(**{table: [row | tampering if is_future(row) else row for row in read_rows(sample_dir, table)]})
+    rows = [row | tampering if is_future(row) else row for row in read_rows(sample_dir, table)]
+    tampered_dir = extract(**{table: rows})
     honest, tampered = (model(spark, folder).where(scored).select(compared) for folder in (sample_dir, tampered_dir))
     assert_same_rows(tampered.collect(), honest.collect())
 

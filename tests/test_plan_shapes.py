@@ -34,7 +34,8 @@ def test_tie_breaks_read_no_column_after_the_last_one_wanted(spark, sample_dir):
 def test_a_stored_ledger_is_pruned_by_year(spark, extract):
     data_dir = extract(ledger=[{"cta_cte_id": year, "anio": year} for year in (2019, 2025)])
     store_ledger_by_year(spark, data_dir, store_dir=data_dir)
-    assert re.search(r"PartitionFilters: .*anio#\d+ > 2020", physical_plan(JOBS["ledger_due_consistency"](spark, data_dir)))
+    plan = physical_plan(JOBS["ledger_due_consistency"](spark, data_dir))
+    assert re.search(r"PartitionFilters: .*anio#\d+ > 2020", plan)
 
 
 def test_superseded_versions_are_dropped_before_the_shuffle(spark, sample_dir):
