@@ -29,6 +29,8 @@ def join_on(
     """
     if not nulls_match:
         other = other.where(not_null(*keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(not_null(*keys))
     aliases = {key: f"_other_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:

@@ -17,13 +17,14 @@ from erario.operators.aggregates import distinct_count_over, with_group_values
 from erario.operators.joins import join_on
 from erario.plans.ledger.movements import ACCOUNT, DUE, MOVEMENT_ID, movement_amount, real_movements
 from erario.plans.payment_plans.postings import as_stored_credits, plan_credits
-from erario.schemas import ACCOUNT_YEAR
+from erario.schemas import ACCOUNT_YEAR, GRAND_TOTAL
 from erario.sources.scratch import materialize
 from erario.sources.tables import scan_table, scan_tables
 
 # An installment's balance spans all years; an account's year spans all its owners.
 INSTALLMENT = ("cuit", "numero_cuota", ACCOUNT)
 BILLING_YEAR = ("anio", ACCOUNT)
+BILL = (*INSTALLMENT, "anio", DUE)
 
 
 def movements_in_scope(
@@ -70,9 +71,16 @@ def flag_applicable(movements: DataFrame, concept: int = codes.YEARLY_CONCEPT) -
 
 
 def check_due_consistency(movements: DataFrame, concept: int = codes.YEARLY_CONCEPT) -> DataFrame:
-    """Add `diferencia`, `cant_liquid`, `orden_vencimiento` and `corresponde` to every movement."""
-    ordered = join_on(installment_balance(movements), due_date_order(movements), [*BILLING_YEAR, DUE], nulls_match=True)
-    return flag_applicable(ordered, concept)
+    """Add `diferencia`, `cant_liquid`, `orden_vencimiento` and `corresponde` to every movement.
+
+    The figures are put together on one narrow row per bill, so the wide movements are shuffled only once.
+    An installment has one bill per year and due date, which bounds the window.
+    """
+    bills = movements.groupBy(*BILL).agg(F.sum(movement_amount()).alias("amount"))
+    balance = F.sum("amount").over(Window.partitionBy(*INSTALLMENT)).cast(GRAND_TOTAL)
+    balances = bills.select(*BILL, balance.alias("diferencia"))
+    figures = join_on(balances, due_date_order(movements), [*BILLING_YEAR, DUE], nulls_match=True)
+    return flag_applicable(join_on(movements, figures, BILL, nulls_match=True), concept)
 
 
 def ledger_due_consistency(
