@@ -1 +1 @@
-"""DataFrame operators that take column names as arguments and know nothing of any one table."""
+"""General DataFrame operators. They take column names as arguments, so they serve any table."""

@@ -25,7 +25,7 @@ SLICES_PER_TASK = 4
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 32
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
 class Measure(NamedTuple):
@@ -108,13 +108,13 @@ def in_order(
 
 
 class _Cuts(NamedTuple):
-    points: Column
-    size: int
+    # The cut points as a binary search tree: one literal array per level, from the root down.
+    levels: list[Column]
     affect_row: Column
 
 
 def _find_cuts(points: DataFrame) -> _Cuts | None:
-    """Evenly spaced points of the groups that outgrow a slice, as a sorted literal array."""
+    """Evenly spaced points of the groups that outgrow a slice, if any do."""
     settings = points.sparkSession.conf
     slices = min(MAX_CUTS, SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
     total = points.count()
@@ -122,31 +122,34 @@ def _find_cuts(points: DataFrame) -> _Cuts | None:
     if total <= slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    chosen = F.collect_set("_point")
-    size, text, groups = (
+    as_json = F.transform(F.sort_array(F.collect_set("_point")), lambda point: F.to_json(point, _JSON_OPTIONS))
+    cuts, groups = (
         points.sample(fraction=stride / slice_rows, seed=0)
         .withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy("_point")))
         .where(F.col("_place") % stride == 0)
-        .agg(F.size(chosen), F.to_json(chosen, _JSON_OPTIONS), F.collect_set("_group"))
+        .agg(as_json, F.collect_set("_group"))
         .first()
     )
-    if not size:
+    if not cuts:
         return None
-    literal = F.from_json(F.lit(text), ArrayType(points.schema["_point"].dataType), _JSON_OPTIONS)
-    return _Cuts(F.sort_array(literal), size, F.col("_group").isin(groups))
+    # JSON text makes one literal of thousands of points, where `lit` would take a JVM call for each field.
+    array_type = ArrayType(points.schema["_point"].dataType)
+    levels = (cuts[2**height - 1 :: 2 ** (height + 1)] for height in reversed(range(len(cuts).bit_length())))
+    literals = [F.from_json(F.lit(f"[{','.join(level)}]"), array_type, _JSON_OPTIONS) for level in levels]
+    return _Cuts(literals, F.col("_group").isin(groups))
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Add `_slice`, the number of cuts below the row, and whether it is `_on_cut`.
-
-    The binary search is spelled out step by step, since Spark generates no code for `aggregate`.
-    """
-    point, below = F.col("_point"), F.col("_slice")
-    rows = rows.withColumn("_slice", F.when(cuts.affect_row, 0))
-    for step in (1 << bit for bit in reversed(range(cuts.size.bit_length()))):
-        passes_cut = F.get(cuts.points, below + step - 1) < point
-        rows = rows.withColumn("_slice", below + F.when(passes_cut, step).otherwise(0))
-    return rows.withColumn("_on_cut", holds(F.get(cuts.points, below) == point))
+    """Add `_slice`, the number of cuts below the row, and whether it is `_on_cut`, by walking down the tree."""
+    point, cut = F.col("_point"), F.col("_cut")
+    descend = {
+        "_slice": F.col("_slice") * 2 + holds(cut < point).cast("int"),
+        "_on_cut": F.col("_on_cut") | holds(cut == point),
+    }
+    rows = rows.withColumns({"_slice": F.when(cuts.affect_row, 0), "_on_cut": F.lit(False)})
+    for level in cuts.levels:
+        rows = rows.withColumn("_cut", F.get(level, "_slice")).withColumns(descend)
+    return rows
 
 
 def _carried_values(

@@ -53,10 +53,10 @@ def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the submission and regime of each header that it belongs to."""
+    """Every line that has a header, with the number of its headers and when the first of them was filed."""
     lines, filings = scan_tables(spark, data_dir, "filing_lines", "filings")
-    paired = join_header_lines(lines, filings.select(*VERSION, "transaccion_afip", "cm04"))
-    return paired.select(*LINE, "impuesto", "transaccion_afip", "cm04")
+    headers = filings.groupBy(*VERSION).agg(F.count("*").alias("headers"), F.min("fecha_presentacion").alias("filed"))
+    return join_header_lines(lines, headers).select(*LINE, "impuesto", "headers", "filed")
 
 
 def lines_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:

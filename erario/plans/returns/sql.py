@@ -339,8 +339,10 @@ FROM ({FILING_VARIATIONS}) WHERE alicuota_declarada <> alicuota_declarada_anteri
 """
 
 LINES_WITH_HEADERS = f"""
-SELECT {LINE}, impuesto, transaccion_afip, cm04
-FROM filing_lines JOIN (SELECT * EXCLUDE (anticipo) FROM filings) USING ({VERSION})
+SELECT {LINE}, impuesto, headers, filed
+FROM filing_lines
+JOIN (SELECT {VERSION}, count(*) AS headers, min(fecha_presentacion) AS filed FROM filings GROUP BY ALL)
+    USING ({VERSION})
 """
 
 LINES_AS_DECLARED = f"""

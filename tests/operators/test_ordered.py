@@ -57,6 +57,24 @@ def test_the_preceding_value_crosses_slices(rows, settings):
     assert rows_of(sliced) == rows_of(rows.select("*", F.lag("id").over(Window.partitionBy("k").orderBy("id"))))
 
 
+@pytest.mark.parametrize(
+    "position",
+    [
+        "TIMESTAMP_NTZ '0001-01-01' + make_dt_interval(position * 90000, 0, 0, v / 1000000)",
+        "CAST(v AS DECIMAL(38, 2)) + 1e30BD",
+        "concat(repeat('😀', position % 3), chr(position))",
+        "if(v = 0, double('nan'), v / 7)",
+    ],
+    ids=["times", "decimals", "texts", "doubles"],
+)
+def test_cuts_keep_the_exact_values_of_any_type(rows, settings, position):
+    settings({ordered.MIN_SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "100"})
+    rows = rows.withColumn("position", F.expr(position))
+    plain = rows.select("id", F.rank().over(Window.partitionBy("k").orderBy("position")))
+    sliced = ordered.in_order(rows, ["k"], ["position"], {"rank": ordered.rank()})
+    assert rows_of(sliced, "id", "rank") == rows_of(plain)
+
+
 @pytest.mark.parametrize("position", ["id", "0"], ids=["distinct", "all tied"])
 def test_no_task_gets_the_hot_third(spark, settings, position):
     settings(
