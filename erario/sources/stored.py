@@ -159,8 +159,9 @@ class StoredTable:
     def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema)
         if not folders:
+            # The filter is what tells the optimizer that there are no rows, so that it drops joins to them.
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*blanks)
+            return self.spark.range(0).select(*blanks).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
 
