@@ -9,7 +9,7 @@ from erario.functions.periods import is_valid_period, period_month, period_year
 from erario.models.learning import clip, shrunk_mean
 from erario.operators.joins import flag_matches
 from erario.operators.versions import AMENDMENT
-from erario.plans.conversion.rules import CONVERTED_COLUMNS
+from erario.plans.conversion.rules import CONVERTED_COLUMNS, year_to_date
 from erario.plans.returns.current import as_declared, current_lines
 from erario.schemas import SERIES, VERSION
 from erario.sources.scratch import materialize
@@ -56,7 +56,7 @@ def _period_changes(lines: DataFrame, filings: DataFrame) -> DataFrame:
     monthly scale: their growth since the year's previous line, spread over the months in between.
     """
     current = current_lines(lines, "alicuota_declarada", *CONVERTED_COLUMNS, *VERSION)
-    flagged = flag_matches(current, filings.where(F.col("cm04") == codes.YES), VERSION, "year_to_date")
+    flagged = flag_matches(current, year_to_date(filings), VERSION, "year_to_date")
     cumulative = F.col("year_to_date") & differs("procesado_art8", F.lit(codes.YES))
     comparable = not_null("cuit") & is_valid_period("anticipo")
     series = Window.partitionBy(*SERIES, comparable).orderBy("anticipo")

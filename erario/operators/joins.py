@@ -1,12 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.logic import not_null
 
+# The most ids that `prefilter` broadcasts; they take about 100 MB on each executor.
+MAX_PREFILTER_IDS = 2_000_000
+
 
 def join_on(
     rows: DataFrame,
@@ -52,3 +55,14 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: s
     """Add the boolean `name`: whether the row's key occurs in `other`. A null key never does."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))
     return join_on(rows, present, keys).withColumn(name, F.col(name).isNotNull())
+
+
+def prefilter(wanted: DataFrame, key: str, limit: int = MAX_PREFILTER_IDS) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that drops, right at the scan, rows whose id `key` is not among the `wanted`.
+
+    The wanted rows are counted now. If there are too many to broadcast, the transformation drops nothing,
+    so use it only to spare work whose result would be discarded anyway.
+    """
+    if wanted.count() > limit:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(wanted.select(key)), key, "left_semi").select(rows.columns)

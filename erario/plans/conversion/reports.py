@@ -13,10 +13,9 @@ from erario.operators.ordered import dense_rank, in_order
 from erario.operators.versions import AMENDMENT, period_deltas
 from erario.plans.conversion.rules import (
     AMOUNTS,
-    convert_lines,
     cumulative_to_periodic,
     join_previous_period,
-    plan_conversion,
+    prepare_conversion,
     qualifying_headers,
     unconverted,
     with_prior_amendment,
@@ -52,7 +51,7 @@ def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
     regimes = filings.groupBy(*VERSION).agg(F.bool_or(holds(F.col("cm04") == codes.YES)).alias("year_to_date"))
     waiting = unconverted(lines).withColumn("declared_tax", F.col("impuesto"))
-    attempted = cumulative_to_periodic(waiting, plan_conversion(lines, filings, submissions))
+    attempted = cumulative_to_periodic(waiting, prepare_conversion(lines, filings, submissions))
     not_rejected = first_match(
         {
             "none": F.col("procesado_art8") == codes.YES,
@@ -70,7 +69,8 @@ def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_close_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line's change since its previous period, after year-to-date lines are made monthly."""
-    converted = convert_lines(*scan_tables(spark, data_dir, *INPUTS))
+    lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
+    converted = cumulative_to_periodic(lines, prepare_conversion(lines, filings, submissions))
     compared = period_deltas(current_lines(converted, *AMOUNTS, "procesado_art8"), SERIES, "anticipo", AMOUNTS)
     return compared.select(*SERIES, "anticipo", AMENDMENT, "procesado_art8", *comparison_columns(*AMOUNTS))
 

@@ -15,12 +15,13 @@ from erario.functions.logic import any_of, first_match, not_null
 from erario.functions.money import fit, or_zero, overflows
 from erario.functions.periods import opens_year, previous_period
 from erario.functions.text import has_non_digit, parse_number
-from erario.operators.joins import flag_matches, join_on
+from erario.operators.joins import flag_matches, join_on, prefilter
 from erario.operators.lookups import is_uniform, lookup_one
 from erario.operators.versions import AMENDMENT, asof_amendment
 from erario.plans.returns.checks import repeated_line_keys
 from erario.plans.returns.current import as_declared, join_header_lines
 from erario.schemas import LINE, LINE_ITEM, MONEY, VERSION
+from erario.sources.scratch import materialize
 
 AMOUNTS = ("base_imponible", "impuesto")
 PRIOR_AMOUNTS = tuple(f"prior_{amount}" for amount in AMOUNTS)
@@ -37,6 +38,11 @@ def unconverted(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("procesado_art8") == codes.NO)
 
 
+def year_to_date(filings: DataFrame) -> DataFrame:
+    """The headers whose lines were declared year-to-date."""
+    return filings.where(F.col("cm04") == codes.YES)
+
+
 def semi_join_status(rows: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY) -> DataFrame:
     """The rows whose submission is finished upstream and has one of the `ready` load statuses."""
     finished = submissions.where((F.col("procesado") == codes.YES) & F.col("procesado_analitic").isin(*ready))
@@ -45,7 +51,7 @@ def semi_join_status(rows: DataFrame, submissions: DataFrame, ready: Sequence[st
 
 def qualifying_headers(filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY) -> DataFrame:
     """The version and filing time, as `presentacion_fecha`, of each ready year-to-date header."""
-    headers = semi_join_status(filings.where(F.col("cm04") == codes.YES), submissions, ready)
+    headers = semi_join_status(year_to_date(filings), submissions, ready)
     return headers.select(*VERSION, F.col("fecha_presentacion").alias("presentacion_fecha"))
 
 
@@ -111,6 +117,17 @@ def plan_conversion(
     return work.select(*WORK_KEY, *PRIOR_AMOUNTS, subtracts.alias("subtracts"), reason.alias("reason"))
 
 
+def prepare_conversion(
+    lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY
+) -> DataFrame:
+    """The `plan_conversion`, computed now, so that Spark knows if it is small enough to leave the lines unshuffled.
+
+    Most taxpayers never declare year-to-date, and their rows are dropped before anything is aggregated.
+    """
+    of_year_to_date = prefilter(materialize(year_to_date(filings).select("cuit").distinct()), "cuit")
+    return materialize(plan_conversion(of_year_to_date(lines), of_year_to_date(filings), submissions, ready))
+
+
 def cumulative_to_periodic(lines: DataFrame, plan: DataFrame) -> DataFrame:
     """Apply a `plan_conversion` to all lines, and add the `reason` why a line was rejected, if it was.
 

@@ -1,6 +1,6 @@
 """Audits of the ledger: double postings, shared accounts, agreement with the returns, and a sample to inspect."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario import codes
@@ -13,10 +13,13 @@ from erario.operators.versions import latest_amendment
 from erario.plans.ledger.movements import ACCOUNT, MOVEMENT_ID, OBLIGATION, POSTED, movement_amount, scan_movements
 from erario.plans.taxpayers.register import of_monthly_return
 from erario.schemas import GRAND_TOTAL, RETURN_MONTH
+from erario.sources.scratch import materialize
 from erario.sources.tables import scan_table, scan_tables
 
 # Two movements that agree in all of these are the same posting.
 POSTING = ("cuit", ACCOUNT, OBLIGATION, "concepto_cta_cte", POSTED, "debitos", "creditos")
+# Ids are unique, so a block of 2^10 of them holds no more movements than that.
+SAMPLE_BLOCK_BITS = 10
 
 
 def ledger_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +76,32 @@ def declared_versus_posted(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_audit_sample(spark: SparkSession, data_dir: str, *, points: int = 200) -> DataFrame:
     """A monetary-unit sample: the debits hit by `points` evenly spaced marks on each tax's running total.
 
-    It is repeatable, and every debit at least as large as the spacing is drawn.
+    It is repeatable, and every debit at least as large as the spacing is drawn. The running total is first
+    taken over blocks of ids, and only the debits of the few blocks with a mark are ever sorted.
     """
-    debits = scan_movements(spark, data_dir).select(MOVEMENT_ID, "impuesto", "cuit", "debitos").where("debitos > 0")
-    cumulative, tax_total = F.col("cumulative"), F.col("tax_total")
+    debits = scan_movements(spark, data_dir).where("debitos > 0")
+    debits = debits.withColumn("block", F.shiftright(MOVEMENT_ID, SAMPLE_BLOCK_BITS))
+    block, tax_total = ["impuesto", "block"], F.col("tax_total")
 
-    def marks_up_to(amount: Column) -> Column:
+    def marks_in(size: str, end: str) -> Column:
         # Mark k lies at (k - 1/2) * total / points. Whole-number division keeps the count exact.
-        return F.call_function("div", amount * (2 * points) + tax_total, tax_total * 2)
+        before, through = (
+            F.call_function("div", amount * (2 * points) + tax_total, tax_total * 2)
+            for amount in (F.col(end) - F.col(size), F.col(end))
+        )
+        return (through - before).cast("int")
 
-    hits = marks_up_to(cumulative) - marks_up_to(cumulative - F.col("debitos"))
+    blocks = materialize(debits.groupBy(*block).agg(F.sum("debitos").alias("block_size")))
+    marked = materialize(
+        in_order(blocks, ["impuesto"], ["block"], {"block_end": running_sum("block_size")})
+        .transform(with_group_values, ["impuesto"], source=blocks, tax_total=F.sum("block_size"))
+        .where(marks_in("block_size", "block_end") > 0)
+    )
+    in_block = F.sum("debitos").over(Window.partitionBy(*block).orderBy(MOVEMENT_ID))
     return (
-        in_order(debits, ["impuesto"], [MOVEMENT_ID], {"cumulative": running_sum("debitos")})
-        .transform(with_group_values, ["impuesto"], source=debits, tax_total=F.sum("debitos"))
-        .select(*debits.columns, cumulative.cast(GRAND_TOTAL), hits.cast("int").alias("hits"))
+        join_on(debits, marked, block, "inner", nulls_match=True)
+        .withColumn("cumulative", (F.col("block_end") - F.col("block_size") + in_block).cast(GRAND_TOTAL))
+        .withColumn("hits", marks_in("debitos", "cumulative"))
         .where(F.col("hits") > 0)
+        .select(MOVEMENT_ID, "impuesto", "cuit", "debitos", "cumulative", "hits")
     )

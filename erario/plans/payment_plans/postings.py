@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import codes
+from erario.functions.logic import not_null
 from erario.functions.money import total_or_zero
 from erario.functions.periods import is_unprintable_installment, period_key
-from erario.operators.joins import join_on
+from erario.operators.joins import anti_join, join_on
 from erario.operators.lookups import describe_codes
 from erario.operators.updates import shaped_like
 from erario.operators.versions import latest_snapshot
@@ -70,9 +71,15 @@ def distinct_plan_dates(records: DataFrame) -> DataFrame:
 
 
 def attach_plan_owner(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Repeat each row for every member and creation date of its plan. Without members it gets neither."""
-    owners = plan_members(records).join(distinct_plan_dates(records), PLAN, "left")
-    return join_on(rows, owners, [PLAN])
+    """Repeat each row for every member and creation date of its plan. Without members it gets neither.
+
+    A plan may have very many rows or very many members. Spark can split either side of an inner join,
+    but only one side of a left join, so the rows without members are added separately.
+    """
+    members = plan_members(records.where(not_null(PLAN)))
+    # The members have no null plan to match, and leaving `rows` unfiltered lets both joins share its shuffle.
+    owned = join_on(rows, members.join(distinct_plan_dates(records), PLAN, "left"), [PLAN], "inner", nulls_match=True)
+    return owned.unionByName(anti_join(rows, members, [PLAN], nulls_match=True), allowMissingColumns=True)
 
 
 def as_ledger_credit(

@@ -34,6 +34,12 @@ def test_existence_checks_never_multiply_rows(keys, table):
     assert flags == [False, False, True, True, True, False]
 
 
+def test_a_prefilter_broadcasts_only_up_to_its_limit(keys, table):
+    wanted = keys.where("k IN (0, 1)")
+    assert rows_of(joins.prefilter(wanted, "k", limit=2)(table.select("v", "k"))) == [("a", 1)]
+    assert joins.prefilter(wanted, "k", limit=1)(table) is table
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, settings):
     settings(
         {

@@ -4,9 +4,9 @@ from decimal import Decimal
 import pytest
 
 from erario.plans.ledger import activity, audits, debts, due_dates, statements
-from erario.plans.ledger.sql import SCAN_MOVEMENTS
-from tests.support.compare import connect, rows_of
-from tests.support.tables import frame
+from erario.plans.ledger.sql import LEDGER_AUDIT_SAMPLE, SCAN_MOVEMENTS
+from tests.support.compare import assert_matches_sql, connect, rows_of
+from tests.support.tables import frame, read_rows
 
 
 def ledger(*movements):
@@ -78,6 +78,12 @@ def test_a_mark_on_a_boundary_belongs_to_the_debit_that_ends_there(spark, extrac
     assert rows_of(sample, "cta_cte_id", "hits") == [(1, 1), (3, 1)]
 
 
+def test_the_sample_is_the_same_however_sparse_the_ids_are(spark, awkward_dir, extract):
+    movements = [{**row, "cta_cte_id": row["cta_cte_id"] ** 3} for row in read_rows(awkward_dir, "ledger")]
+    data_dir = extract(ledger=movements)
+    assert_matches_sql(audits.ledger_audit_sample(spark, data_dir), LEDGER_AUDIT_SAMPLE, data_dir)
+
+
 def test_distinct_estimates_are_within_five_percent(spark, awkward_dir, large_dir):
     exact = f"""
         SELECT ['tax_year', 'tax', NULL, 'all'][grouping(impuesto, anio) + 1], impuesto, anio,
