@@ -12,7 +12,7 @@ SCAN_MOVEMENTS = f"SELECT *, {_AMOUNT} AS amount FROM ledger WHERE {_REAL}"
 def _due_consistency(ledger: str) -> str:
     return f"""
     WITH scoped AS (
-        SELECT *, if(numero_cuota = 0, 'C0', 'RC') AS tipo_cuota FROM {ledger} WHERE anio >= 2021 AND {_REAL}
+        SELECT *, if(numero_cuota = 0, 'C0', 'RC') AS tipo_cuota FROM {ledger} WHERE anio > 2020 AND {_REAL}
     )
     SELECT *, sum({_AMOUNT}) OVER installment AS diferencia,
            if(min(tipo_cuota) OVER billed = max(tipo_cuota) OVER billed, 1, 2) AS cant_liquid,
@@ -31,7 +31,7 @@ LEDGER_LAST_DUE_DATES = f"""
 SELECT cta_cte_id, cuit, clave_imponible, anio, concepto_obligacion,
        max(fecha_vencimiento) OVER account_year AS max_fe_ven,
        max(fecha_vencimiento) FILTER (numero_cuota = 0) OVER concept AS max_fe_ven_c0
-FROM ledger WHERE anio >= 2021 AND {_REAL}
+FROM ledger WHERE anio > 2020 AND {_REAL}
 WINDOW account_year AS (PARTITION BY cuit, clave_imponible, anio),
        concept AS (PARTITION BY cuit, clave_imponible, anio, concepto_obligacion)
 """
@@ -190,7 +190,7 @@ FROM ({LEDGER_DUE_CONSISTENCY}) WHERE corresponde = 'N'
 ACCOUNT_LAST_DUE_DATES = f"""
 SELECT cta_cte_id, cuit, clave_imponible, anio, fecha_vencimiento,
        max(fecha_vencimiento) OVER (PARTITION BY cuit, clave_imponible, anio) AS max_fe_ven
-FROM ledger WHERE anio >= 2021 AND {_REAL}
+FROM ledger WHERE anio > 2020 AND {_REAL}
 """
 
 ZERO_INSTALLMENT_DEADLINES = f"""
