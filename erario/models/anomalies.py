@@ -32,8 +32,8 @@ def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current line by how unusual its change since the series' previous period is.
 
     `<figure>_z` says how many of the series' usual spreads the change in base, rate or tax lies from its
-    usual change. `score` is the largest of the three in size, and `main_factor` names it; above about 4
-    is worth an audit. A line with nothing to compare, such as a series' first, scores 0.
+    usual change. `score` is the largest of the three in size, and `main_factor` names it. A line
+    with nothing to compare, such as a series' first, scores 0.
     """
     changes = materialize(_period_changes(*scan_tables(spark, data_dir, "filing_lines", "filings")))
     medians = changes.agg(*(F.percentile_approx(F.abs(f"{figure}_change"), 0.5) for figure in MIN_SPREAD)).first()

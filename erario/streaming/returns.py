@@ -111,8 +111,9 @@ class LineConverter:
         arrived = arrived.withColumns({"received": F.struct(*CONVERTED_COLUMNS), "reason": F.lit(None).cast("string")})
         filings, submissions = self.warehouse.filings.read(), self.warehouse.submissions.read()
         # Most taxpayers never declare year-to-date. Their lines are stored as they come.
+        convertible = qualifying_headers(filings, submissions).select("cuit").distinct()
         with (
-            staged(qualifying_headers(filings, submissions).select("cuit").distinct()) as taxpayers,
+            staged(semi_join(convertible, arrived, ["cuit"])) as taxpayers,
             staged(self._with_stored_history(semi_join(arrived, taxpayers, ["cuit"]))) as lines,
             staged(convert_lines(lines, semi_join(filings, taxpayers, ["cuit"]), submissions)) as results,
         ):
