@@ -11,7 +11,7 @@ from erario.operators.joins import flag_matches
 from erario.operators.versions import AMENDMENT
 from erario.plans.conversion.rules import CONVERTED_COLUMNS, year_to_date
 from erario.plans.returns.current import as_declared, current_lines
-from erario.schemas import SERIES, VERSION
+from erario.schemas import SERIES
 from erario.sources.scratch import materialize
 from erario.sources.tables import scan_tables
 
@@ -32,8 +32,8 @@ def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current line by how unusual its change since the series' previous period is.
 
     `<figure>_z` says how many of the series' usual spreads the change in base, rate or tax lies from its
-    usual change. `score` is the largest of the three in size, and `main_factor` names it. A line
-    with nothing to compare, such as a series' first, scores 0.
+    usual change. `score` is the largest of the three in size, and `main_factor` names it. A line with
+    nothing to compare, such as a series' first, scores 0.
     """
     changes = materialize(_period_changes(*scan_tables(spark, data_dir, "filing_lines", "filings")))
     medians = changes.agg(*(F.percentile_approx(F.abs(f"{figure}_change"), 0.5) for figure in MIN_SPREAD)).first()
@@ -53,10 +53,11 @@ def _period_changes(lines: DataFrame, filings: DataFrame) -> DataFrame:
     """Each current line's monthly base, rate and monthly tax, and the change in each since the period before.
 
     Unconverted year-to-date lines would seem to collapse every January, so they are first brought to a
-    monthly scale: their growth since the year's previous line, spread over the months in between.
+    monthly scale: their growth since the year's previous line, spread over the months in between. The
+    taxpayer's year tells which they are, since a line often arrives before its own header.
     """
-    current = current_lines(lines, "alicuota_declarada", *CONVERTED_COLUMNS, *VERSION)
-    flagged = flag_matches(current, year_to_date(filings), VERSION, "year_to_date")
+    current = current_lines(lines, "alicuota_declarada", *CONVERTED_COLUMNS, "anio")
+    flagged = flag_matches(current, year_to_date(filings), ["cuit", "anio"], "year_to_date")
     cumulative = F.col("year_to_date") & differs("procesado_art8", F.lit(codes.YES))
     comparable = not_null("cuit") & is_valid_period("anticipo")
     series = Window.partitionBy(*SERIES, comparable).orderBy("anticipo")

@@ -13,6 +13,8 @@ from erario.sources.tables import extract_path
 from erario.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
+# By default Spark ignores a file that is a week older than the newest one that it has seen.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,7 @@ class Feed:
     """The input of a streaming job.
 
     With `inbox`, the job takes the Parquet files that arrive in `<inbox>/<table>`. Without, it replays
-    the table's extract in `batches` parts, which is how a stored table is first built or rebuilt. With
+    the table's extract in `batches` parts, which builds a table that an inbox can then keep current. With
     `interval`, such as "5 minutes", the job keeps running; without, it stops once it has caught up.
     """
 
@@ -31,9 +33,13 @@ class Feed:
 
     def read(self, warehouse: Warehouse, name: str) -> DataFrame:
         """The rows of an input table as a stream with its declared schema."""
-        folder, files = (f"{self.inbox}/{name}", self.files_per_batch) if self.inbox else self._replay(warehouse, name)
-        reader = warehouse.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files)
-        return reader.parquet(folder).select(*TABLES[name].names)
+        if self.inbox:
+            # With a pattern, unlike a folder, Spark accepts a checkpoint whose earlier files lay elsewhere.
+            path, files = f"{self.inbox}/{name}/*.parquet", self.files_per_batch
+        else:
+            path, files = self._replay(warehouse, name)
+        reader = warehouse.spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE)
+        return reader.parquet(path).select(*TABLES[name].names)
 
     def run(self, stream: DataFrame, table: StoredTable, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass each batch to `handle`, resuming from the checkpoint that is kept with the table.

@@ -175,6 +175,7 @@ def test_planted_anomalies_outscore_noise_january_resets_and_recoveries(spark, e
                 rate = "0.01" if odd == "rate" else "0.03"
                 filings.append(header(period, cuit=cuit, cm04="S" if carried else "N"))
                 lines.append(line(period, cuit=cuit, base=base, impuesto=tax, alicuota_declarada=rate))
-    scores = filing_anomaly_scores(spark, extract(filings=filings, filing_lines=lines))
+    loaded_so_far = [each for each in filings if each["anticipo"] < "202411"]
+    scores = filing_anomaly_scores(spark, extract(filings=loaded_so_far, filing_lines=lines))
     highest = scores.orderBy("score", ascending=False).take(len(planted))
     assert {(row.cuit, row.anticipo): row.main_factor for row in highest} == planted

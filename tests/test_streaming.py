@@ -1,6 +1,10 @@
 """Streams end in the batch result, however they are cut, stopped and replayed."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -46,8 +50,10 @@ def inbox(tmp_path):
 
 
 def deliver(feed, name, rows):
+    """Put a file into the inbox, where it appears all at once."""
     folder = Path(feed.inbox, name)
-    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+    write_table(folder / "_incomplete", name, rows)
+    (folder / "_incomplete").rename(folder / f"{len(list(folder.glob('*.parquet')))}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -111,6 +117,45 @@ def test_an_extract_of_many_files_is_replayed_in_place(spark, awkward_dir, store
     assert Folder(spark, store_dir).names() == ["ledger_balances"]
 
 
+def movement(number):
+    return {"cta_cte_id": number, "concepto_cta_cte": 100, "debitos": 10}
+
+
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, extract, store_dir, inbox):
+    deliver(inbox, "ledger", [movement(1)])
+    aggregations.ledger_balances_stream(spark, extract(), store_dir=store_dir, feed=inbox)
+    deliver(inbox, "ledger", [movement(2)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(Path(inbox.inbox, "ledger/1.parquet"), (a_year_ago, a_year_ago))
+    balances = aggregations.ledger_balances_stream(spark, extract(), store_dir=store_dir, feed=inbox)
+    assert rows_of(balances, "movements") == [(2,)]
+
+
+def test_an_inbox_goes_on_from_a_replay(spark, extract, store_dir, inbox):
+    data_dir = extract(ledger=[movement(number) for number in range(3)])
+    aggregations.ledger_balances_stream(spark, data_dir, store_dir=store_dir)
+    deliver(inbox, "ledger", [movement(3)])
+    balances = aggregations.ledger_balances_stream(spark, data_dir, store_dir=store_dir, feed=inbox)
+    assert rows_of(balances, "movements") == [(4,)]
+
+
+def test_with_an_interval_the_job_runs_until_it_is_stopped(spark, extract, store_dir, inbox):
+    deliver(inbox, "ledger", [movement(1)])
+    feed = replace(inbox, interval="100 milliseconds")
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(aggregations.ledger_balances_stream, spark, extract(), store_dir=store_dir, feed=feed)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(inbox, "ledger", [movement(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "movements") == [(2,)]
+
+
 def test_a_converted_line_is_corrected_and_then_restored(spark, extract, store_dir, inbox):
     data_dir = extract(filings=[header("202502"), header("202503")], submissions=[submission(status="S")])
     february = line("202502", base=30)
@@ -122,8 +167,8 @@ def test_a_converted_line_is_corrected_and_then_restored(spark, extract, store_d
 
 
 def test_a_late_inspection_joins_two_trips_across_a_year_end(spark, extract, store_dir, inbox):
-    def seen(time, checkpoint):
-        return {"cuit_transportista": 1, "fecha_relevamiento": time, "puesto_control": checkpoint}
+    def seen(moment, checkpoint):
+        return {"cuit_transportista": 1, "fecha_relevamiento": moment, "puesto_control": checkpoint}
 
     evening, morning = datetime(2024, 12, 31, 20), datetime(2025, 1, 1, 8)
     deliver(inbox, "inspections", [seen(evening, 1), seen(morning, 2)])
