@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import codes
 from erario.functions.logic import differs, not_null
 from erario.operators.joins import anti_join, semi_join
-from erario.operators.versions import AMENDMENT
+from erario.operators.versions import AMENDMENT, greatest_per_key
 from erario.plans.conversion.rules import (
     AMOUNTS,
     CONVERTED_COLUMNS,
@@ -22,6 +23,7 @@ from erario.plans.conversion.rules import (
     rejected_lines,
 )
 from erario.plans.loading.jobs import HeaderLoad
+from erario.plans.loading.records import TRANSACTION
 from erario.plans.loading.rules import DEFAULT_SCOPE, LoadScope
 from erario.plans.returns.variations import comparison_columns, line_variations
 from erario.schemas import LINE, LINE_ITEM, SERIES
@@ -64,7 +66,9 @@ def load_headers_stream(
 
     def load_batch(submissions: DataFrame, batch_id: int) -> None:
         load = HeaderLoad(warehouse, datetime.now(), scope)
-        load.receive(submissions)
+        # A submission may be delivered again once it is finished upstream, even within one batch.
+        newest = [F.col("procesado") == codes.YES, *submissions.columns]
+        load.receive(greatest_per_key(submissions, [TRANSACTION], newest))
         load.run()
 
     feed.run(feed.read(warehouse, "submissions"), warehouse.submissions, load_batch)

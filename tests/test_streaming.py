@@ -184,3 +184,11 @@ def test_a_failed_submission_is_tried_again_with_the_next_batch(spark, extract,
         data_dir = extract(submission_records=[cover(1), amounts(1, impuesto_determinado=magnitude)])
         headers = returns.load_headers_stream(spark, data_dir, store_dir=store_dir, feed=inbox)
         assert rows_of(headers, "transaccion_afip", "impuesto_determinado") == loaded
+
+
+def test_a_submission_that_is_delivered_again_is_loaded_once(spark, extract, store_dir, inbox):
+    data_dir = extract(submission_records=[cover(1), amounts(1)])
+    deliver(inbox, "submissions", [submission(1, procesado="s"), submission(1), submission(1)])
+    deliver(inbox, "submissions", [submission(1)])
+    assert returns.load_headers_stream(spark, data_dir, store_dir=store_dir, feed=inbox).count() == 1
+    assert rows_of(Warehouse(spark, data_dir, store_dir).submissions.read(), "procesado_analitic") == [("C",)]
