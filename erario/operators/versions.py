@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import ColumnOrName, as_column
 from erario.functions.logic import not_null, nulls_high
-from erario.operators.joins import join_on
+from erario.operators.ordered import in_order, running_max
 
 AMENDMENT = "numero_rectificativa"
 
@@ -95,14 +95,13 @@ def asof_amendment(
 ) -> DataFrame:
     """Add `name`: the highest version in `history` with the row's keys that was filed by its time `at`.
 
-    It is the highest, not the most recent; null if there is none. The history is reduced to disjoint
-    spans first, so the join finds at most one match for a row.
+    It is the highest, not the most recent; null if there is none. Rows and versions are merged into one
+    timeline and swept once, so no row is compared with each version. As for `in_order`, pass a scan or a
+    materialized result.
     """
-    arrivals = (
-        history.where(not_null(*keys, version, filed))
-        .groupBy(*keys, F.col(version).alias(name))
-        .agg(F.min(filed).alias("valid_from"))
+    arrivals = history.where(not_null(*keys, version, filed)).select(
+        *keys, F.col(filed).alias(at), F.col(version).alias("_arriving")
     )
-    time = F.col(at)
-    in_force = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
-    return join_on(rows, version_spans(arrivals, keys, name), keys, where=in_force).drop("valid_from", "valid_to")
+    timeline = rows.unionByName(arrivals, allowMissingColumns=True)
+    swept = in_order(timeline, keys, [at], {name: running_max("_arriving")})
+    return swept.where(F.col("_arriving").isNull()).drop("_arriving")

@@ -13,9 +13,10 @@ from erario.operators.ordered import dense_rank, in_order
 from erario.operators.versions import AMENDMENT, period_deltas
 from erario.plans.conversion.rules import (
     AMOUNTS,
+    convert_lines,
     cumulative_to_periodic,
     join_previous_period,
-    prepare_conversion,
+    plan_conversion,
     qualifying_headers,
     unconverted,
     with_prior_amendment,
@@ -36,7 +37,8 @@ def decumulation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
     waiting = join_header_lines(unconverted(lines), qualifying_headers(filings, submissions))
-    work = materialize(with_prior_amendment(waiting, filings).select(*LINE, "presentacion_fecha", "prior_amendment"))
+    waiting = materialize(waiting.select(*LINE, "presentacion_fecha"))
+    work = materialize(with_prior_amendment(waiting, filings).drop("prior_period"))
     # The order descends as a whole; complementing the tax id makes that part of it ascend.
     order = [F.bitwise_not("cuit"), *nulls_high("anticipo")]
     return in_order(work, [], order, {"work_order": dense_rank()}, descending=True).select("work_order", *work.columns)
@@ -51,7 +53,7 @@ def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
     regimes = filings.groupBy(*VERSION).agg(F.bool_or(holds(F.col("cm04") == codes.YES)).alias("year_to_date"))
     waiting = unconverted(lines).withColumn("declared_tax", F.col("impuesto"))
-    attempted = cumulative_to_periodic(waiting, prepare_conversion(lines, filings, submissions))
+    attempted = cumulative_to_periodic(waiting, plan_conversion(lines, filings, submissions))
     not_rejected = first_match(
         {
             "none": F.col("procesado_art8") == codes.YES,
@@ -69,8 +71,7 @@ def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_close_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line's change since its previous period, after year-to-date lines are made monthly."""
-    lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
-    converted = cumulative_to_periodic(lines, prepare_conversion(lines, filings, submissions))
+    converted = convert_lines(*scan_tables(spark, data_dir, *INPUTS))
     compared = period_deltas(current_lines(converted, *AMOUNTS, "procesado_art8"), SERIES, "anticipo", AMOUNTS)
     return compared.select(*SERIES, "anticipo", AMENDMENT, "procesado_art8", *comparison_columns(*AMOUNTS))
 

@@ -85,10 +85,8 @@ def join_previous_period(rows: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def plan_conversion(
-    lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY
-) -> DataFrame:
-    """One narrow row per `WORK_KEY` that is ready: the amounts to subtract, or the `reason` not to."""
+def ready_work(lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY) -> DataFrame:
+    """Each `WORK_KEY` that is ready to be converted, with the filing time of its headers and whether they agree."""
     headers = (
         qualifying_headers(filings, submissions, ready)
         .groupBy(*VERSION)
@@ -97,9 +95,21 @@ def plan_conversion(
             is_uniform("presentacion_fecha").alias("one_filing_time"),
         )
     )
+    return join_header_lines(unconverted(lines).select(*WORK_KEY), headers).distinct()
+
+
+def plan_conversion(
+    lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY
+) -> DataFrame:
+    """For each row of `ready_work`, the amounts to subtract, or the `reason` not to.
+
+    Most taxpayers never declare year-to-date, and their rows are dropped before anything is aggregated.
+    The plan is computed right away, so that Spark knows if it is small enough to leave the lines unshuffled.
+    """
+    of_year_to_date = prefilter(materialize(year_to_date(filings).select("cuit").distinct()), "cuit")
+    lines, filings = of_year_to_date(lines), of_year_to_date(filings)
     work = (
-        join_header_lines(unconverted(lines).select(*WORK_KEY), headers)
-        .distinct()
+        materialize(ready_work(lines, filings, submissions, ready))
         .transform(with_prior_amendment, filings)
         .transform(join_previous_period, lines)
         .transform(flag_matches, repeated_line_keys(lines), LINE, "repeated")
@@ -114,18 +124,7 @@ def plan_conversion(
             "several_prior_lines": subtracts & (F.col("prior_lines") > 1),
         }
     )
-    return work.select(*WORK_KEY, *PRIOR_AMOUNTS, subtracts.alias("subtracts"), reason.alias("reason"))
-
-
-def prepare_conversion(
-    lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY
-) -> DataFrame:
-    """The `plan_conversion`, computed now, so that Spark knows if it is small enough to leave the lines unshuffled.
-
-    Most taxpayers never declare year-to-date, and their rows are dropped before anything is aggregated.
-    """
-    of_year_to_date = prefilter(materialize(year_to_date(filings).select("cuit").distinct()), "cuit")
-    return materialize(plan_conversion(of_year_to_date(lines), of_year_to_date(filings), submissions, ready))
+    return materialize(work.select(*WORK_KEY, *PRIOR_AMOUNTS, subtracts.alias("subtracts"), reason.alias("reason")))
 
 
 def cumulative_to_periodic(lines: DataFrame, plan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from erario.operators.updates import shaped_like
 from erario.operators.versions import latest_snapshot
 from erario.plans.ledger.movements import MOVEMENT_ID, movement_amount, real_movements
 from erario.schemas import ACCOUNT_YEAR, ID, INT, MONEY, PLAN_ITEM
-from erario.sources.scratch import staged
+from erario.sources.scratch import materialize
 from erario.sources.tables import scan_tables
 from erario.sources.warehouse import BY_FISCAL_YEAR, Warehouse
 
@@ -146,8 +146,7 @@ def post_plans_to_ledger(spark: SparkSession, data_dir: str, *, store_dir: str |
     ledger = warehouse.table("posted_ledger", BY_FISCAL_YEAR, initial=with_plan_column(warehouse.extract("ledger")))
     ledger.catch_up([MOVEMENT_ID])
     postings = plan_postings(*scan_tables(spark, data_dir, *INPUTS))
-    with staged(shaped_like(as_stored_credits(postings), ledger.read())) as entries:
-        ledger.append_missing(entries, POSTING_KEY)
+    ledger.append_missing(materialize(shaped_like(as_stored_credits(postings), ledger.read())), POSTING_KEY)
 
     is_posting = F.col(MOVEMENT_ID).isNull()
     return (

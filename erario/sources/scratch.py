@@ -2,12 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.sources.folders import TemporaryFolder
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without."""
@@ -21,27 +24,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet, until the application ends.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back from Parquet, through `spark` if that is given.
 
-    This cuts the lineage, and it gives the planner the real size of the rows and cheap access to
-    single columns of them.
+    This cuts the lineage, and it gives the planner the real size of the rows and cheap access to single
+    columns of them. They last until the enclosing `scratch_scope` ends, or else the application.
     """
-    spark = rows.sparkSession
-    return _round_trip(rows, spark, TemporaryFolder(spark, shared_folder(spark)))
-
-
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, but only for the `with` block, and read back through `spark` if given."""
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    try:
-        yield _round_trip(rows, spark, folder)
-    finally:
-        folder.remove()
-
-
-def _round_trip(rows: DataFrame, spark: SparkSession, folder: TemporaryFolder) -> DataFrame:
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(folder.remove)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside a `with` block or a decorated function when that ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield

@@ -27,7 +27,7 @@ from erario.plans.loading.records import TRANSACTION
 from erario.plans.loading.rules import DEFAULT_SCOPE, LoadScope
 from erario.plans.returns.variations import comparison_columns, line_variations
 from erario.schemas import LINE, LINE_ITEM, SERIES
-from erario.sources.scratch import staged
+from erario.sources.scratch import materialize
 from erario.sources.stored import StoredTable
 from erario.sources.warehouse import Warehouse, by_period_year
 from erario.streaming.runner import REPLAY, Feed
@@ -84,8 +84,8 @@ def revise_variations(table: StoredTable, lines: DataFrame, batch_id: int | None
     comparison = F.struct(*(name for name in table.read().columns if name not in lines.columns))
     stored = semi_join(table.read(), lines, SERIES, nulls_match=True).select(*lines.columns, comparison.alias("before"))
     revised = line_variations(stored.unionByName(lines, allowMissingColumns=True))
-    with staged(revised.where(differs("before", comparison)).drop("before")) as changed:
-        table.upsert(changed, [*SERIES, "anticipo"], batch_id=batch_id)
+    changed = materialize(revised.where(differs("before", comparison)).drop("before"))
+    table.upsert(changed, [*SERIES, "anticipo"], batch_id=batch_id)
 
 
 def filing_variations_stream(
@@ -116,18 +116,17 @@ class LineConverter:
         filings, submissions = self.warehouse.filings.read(), self.warehouse.submissions.read()
         # Most taxpayers never declare year-to-date. Their lines are stored as they come.
         convertible = qualifying_headers(filings, submissions).select("cuit").distinct()
-        with (
-            staged(semi_join(convertible, arrived, ["cuit"])) as taxpayers,
-            staged(self._with_stored_history(semi_join(arrived, taxpayers, ["cuit"]))) as lines,
-            staged(convert_lines(lines, semi_join(filings, taxpayers, ["cuit"]), submissions)) as results,
-        ):
-            # Lines have no id, so all those that share a key with a changed one are replaced together.
-            revised = semi_join(results, results.where(differs("before", _outcome())), LINE, nulls_match=True)
-            outdated = revised.where(not_null("before"))
-            if not self.rejects.includes_batch(batch_id):
-                self.rejects.replace(outdated, LINE, rejected_lines(revised), batch_id)
-            others = anti_join(arrived, taxpayers, ["cuit"])
-            self.lines.replace(outdated, LINE, revised.drop("before").unionByName(others), batch_id)
+        taxpayers = materialize(semi_join(convertible, arrived, ["cuit"]))
+        others = anti_join(arrived, taxpayers, ["cuit"])
+        lines = materialize(self._with_stored_history(semi_join(arrived, taxpayers, ["cuit"])))
+        results = convert_lines(lines, semi_join(filings, taxpayers, ["cuit"]), submissions)
+
+        # Lines have no id, so all those that share a key with a changed one are replaced together.
+        revised = materialize(semi_join(results, results.where(differs("before", _outcome())), LINE, nulls_match=True))
+        outdated = revised.where(not_null("before"))
+        if not self.rejects.includes_batch(batch_id):
+            self.rejects.replace(outdated, LINE, rejected_lines(revised), batch_id)
+        self.lines.replace(outdated, LINE, revised.drop("before").unionByName(others), batch_id)
 
     def _with_stored_history(self, arrived: DataFrame) -> DataFrame:
         """The arrived lines, and the stored ones of the same items as received, with their outcome `before`."""

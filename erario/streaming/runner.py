@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from erario.schemas import TABLES
-from erario.sources.scratch import staged
+from erario.sources.scratch import materialize, scratch_scope
 from erario.sources.stored import StoredTable
 from erario.sources.tables import extract_path
 from erario.sources.warehouse import Warehouse
@@ -47,11 +47,13 @@ class Feed:
         Spark replays the last batch after a stop. If the table's last commit names it, it is skipped.
         """
 
+        @scratch_scope()
         def process(batch: DataFrame, batch_id: int) -> None:
-            # Staging evaluates the batch once, and tells the planner whether it is small enough to broadcast.
-            with staged(batch, table.spark) as rows:
-                if not table.includes_batch(batch_id):
-                    handle(rows, batch_id)
+            # Even a skipped batch must be evaluated, for Spark to save its state. Reading it back through
+            # the job's own session brings back adaptive execution, which stateful streams switch off.
+            rows = materialize(batch, table.spark)
+            if not table.includes_batch(batch_id):
+                handle(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)

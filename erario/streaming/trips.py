@@ -10,7 +10,7 @@ from erario.functions.logic import not_null
 from erario.operators.joins import anti_join, join_on
 from erario.operators.sessions import merge_spans
 from erario.plans.freight.indicators import CARRIER, CHECKPOINT, INSPECTED, KILOS
-from erario.sources.scratch import staged
+from erario.sources.scratch import materialize
 from erario.sources.stored import Partitioning, StoredTable
 from erario.sources.warehouse import Warehouse
 from erario.streaming.runner import REPLAY, Feed
@@ -44,9 +44,9 @@ def revise_trips(
     )
     within_reach = (F.col("trip_end") >= F.col("earliest")) & (F.col("trip_start") <= F.col("latest"))
     nearby = join_on(table.read(), reach, [CARRIER], "left_semi", where=within_reach)
-    with staged(_merge_trips(arrived.unionByName(nearby.withColumn("changed", F.lit(False))), pause)) as trips:
-        superseded = anti_join(nearby, trips.where(~F.col("changed")), TRIP)
-        table.replace(superseded, TRIP, trips.where("changed").drop("changed"), batch_id)
+    trips = materialize(_merge_trips(arrived.unionByName(nearby.withColumn("changed", F.lit(False))), pause))
+    superseded = anti_join(nearby, trips.where(~F.col("changed")), TRIP)
+    table.replace(superseded, TRIP, trips.where("changed").drop("changed"), batch_id)
 
 
 def _merge_trips(parts: DataFrame, pause: timedelta) -> DataFrame:

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from erario.schemas import WITHHOLDINGS
-from erario.sources.scratch import materialize, shared_folder, staged
+from erario.sources.scratch import materialize, scratch_scope, shared_folder
 from erario.sources.tables import SchemaError, conform, read_extract, scan_table
 from erario.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
@@ -42,11 +42,20 @@ def test_tables_can_come_from_a_catalog(spark, extract):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
-    before = set(os.listdir(folder))
-    with staged(spark.range(3)) as rows:
-        assert rows.count() == 3
-        assert len(set(os.listdir(folder)) - before) == 1
-    assert set(os.listdir(folder)) == before
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    before = set(os.listdir(shared_folder(spark)))
+    with pytest.raises(InterruptedError), scratch_scope():
+        outer = materialize(spark.range(2))
+        with scratch_scope():
+            materialize(spark.range(3))
+        assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+        assert materialize(outer).count() == 2
+        raise InterruptedError
+    assert set(os.listdir(shared_folder(spark))) == before
+    assert earlier.count() == 1
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

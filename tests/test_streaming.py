@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from erario.plans.conversion.sql import DECUMULATION_REJECTS
 from erario.plans.loading.sql import ADVANCE_SUBMISSION_STATUS
 from erario.sources.folders import Folder
+from erario.sources.scratch import shared_folder
 from erario.sources.warehouse import Warehouse
 from erario.streaming import aggregations, returns, trips, withholdings
 from erario.streaming.runner import Feed
@@ -101,11 +102,14 @@ def test_a_stop_right_after_a_commit_doubles_nothing(spark, awkward_dir, store_d
         assert_matches_sql(statuses.select("transaccion_afip", "procesado_analitic"), expected, awkward_dir)
 
 
-def test_a_replay_runs_in_several_batches_and_only_once(spark, awkward_dir, store_dir):
+def test_a_replay_runs_in_several_batches_only_once_and_leaves_no_scratch(spark, awkward_dir, store_dir):
     job = aggregations.ledger_balances_stream
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
     for _ in range(2):
         balances = job(spark, awkward_dir, store_dir=store_dir, feed=Feed(batches=4))
     assert len(Folder(spark, f"{store_dir}/ledger_balances/commits").names()) == 4
+    assert scratch.names() == before
     assert_matches_sql(balances, sql_of(job), awkward_dir)
 
 
