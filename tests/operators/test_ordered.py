@@ -84,7 +84,7 @@ def test_no_task_gets_the_hot_third(spark, settings, position):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS k", f"{position} AS position")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id) AS k", f"{position} AS position")
     ranked = ordered.in_order(rows, ["k"], ["position"], {"rank": ordered.rank()})
     tasks = ranked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("rank")).collect()
     assert len(tasks) == 32

@@ -123,7 +123,7 @@ def test_overflow_is_told_from_null(spark):
 CENTS = st.integers(-(10**24), 10**24) | st.integers(-1000, 1000)
 
 
-@hypothesis_settings(max_examples=10, deadline=None, database=None)
+@hypothesis_settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(CENTS, CENTS), min_size=30, max_size=60))
 @example([(20100, 20000), (-20100, 20000), (5, 0), (1005 * 10**20 - 1, 10**23)])
 def test_rounded_ratio_is_exact(spark, cents):

@@ -17,7 +17,7 @@ from tests.support.tables import write_table
 
 JOBS = find_jobs()
 few_examples = hypothesis_settings(
-    max_examples=4, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
 )
 
 
