@@ -23,7 +23,7 @@ def by_period_year() -> Partitioning:
 
 
 class Warehouse:
-    """Stored tables under `store_dir`, next to the extract in `data_dir`, which is never written.
+    """Stored tables under `store_dir`, made from the extract in `data_dir`, which is never written.
 
     Headers, statuses and lines start as their extract. From their first change on, the stored table is
     the one that counts, and later extracts only add to it. Without `store_dir` the warehouse is a new
