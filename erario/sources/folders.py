@@ -35,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small text file so that readers see all of it or nothing. The name must be free."""
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file so that readers see all of it or nothing. The name must be free."""
         draft, target = self._child(f"_{uuid.uuid4().hex}"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

@@ -24,16 +24,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, into: TemporaryFolder | None = None) -> DataFrame:
     """Compute the rows once and read them back from Parquet, through `spark` if that is given.
 
     This cuts the lineage, and it gives the planner the real size of the rows and cheap access to single
-    columns of them. They last until the enclosing `scratch_scope` ends, or else the application.
+    columns of them. They go `into` an empty folder, by default a new `scratch_folder`.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if cleanup := _CLEANUP.get():
-        cleanup.callback(folder.remove)
+    folder = into or scratch_folder(spark)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -171,7 +171,7 @@ class StoredTable:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         batch_id = head.batch_id if batch_id is None else batch_id
         commit = Commit(head.number + 1, schema.jsonValue(), kept + self._write(rows), batch_id)
-        self._commits.publish_text(_commit_file(commit.number), json.dumps(commit._asdict()))
+        self._commits.publish(_commit_file(commit.number), json.dumps(commit._asdict()).encode())
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"

@@ -85,7 +85,7 @@ def test_a_table_that_was_never_stored_cannot_be_read(spark, store_dir):
 
 def test_two_writers_cannot_publish_the_same_commit(spark, store_dir):
     folder = Folder(spark, store_dir)
-    folder.publish_text("1.json", "first")
+    folder.publish("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
+        folder.publish("1.json", b"second")
     assert (folder.names(), folder.read_text("1.json")) == (["1.json"], "first")

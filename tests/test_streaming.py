@@ -68,7 +68,7 @@ def test_a_stop_right_after_a_commit_doubles_nothing(spark, awkward_dir, store_d
         deliver(inbox, name, rows[1::2])
 
     # The job is stopped once after each table that it commits to, until it gets through.
-    publish, stopped_after = Folder.publish_text, set()
+    publish, stopped_after = Folder.publish, set()
 
     def publish_and_stop(folder, *args):
         publish(folder, *args)
@@ -76,7 +76,7 @@ def test_a_stop_right_after_a_commit_doubles_nothing(spark, awkward_dir, store_d
             stopped_after.add(folder.path)
             raise InterruptedError("stopped by the test")
 
-    monkeypatch.setattr(Folder, "publish_text", publish_and_stop)
+    monkeypatch.setattr(Folder, "publish", publish_and_stop)
     while True:
         try:
             result = job(spark, awkward_dir, store_dir=store_dir, feed=inbox)
