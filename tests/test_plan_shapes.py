@@ -4,7 +4,6 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from erario.catalog import find_jobs
 from erario.plans.ledger.listings import store_ledger_by_year
@@ -14,19 +13,6 @@ JOBS = find_jobs()
 SELF_CONTAINED = [name for name, job in JOBS.items() if "database" not in inspect.signature(job).parameters]
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables and intermediate results that are written during the test."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def record_plan(writer, frame):
-        plans.append(physical_plan(frame))
-        create_writer(writer, frame)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    return plans
-
-
 @pytest.mark.parametrize("name", SELF_CONTAINED)
 def test_every_job_stays_in_the_jvm_pairs_no_rows_and_takes_empty_tables(spark, empty_dir, written_plans, name):
     result = JOBS[name](spark, empty_dir)
