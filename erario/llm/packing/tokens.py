@@ -1,18 +1,20 @@
 """Documents as pieces of token ids."""
 
 import json
+import os
 from collections.abc import Sequence
 from functools import lru_cache, partial
-from itertools import batched, chain
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from erario.llm.arrays import slices
+from erario.llm.arrays import flat_bytes, slices
 from erario.llm.documents import document_id, readable_text
 from erario.llm.runtime import Batches, map_batches
 
@@ -32,7 +34,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     return map_batches(
-        docs.select(document_id(), readable_text().cast("binary").alias("text")),
+        docs.select(document_id(), readable_text()),
         partial(_cut_pieces, definition=definition, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
@@ -53,15 +55,19 @@ class _Encoder:
         else:
             self._separator = self._separator_id = None
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if self._separator is None:
-            return [self._ids(text) for text in texts]
+            return [self._ids(text) for text in texts.cast(pa.binary()).to_pylist()]
         if self._held > _CACHE_BYTES:
             self._known, self._held = {}, 0
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_PER_CALL):
+        # Arrow finds the distinct words and puts the ids in order, so Python sees each word once per batch.
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for words in batched(filterfalse(self._known.__contains__, distinct), _WORDS_PER_CALL):
             self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        ids, ends = flat_bytes(pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(coded.indices))
+        return [ids[start:stop].tobytes() for start, stop in pairwise(ends[split.offsets.to_numpy()].tolist())]
 
     def _learn(self, words: Sequence[bytes]) -> None:
         """A call costs more than a word, so many words go in one call, kept apart by a special token."""
@@ -81,13 +87,15 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
+    # A task has one core, so the tokenizer's own threads would only wait for one another.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
 
 
 def _cut_pieces(batches: Batches, definition: Broadcast, capacity: int, end_id: int) -> Batches:
     encoder, end, size = _encoder(definition.value), np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
-    for batch in slices(batches, "text", max_bytes=1 << 18):
-        documents = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
+    for batch in slices(batches, "text", max_bytes=1 << 23):
+        documents = [ids + end for ids in encoder.encode(batch["text"])]
         places = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
         pieces = [documents[row][start : start + size] for row, start in places]
         rows, starts = np.array(places).T
