@@ -13,7 +13,7 @@ from erario.functions.logic import not_null
 from erario.functions.money import share
 from erario.operators.aggregates import with_group_values
 from erario.operators.joins import join_on
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, scratch_folder
 
 # A node's outgoing links are spread over lanes of about this many, which are partitioned independently.
 LINKS_PER_LANE = 1_000
@@ -103,8 +103,13 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     try:
         scores = nodes.withColumn("score", F.lit(even_share))
+        previous = None
         for _ in range(iterations):
-            scores = materialize(_spread_scores(scores, routes, damping, even_share))
+            folder = scratch_folder(links.sparkSession)
+            scores = materialize(_spread_scores(scores, routes, damping, even_share), into=folder)
+            if previous:
+                previous.remove()
+            previous = folder
         return scores.select("node", "score")
     finally:
         routes.unpersist()

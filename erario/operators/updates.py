@@ -21,6 +21,11 @@ def append_rows(target: DataFrame, new: DataFrame) -> DataFrame:
     return target.union(shaped_like(new, target))
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, which may be not at all, and without that column."""
+    return rows.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop(times)
+
+
 def update_by_key(
     target: DataFrame,
     changes: DataFrame,

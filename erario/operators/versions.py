@@ -57,14 +57,21 @@ def latest_snapshot(
     return greatest_per_key(rows, keys, [*(nulls_high(cutoff) if undated_wins else [cutoff]), *tiebreak])
 
 
-def previous_values(rows: DataFrame, keys: Sequence[str], period: str, names: Mapping[str, str]) -> DataFrame:
+def previous_values(
+    rows: DataFrame, keys: Sequence[str], period: str, names: Mapping[str, str], leading: Column | None = None
+) -> DataFrame:
     """Add the preceding period's value of each column in `names`, under the name that it maps to.
 
     The preceding period is the preceding row, however long ago; a null period comes last. Give one
-    row per key and period, so that the calendar bounds the window.
+    row per key and period, so that the calendar bounds the window. A key's first row gets nulls, or the
+    fields of those names in the struct `leading`.
     """
     series = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(period))
-    return rows.withColumns({name: F.lag(column).over(series) for column, name in names.items()})
+    values = {name: F.lag(column).over(series) for column, name in names.items()}
+    if leading is not None:
+        is_first = F.row_number().over(series) == 1
+        values = {name: F.when(is_first, leading[name]).otherwise(value) for name, value in values.items()}
+    return rows.withColumns(values)
 
 
 def period_deltas(rows: DataFrame, keys: Sequence[str], period: str, columns: Sequence[str]) -> DataFrame:

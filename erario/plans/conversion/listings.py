@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from erario import codes
 from erario.functions.periods import opens_year, previous_period
 from erario.operators.filters import route_rows
+from erario.operators.updates import repeat_rows
 from erario.operators.versions import AMENDMENT
 from erario.plans.conversion.rules import (
     AMOUNTS,
     CONVERTED_COLUMNS,
+    INPUTS,
     PRIOR_AMOUNTS,
     convert_lines,
     join_previous_period,
+    plan_conversion,
     qualifying_headers,
     unconverted,
     with_prior_amendment,
@@ -36,8 +39,9 @@ def unconverted_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines not handled yet, each with whether a conversion would `subtract` from it or only `mark` it."""
-    lines = unconverted(scan_table(spark, data_dir, "filing_lines")).select(*LINE)
+    """The lines that the next conversion accepts, each with whether it would `subtract` from it or only `mark` it."""
+    plan = plan_conversion(*scan_tables(spark, data_dir, *INPUTS))
+    lines = repeat_rows(plan.where(F.col("reason").isNull()), "lines").select(*LINE)
     later, first = route_rows(lines, ~opens_year("anticipo"))
     return later.withColumn("route", F.lit("subtract")).union(first.withColumn("route", F.lit("mark")))
 
@@ -69,7 +73,7 @@ def prior_declared_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the next conversion would subtract from, as they would then be. Nothing is stored."""
-    lines, filings, submissions = scan_tables(spark, data_dir, "filing_lines", "filings", "submissions")
+    lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
     converted = convert_lines(lines.withColumn("was", F.col("procesado_art8")), filings, submissions)
     newly_handled = (F.col("was") == codes.NO) & (F.col("procesado_art8") == codes.YES)
     return converted.where(newly_handled & ~opens_year("anticipo")).select(*LINE, *CONVERTED_COLUMNS)

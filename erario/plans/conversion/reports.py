@@ -10,9 +10,11 @@ from erario.functions.periods import is_valid_period, opens_year, previous_perio
 from erario.functions.text import parse_number
 from erario.operators.joins import join_on
 from erario.operators.ordered import dense_rank, in_order
+from erario.operators.updates import repeat_rows
 from erario.operators.versions import AMENDMENT, period_deltas
 from erario.plans.conversion.rules import (
     AMOUNTS,
+    INPUTS,
     convert_lines,
     cumulative_to_periodic,
     join_previous_period,
@@ -27,21 +29,23 @@ from erario.schemas import LINE, SERIES, VERSION
 from erario.sources.scratch import materialize
 from erario.sources.tables import scan_table, scan_tables
 
-INPUTS = ("filing_lines", "filings", "submissions")
-
 
 def decumulation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line awaiting conversion with each qualifying header, and the previous month's version then in force.
 
-    `work_order` numbers the returns by taxpayer, newest period first.
+    `work_order` numbers the returns by taxpayer, newest period first. Both are worked out once per version and filing
+    time; lines and repeated headers multiply the rows only as they are returned.
     """
     lines, filings, submissions = scan_tables(spark, data_dir, *INPUTS)
-    waiting = join_header_lines(unconverted(lines), qualifying_headers(filings, submissions))
-    waiting = materialize(waiting.select(*LINE, "presentacion_fecha"))
+    lines, version = unconverted(lines), [*VERSION, "anticipo"]
+    headers = qualifying_headers(filings, submissions).groupBy(*VERSION, "presentacion_fecha").count()
+    waiting = materialize(join_header_lines(lines.select(*version).distinct(), headers))
     work = materialize(with_prior_amendment(waiting, filings).drop("prior_period"))
     # The order descends as a whole; complementing the tax id makes that part of it ascend.
     order = [F.bitwise_not("cuit"), *nulls_high("anticipo")]
-    return in_order(work, [], order, {"work_order": dense_rank()}, descending=True).select("work_order", *work.columns)
+    work = in_order(work, [], order, {"work_order": dense_rank()}, descending=True)
+    pairs = repeat_rows(join_on(lines, work, version, "inner", nulls_match=True), "count")
+    return pairs.select("work_order", *LINE, "presentacion_fecha", "prior_amendment")
 
 
 def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

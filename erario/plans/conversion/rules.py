@@ -7,7 +7,7 @@ so all months convert in one pass, and converting them over several runs gives t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import codes
@@ -23,6 +23,7 @@ from erario.plans.returns.current import as_declared, join_header_lines
 from erario.schemas import LINE, LINE_ITEM, MONEY, VERSION
 from erario.sources.scratch import materialize
 
+INPUTS = ("filing_lines", "filings", "submissions")
 AMOUNTS = ("base_imponible", "impuesto")
 PRIOR_AMOUNTS = tuple(f"prior_{amount}" for amount in AMOUNTS)
 READY = (codes.ALREADY_LOADED,)
@@ -86,7 +87,10 @@ def join_previous_period(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def ready_work(lines: DataFrame, filings: DataFrame, submissions: DataFrame, ready: Sequence[str] = READY) -> DataFrame:
-    """Each `WORK_KEY` that is ready to be converted, with the filing time of its headers and whether they agree."""
+    """Each `WORK_KEY` that is ready to be converted, with the filing time of its headers and whether they agree.
+
+    It comes with the number of its `lines`, and with their amounts, which matter only if there is one.
+    """
     headers = (
         qualifying_headers(filings, submissions, ready)
         .groupBy(*VERSION)
@@ -95,7 +99,11 @@ def ready_work(lines: DataFrame, filings: DataFrame, submissions: DataFrame, rea
             is_uniform("presentacion_fecha").alias("one_filing_time"),
         )
     )
-    return join_header_lines(unconverted(lines).select(*WORK_KEY), headers).distinct()
+    return (
+        join_header_lines(unconverted(lines).select(*WORK_KEY, *AMOUNTS), headers)
+        .groupBy(*WORK_KEY, "presentacion_fecha", "one_filing_time")
+        .agg(F.count("*").alias("lines"), *(F.max(amount).alias(amount) for amount in AMOUNTS))
+    )
 
 
 def plan_conversion(
@@ -107,7 +115,7 @@ def plan_conversion(
     The plan is computed right away, so that Spark knows if it is small enough to leave the lines unshuffled.
     """
     of_year_to_date = prefilter(materialize(year_to_date(filings).select("cuit").distinct()), "cuit")
-    lines, filings = of_year_to_date(lines), of_year_to_date(filings)
+    lines, filings = materialize(of_year_to_date(lines.select(*WORK_KEY, *CONVERTED_COLUMNS))), of_year_to_date(filings)
     work = (
         materialize(ready_work(lines, filings, submissions, ready))
         .transform(with_prior_amendment, filings)
@@ -122,9 +130,15 @@ def plan_conversion(
             "repeated_line": subtracts & F.col("repeated"),
             "ambiguous_header": subtracts & ~F.col("one_filing_time"),
             "several_prior_lines": subtracts & (F.col("prior_lines") > 1),
+            "overflow": subtracts & any_of(overflows(value, MONEY) for value in _monthly_amounts().values()),
         }
     )
-    return materialize(work.select(*WORK_KEY, *PRIOR_AMOUNTS, subtracts.alias("subtracts"), reason.alias("reason")))
+    verdict = (subtracts.alias("subtracts"), reason.alias("reason"))
+    return materialize(work.select(*WORK_KEY, "lines", *PRIOR_AMOUNTS, *verdict))
+
+
+def _monthly_amounts() -> dict[str, Column]:
+    return {amount: F.col(amount) - F.col(prior) for amount, prior in zip(AMOUNTS, PRIOR_AMOUNTS)}
 
 
 def cumulative_to_periodic(lines: DataFrame, plan: DataFrame) -> DataFrame:
@@ -134,17 +148,13 @@ def cumulative_to_periodic(lines: DataFrame, plan: DataFrame) -> DataFrame:
     already monthly and is only marked as handled. Rejected lines stay as they were.
     """
     planned = join_on(lines, plan, WORK_KEY, nulls_match=True, where=F.col("procesado_art8") == codes.NO)
-    monthly = {amount: F.col(amount) - F.col(prior) for amount, prior in zip(AMOUNTS, PRIOR_AMOUNTS)}
-    too_large = F.col("subtracts") & any_of(overflows(value, MONEY) for value in monthly.values())
-    checked = planned.withColumn("reason", F.coalesce("reason", F.when(too_large, "overflow")))
-
     accepted = not_null("subtracts") & F.col("reason").isNull()
     subtracted = accepted & F.col("subtracts")
     updates = {"procesado_art8": F.when(accepted, codes.YES).otherwise(F.col("procesado_art8"))}
-    for amount, value in monthly.items():
+    for amount, value in _monthly_amounts().items():
         updates[amount] = F.when(subtracted, fit(value, MONEY)).otherwise(F.col(amount))
         updates[f"{amount}_art8"] = F.when(subtracted, F.col(amount)).otherwise(F.col(f"{amount}_art8"))
-    return checked.withColumns(updates).select(*lines.columns, "reason")
+    return planned.withColumns(updates).select(*lines.columns, "reason")
 
 
 def convert_lines(

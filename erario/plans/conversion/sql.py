@@ -26,7 +26,7 @@ def _prior_amendment(headers: str, filed_by: str) -> str:
     )"""
 
 
-def _converted(filings: str = "FROM filings", submissions: str = "FROM submissions", ready: str = "'S'") -> str:
+def converted(filings: str = "FROM filings", submissions: str = "FROM submissions", ready: str = "'S'") -> str:
     """Every line after a conversion against these headers and statuses, with `eligible`, `reason`, `subtracted`."""
     return f"""
     WITH headers AS ({filings}), statuses AS ({submissions}), ready AS (
@@ -62,12 +62,12 @@ def _converted(filings: str = "FROM filings", submissions: str = "FROM submissio
     """
 
 
-DECUMULATE_FILINGS = f"SELECT * EXCLUDE (eligible, reason, subtracted) FROM ({_converted()})"
+DECUMULATE_FILINGS = f"SELECT * EXCLUDE (eligible, reason, subtracted) FROM ({converted()})"
 
-DECUMULATION_REJECTS = f"SELECT {LINE}, reason FROM ({_converted()}) WHERE reason IS NOT NULL"
+DECUMULATION_REJECTS = f"SELECT {LINE}, reason FROM ({converted()}) WHERE reason IS NOT NULL"
 
 LOAD_THEN_DECUMULATE = f"""
-SELECT {CONVERSION_COLUMNS} FROM ({_converted(LOAD_FILING_HEADERS, ADVANCE_SUBMISSION_STATUS, "'C', 'S'")})
+SELECT {CONVERSION_COLUMNS} FROM ({converted(LOAD_FILING_HEADERS, ADVANCE_SUBMISSION_STATUS, "'C', 'S'")})
 """
 
 DECUMULATION_WORKLIST = f"""
@@ -86,7 +86,7 @@ SELECT anio,
        CASE WHEN eligible THEN coalesce(reason, 'none') WHEN year_to_date IS NULL THEN 'no_header'
             ELSE 'submission_not_ready' END AS obstacle,
        count(*) AS lines, sum(coalesce(if(subtracted, impuesto_art8, impuesto), 0)) AS declared_tax
-FROM ({_converted()}) LEFT JOIN regimes USING ({VERSION})
+FROM ({converted()}) LEFT JOIN regimes USING ({VERSION})
 WHERE eligible OR (procesado_art8 = 'N' AND year_to_date IS DISTINCT FROM 0) GROUP BY ALL
 """
 
@@ -131,8 +131,7 @@ SELECT {LINE} FROM filing_lines WHERE procesado_art8 = 'N' ORDER BY cuit NULLS L
 """
 
 CONVERSION_ROUTES = f"""
-SELECT {LINE}, if(anticipo[5:6] NOT IN ('01', ''), 'subtract', 'mark') AS route
-FROM filing_lines WHERE procesado_art8 = 'N'
+SELECT {LINE}, if(subtracted, 'subtract', 'mark') AS route FROM ({converted()}) WHERE eligible AND reason IS NULL
 """
 
 READY_HEADERS = f"""
@@ -161,5 +160,5 @@ LEFT JOIN {_PRIOR_LINES} ON true
 
 CONVERSION_PREVIEW = f"""
 SELECT {LINE}, base_imponible, impuesto, base_imponible_art8, impuesto_art8, procesado_art8
-FROM ({_converted()}) WHERE subtracted
+FROM ({converted()}) WHERE subtracted
 """

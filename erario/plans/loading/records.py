@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import codes
-from erario.functions.logic import any_of, map_code
+from erario.functions.logic import any_of, holds, map_code, not_null
 from erario.functions.money import SignedAmount, fit, overflows
 from erario.functions.periods import period_text
 from erario.operators.joins import join_on
@@ -64,13 +64,38 @@ def signed_totals(records: DataFrame) -> DataFrame:
 
     A sum skips invalid amounts just as it skips blank ones, so the flag has to travel beside it.
     """
-    sums = {name: F.sum(amount.value()) for name, amount in COUNTRY_TOTALS.items()}
-    invalid = F.bool_or(any_of(amount.is_invalid() for amount in COUNTRY_TOTALS.values()))
+    return of_layout(records, codes.TOTALS_RECORD).groupBy(TRANSACTION).agg(*_country_totals())
+
+
+def _country_totals() -> list[Column]:
+    is_totals = F.col("tipo_registro") == codes.TOTALS_RECORD
+    sums = {name: F.sum(F.when(is_totals, amount.value())) for name, amount in COUNTRY_TOTALS.items()}
+    invalid = F.bool_or(is_totals & any_of(amount.is_invalid() for amount in COUNTRY_TOTALS.values()))
     bad_total = invalid | any_of(overflows(amount, TOTAL) for amount in sums.values())
+    return [*(fit(amount, TOTAL).alias(name) for name, amount in sums.items()), bad_total.alias("bad_total")]
+
+
+def summarize_records(records: DataFrame, jurisdiction: int) -> DataFrame:
+    """What `covers`, `regimes` and `signed_totals` give, and whether there is a `bad_amount`, in one aggregation.
+
+    Only transactions with a cover and with amounts for the jurisdiction are listed.
+    """
+    is_cover, is_regime = (F.col("tipo_registro") == layout for layout in (codes.COVER_RECORD, codes.REGIME_RECORD))
+    invalid = any_of(amount.is_invalid() for amount in SIGNED_AMOUNTS.values())
     return (
-        of_layout(records, codes.TOTALS_RECORD)
+        records.where((F.col("tipo_registro") != codes.AMOUNTS_RECORD) | is_amounts_record_of(jurisdiction))
         .groupBy(TRANSACTION)
-        .agg(*(fit(amount, TOTAL).alias(name) for name, amount in sums.items()), bad_total.alias("bad_total"))
+        .agg(
+            F.max(F.when(is_cover, F.struct(*COVER_FIELDS))).alias("cover"),
+            F.max(F.when(is_amounts_record_of(jurisdiction), holds(invalid))).alias("bad_amount"),
+            F.count_if(is_regime).alias("regimes"),
+            F.max(F.when(is_regime, year_to_date_flag())).alias("cm04"),
+            *_country_totals(),
+        )
+        .where(not_null("cover", "bad_amount"))
+        .select("*", "cover.*")
+        .withColumn("anticipo", period_text("anticipo"))
+        .drop("cover")
     )
 
 

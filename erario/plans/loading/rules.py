@@ -1,7 +1,7 @@
 """What a header load decides, as transformations.
 
 A fault in a transaction is a value in a column, never an exception, so one bad submission cannot stop
-the others. Every kind of record is reduced to one row per transaction before anything is joined.
+the others. One aggregation reduces all kinds of record to one row per transaction before anything is joined.
 """
 
 from dataclasses import dataclass
@@ -17,15 +17,7 @@ from erario.functions.text import display_name, has_non_digit, parse_number
 from erario.operators.filters import filter_pending
 from erario.operators.lookups import lookup_one
 from erario.operators.updates import append_rows, update_by_key
-from erario.plans.loading.records import (
-    COUNTRY_TOTALS,
-    TRANSACTION,
-    covers,
-    declared_amounts,
-    join_submission_records,
-    regimes,
-    signed_totals,
-)
+from erario.plans.loading.records import COUNTRY_TOTALS, TRANSACTION, join_submission_records, summarize_records
 from erario.plans.returns.current import flag_latest_filing
 from erario.plans.taxpayers.register import with_due_date
 
@@ -61,12 +53,10 @@ def awaiting_load(submissions: DataFrame) -> DataFrame:
 
 def load_candidates(submissions: DataFrame, records: DataFrame, filings: DataFrame, jurisdiction: int) -> DataFrame:
     """Waiting submissions with a cover and amounts for the jurisdiction, and whether each is `already_loaded`."""
-    amounts = declared_amounts(records, jurisdiction).groupBy(TRANSACTION).agg(F.max("bad_amount").alias("bad_amount"))
     loaded = filings.groupBy(TRANSACTION).agg(F.lit(True).alias("already_loaded"))
     return (
         awaiting_load(submissions)
-        .join(covers(records), TRANSACTION)
-        .join(amounts, TRANSACTION)
+        .join(summarize_records(records, jurisdiction), TRANSACTION)
         .join(loaded, TRANSACTION, "left")
         .fillna({"already_loaded": False})
     )
@@ -75,18 +65,17 @@ def load_candidates(submissions: DataFrame, records: DataFrame, filings: DataFra
 def assess_submissions(
     submissions: DataFrame, records: DataFrame, filings: DataFrame, persons: DataFrame, scope: LoadScope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """One row per submission that a load handles: its `outcome`, the `reasons` of a failure, and header fields.
+    """One row per submission that a load handles: its `outcome`, the `reasons` of a failure, and header fields."""
+    return assess_candidates(load_candidates(submissions, records, filings, scope.jurisdiction), persons, scope)
 
-    A cover that cannot be parsed fails, since nobody can tell whether it is in scope.
-    """
+
+def assess_candidates(candidates: DataFrame, persons: DataFrame, scope: LoadScope) -> DataFrame:
+    """Judge `load_candidates`. A cover that cannot be parsed fails, since nobody can tell whether it is in scope."""
     unparsable = has_non_digit("anticipo") | has_non_digit("formulario")
     named = persons.select("cuit", "sujeto_id", display_name().alias("razon_social"))
     handled = (
-        load_candidates(submissions, records, filings, scope.jurisdiction)
-        .where(unparsable | scope.includes_cover())
+        candidates.where(unparsable | scope.includes_cover())
         .withColumn("unparsable", holds(unparsable))
-        .join(signed_totals(records), TRANSACTION, "left")
-        .join(regimes(records), TRANSACTION, "left")
         .transform(lookup_one, named, ["cuit"], ["sujeto_id", "razon_social"], "persons")
     )
     is_new = ~F.col("unparsable") & ~F.col("already_loaded")
@@ -126,9 +115,9 @@ def build_headers(assessed: DataFrame, records: DataFrame, due_calendar: DataFra
     return join_submission_records(passed, records, jurisdiction)
 
 
-def insert_headers(filings: DataFrame, new_headers: DataFrame) -> DataFrame:
+def insert_headers(filings: DataFrame, new_headers: DataFrame, latest_rule: str = "count") -> DataFrame:
     """The headers with the new ones added, and the latest flag refreshed in the returns that gained any."""
-    return flag_latest_filing(append_rows(filings, new_headers), touched=new_headers)
+    return flag_latest_filing(append_rows(filings, new_headers), touched=new_headers, rule=latest_rule)
 
 
 def stamp_processed(assessed: DataFrame, run_time: datetime) -> DataFrame:

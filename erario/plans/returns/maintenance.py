@@ -6,17 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.logic import differs, first_match, not_null
-from erario.functions.periods import local_time
+from erario.functions.logic import any_of, differs, first_match, holds, not_null
+from erario.functions.periods import local_time, period_year
 from erario.operators.filters import route_rows
+from erario.operators.joins import join_on
 from erario.operators.updates import update_by_key
 from erario.operators.versions import AMENDMENT, amendment_order, latest_amendment
+from erario.plans.loading.records import COUNTRY_TOTALS, TRANSACTION, regimes, signed_totals
 from erario.plans.returns.current import is_multi_jurisdiction, with_latest_flags
 from erario.plans.taxpayers.register import resolve_person_id, with_due_date
-from erario.schemas import RETURN, RETURN_MONTH
+from erario.schemas import HEADER, RETURN, RETURN_MONTH
 from erario.sources.scratch import materialize
-from erario.sources.stored import StoredTable
-from erario.sources.warehouse import Warehouse, by_period_year
+from erario.sources.stored import Partitioning, StoredTable
+from erario.sources.tables import conform
+from erario.sources.warehouse import Warehouse
 
 
 def repair_latest_flags(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def repair_latest_flags(spark: SparkSession, data_dir: str, *, store_dir: str |
 
     Returns the headers whose flag changed, and those where the load's counting rule would disagree.
     """
-    headers = Warehouse(spark, data_dir, store_dir).filings
+    headers = Warehouse(spark, data_dir, store_dir).take_in("filings").filings
     findings = materialize(
         with_latest_flags(headers.read())
         .withColumnsRenamed({"ultima_presentacion": "old_flag", "max_flag": "new_flag"})
@@ -41,8 +44,9 @@ def backfill_due_dates(spark: SparkSession, data_dir: str, *, store_dir: str | N
 
     Where the person or the date is missing or ambiguous, the due date becomes null, as in the load.
     """
-    warehouse = Warehouse(spark, data_dir, store_dir)
-    headers = resolve_person_id(warehouse.filings.read().where(is_multi_jurisdiction()), warehouse.extract("persons"))
+    warehouse = Warehouse(spark, data_dir, store_dir).take_in("filings")
+    headers = conform(warehouse.filings.read(), "filings").where(is_multi_jurisdiction())
+    headers = resolve_person_id(headers, warehouse.extract("persons"))
     findings = materialize(
         with_due_date(headers, warehouse.extract("due_calendar"), "new_due")
         .withColumnRenamed("fecha_vencimiento", "old_due")
@@ -53,8 +57,31 @@ def backfill_due_dates(spark: SparkSession, data_dir: str, *, store_dir: str | N
     return findings.drop("anio", "numero_cuota")
 
 
+def complete_partial_headers(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Fill the stored headers' missing country-wide totals and year-to-date flag from their raw records.
+
+    Returns the headers that were `filled`, and those that `failed` because their records are invalid or ambiguous.
+    A value that is already stored is never overwritten.
+    """
+    warehouse = Warehouse(spark, data_dir, store_dir).take_in("filings")
+    columns, records = (*COUNTRY_TOTALS, "cm04"), warehouse.extract("submission_records")
+    failed = holds("bad_total") | holds(F.col("regimes") > 1)
+    sources = signed_totals(records).join(regimes(records), TRANSACTION, "full")
+    sources = sources.select(TRANSACTION, failed.alias("_failed"), F.when(~failed, F.struct(*columns)).alias("_source"))
+    completed = {name: F.coalesce(name, F.col("_source")[name]) for name in columns}
+    outcome = first_match({"failed": F.col("_failed"), "filled": any_of(map(differs, columns, completed.values()))})
+
+    partial = warehouse.filings.read().select(*HEADER, *columns).where(~not_null(*columns))
+    findings = join_on(partial, sources, [TRANSACTION], "inner").withColumn("outcome", outcome)
+    findings = materialize(findings.where(not_null("outcome")))
+    filled = findings.where(F.col("outcome") == "filled")
+    fills = filled.select(TRANSACTION, "_source").distinct()
+    warehouse.filings.rewrite(filled, lambda old: join_on(old, fills, [TRANSACTION]).withColumns(completed).drop("_source"))
+    return findings.withColumns(completed).select(*HEADER, *columns, "outcome")
+
+
 def _correct_headers(headers: StoredTable, findings: DataFrame, keys: Sequence[str], column: str, value: str) -> None:
-    """Write the findings' `value`, which `keys` determine, to `column`, in the years that have findings."""
+    """Write the findings' `value`, which `keys` determine, to `column`, in the months that have findings."""
     changes = findings.select(*keys, F.col(value).alias(column)).distinct()
     headers.rewrite(
         findings,
@@ -85,14 +112,16 @@ def upsert_current_returns(
 ) -> DataFrame:
     """Merge the headers filed from `since` on into `current_returns`, and say what happened to each return.
 
-    If the table does not exist yet, it is first built from all the other headers.
+    If the table does not exist yet, it is first built from all the other headers. If it does, those are merged as
+    well, since a header may be delivered long after it was filed, or without a date.
     """
-    warehouse = Warehouse(spark, data_dir, store_dir)
-    table = warehouse.table("current_returns", by_period_year())
-    recent, earlier = route_rows(warehouse.filings.read(), F.col("fecha_presentacion") >= local_time(since))
+    warehouse = Warehouse(spark, data_dir, store_dir).take_in("filings")
+    table = warehouse.table("current_returns", Partitioning("period_year", period_year("anticipo")))
+    headers = conform(warehouse.filings.read(), "filings")
     if not table.exists():
+        headers, earlier = route_rows(headers, F.col("fecha_presentacion") >= local_time(since))
         table.overwrite(latest_amendment(earlier.where(not_null(*RETURN)), RETURN))
-    actions = merge_current_returns(table, recent)
+    actions = merge_current_returns(table, headers)
     return (
         table.read()
         .select(*RETURN, AMENDMENT, "fecha_presentacion", "transaccion_afip", "impuesto_determinado")

@@ -1,6 +1,6 @@
 """How return lines change from one filed period to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.logic import holds, not_null
@@ -10,6 +10,7 @@ from erario.schemas import SERIES
 from erario.sources.tables import scan_table
 
 COMPARED = ("base_imponible", "alicuota_declarada", "impuesto")
+PREVIOUS_COLUMNS = {"fecha_presentacion": "fecha_pres_anterior", **{name: f"{name}_anterior" for name in COMPARED}}
 DESCRIPTIVE = ("anticipo_fecha", "anio", "numero_cuota", "cod_grupo", "desc_grupo", "cod_subgrupo", "desc_subgrupo")
 
 
@@ -18,10 +19,13 @@ def comparison_columns(*measures: str) -> list[str]:
     return [f"{measure}{suffix}" for measure in measures for suffix in ("", "_anterior", "_delta")]
 
 
-def line_variations(lines: DataFrame) -> DataFrame:
-    """Every current line beside the base, rate, tax and filing time of its previous filed period."""
-    dated = previous_values(current_lines(lines), SERIES, "anticipo", {"fecha_presentacion": "fecha_pres_anterior"})
-    return period_deltas(dated, SERIES, "anticipo", COMPARED)
+def line_variations(lines: DataFrame, leading: Column | None = None) -> DataFrame:
+    """Every current line beside the base, rate, tax and filing time of its previous filed period.
+
+    If the lines are only the later part of their series, the struct `leading` has the first one's previous values.
+    """
+    compared = previous_values(current_lines(lines), SERIES, "anticipo", PREVIOUS_COLUMNS, leading)
+    return compared.withColumns({f"{name}_delta": F.col(name) - F.col(PREVIOUS_COLUMNS[name]) for name in COMPARED})
 
 
 def filing_variations(spark: SparkSession, data_dir: str) -> DataFrame:

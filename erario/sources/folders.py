@@ -50,15 +50,27 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a random name, removed on request or when the application ends."""
+class NewFolder(Folder):
+    """A folder that this object makes under a random name, and that it alone may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._file_system.mkdirs(self._location)
+
+    def remove(self, name: str | None = None) -> None:
+        """Remove the entry `name`, or else the whole folder, with everything written to it."""
+        self._file_system.delete(self._child(name) if name else self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "scratch-")
         self._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder that this object made, with everything written to it since."""
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+    def remove(self, name: str | None = None) -> None:
+        super().remove(name)
+        if not name:
+            self._file_system.cancelDeleteOnExit(self._location)

@@ -6,12 +6,13 @@ now make up the table, is renamed into place:
     <table>/data/write=<random>/<partition>=<value>/*.parquet
     <table>/commits/<number>.json
 
-Nothing is overwritten or deleted, so a job may read the table that it is changing, and a stop at any
-point leaves the last commit intact. A table takes one writer at a time.
+Nothing is overwritten, so a job may read the table that it is changing, and a stop at any point leaves the last
+commit intact. A table takes one writer at a time. A writer removes the folders that it wrote itself once they have
+been out of use for `KEPT_VERSIONS` commits; those of earlier runs it only lists, as `superseded_folders`.
 """
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.operators.joins import anti_join
-from erario.sources.folders import Folder
+from erario.sources.folders import Folder, NewFolder
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How many commits a reader may fall behind.
+KEPT_VERSIONS = 12
 
 
 class Partitioning(NamedTuple):
@@ -59,13 +62,13 @@ class StoredTable:
         path: str,
         partitioning: Partitioning | None = None,
         initial: DataFrame | None = None,
-        rows_per_file: int = 0,
     ):
         self.spark = spark
         self.path = path
         self._partitioning = partitioning
         self._initial = initial
-        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._written: dict[str, NewFolder] = {}
+        self._recent: deque[list[str]] = deque(maxlen=KEPT_VERSIONS)
         self._commits = Folder(spark, f"{path}/commits")
         self._last_seen = Commit(number=0, schema=None, folders=[], batch_id=None)
 
@@ -86,6 +89,12 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._initial
 
+    def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The stored rows in the partitions whose value, as text, is `wanted`, and in the one for nulls."""
+        head = self._head()
+        values = {folder: _partition_value(folder) for folder in head.folders}
+        return self._scan(head, [folder for folder, value in values.items() if value == NULL_PARTITION or wanted(value)])
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         self._commit(self._head(), rows, kept=[])
@@ -103,11 +112,6 @@ class StoredTable:
             rows = anti_join(rows, self.read(near=rows), keys, nulls_match=True)
         self.append(rows)
 
-    def catch_up(self, keys: Sequence[str]) -> None:
-        """Add the `initial` rows that have appeared since the table was first stored. No change may touch `keys`."""
-        if self.exists():
-            self.append_missing(self._initial, keys)
-
     def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Replace the partitions where the rows of `near` fall with `change` of their content.
 
@@ -126,16 +130,29 @@ class StoredTable:
         if not self._has_content():
             self.append(added, batch_id)
             return
-        self.rewrite(removed, lambda old: anti_join(old, removed, keys, nulls_match=True).unionByName(added), batch_id)
+
+        def change(old: DataFrame) -> DataFrame:
+            return anti_join(old, removed, keys, nulls_match=True).unionByName(added, allowMissingColumns=True)
+
+        self.rewrite(removed, change, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Store `rows` in place of those with the same `keys`, which must determine the partition."""
         self.replace(rows, keys, rows, batch_id)
 
     def current_folders(self) -> list[str]:
-        """The paths of the folders that make up the table. Any other data folder is history."""
+        """The paths of the folders that make up the table."""
         return [f"{self.path}/data/{folder}" for folder in self._head().folders]
 
+    def superseded_folders(self) -> list[str]:
+        """The paths of all other data folders. They can be expired once no job is writing or still reading them."""
+        current, superseded = set(self.current_folders()), []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            path = f"{self.path}/data/{write}"
+            partitions = [f"{path}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
+            superseded += [folder for folder in partitions or [path] if folder not in current]
+        return superseded
+
     def _has_content(self) -> bool:
         return self._initial is not None or self.exists()
 
@@ -154,7 +171,7 @@ class StoredTable:
             return head.folders
         found = rows.select(self._partitioning.column().cast("string")).distinct().collect()
         values = {value or NULL_PARTITION for (value,) in found}
-        return [folder for folder in head.folders if unquote(folder.rpartition("=")[2]) in values]
+        return [folder for folder in head.folders if _partition_value(folder) in values]
 
     def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema)
@@ -166,23 +183,37 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
 
     def _commit(self, head: Commit, rows: DataFrame, kept: list[str], batch_id: int | None = None) -> None:
-        schema = StructType.fromJson(head.schema) if kept else rows.schema
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        # Columns may come and go, and are null in the files that lack them, but they may not change their type.
+        held = StructType.fromJson(head.schema) if kept else StructType()
+        types = dict(rows.dtypes)
+        if any(types[field.name] != field.dataType.simpleString() for field in held if field.name in types):
+            raise ValueError(f"{self.path} holds {held.simpleString()}, not {rows.schema.simpleString()}")
+        schema = StructType([*held, *(field for field in rows.schema if field.name not in held.names)])
         batch_id = head.batch_id if batch_id is None else batch_id
         commit = Commit(head.number + 1, schema.jsonValue(), kept + self._write(rows), batch_id)
         self._commits.publish(_commit_file(commit.number), json.dumps(commit._asdict()).encode())
+        self._recent.append(commit.folders)
+        for folder in set(self._written).difference(*self._recent):
+            target = self._written.pop(folder)
+            target.remove(folder.partition("/")[2] if target in self._written.values() else None)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
+        target = NewFolder(self.spark, f"{self.path}/data", "write=w")
         if self._partitioning is None:
-            rows.write.options(**self._options).parquet(path)
-            return [folder]
-        name = self._partitioning.name
-        divided = rows.withColumn(name, self._partitioning.column())
-        divided.write.options(**self._options).partitionBy(name).parquet(path)
-        return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
+            rows.write.mode("append").parquet(target.path)
+            folders = [target.name]
+        else:
+            # Without rebalancing, every task would leave a small file in every partition.
+            name = self._partitioning.name
+            divided = rows.withColumn(name, self._partitioning.column()).hint("rebalance", name)
+            divided.write.mode("append").partitionBy(name).parquet(target.path)
+            folders = [f"{target.name}/{partition}" for partition in target.names()]
+        self._written.update(dict.fromkeys(folders, target))
+        return folders
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
 
 def _commit_file(number: int) -> str:

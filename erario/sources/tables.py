@@ -1,12 +1,13 @@
 """Reading the input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from erario.schemas import TABLES
 from erario.sources.stored import StoredTable
 
 CATALOG_PREFIX = "catalog:"
+STORED_PREFIX = "stored:"
 
 
 class SchemaError(ValueError):
@@ -14,9 +15,9 @@ class SchemaError(ValueError):
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The current content of a table: what jobs have stored under `data_dir`, or else its extract."""
-    if not data_dir.startswith(CATALOG_PREFIX):
-        stored = StoredTable(spark, f"{data_dir}/{name}")
+    """A table's extract. Only for `stored:<folder>`, what jobs have stored in that folder comes first."""
+    if data_dir.startswith(STORED_PREFIX):
+        stored = StoredTable(spark, f"{data_dir.removeprefix(STORED_PREFIX)}/{name}")
         if stored.exists():
             return conform(stored.read(), name)
     return read_extract(spark, data_dir, name)
@@ -29,18 +30,18 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def extract_path(data_dir: str, name: str) -> str | None:
     """The Parquet file or folder in which a table is delivered; none if `data_dir` names a catalog database."""
-    return None if data_dir.startswith(CATALOG_PREFIX) else f"{data_dir}/{name}.parquet"
+    return None if data_dir.startswith(CATALOG_PREFIX) else f"{data_dir.removeprefix(STORED_PREFIX)}/{name}.parquet"
 
 
-def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, data_dir: str, name: str, undeclared: bool = False) -> DataFrame:
     """A table as delivered: `<data_dir>/<name>.parquet`, or a table or view of `catalog:<database>`."""
     path = extract_path(data_dir, name)
     rows = spark.read.parquet(path) if path else spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
-    return conform(rows, name)
+    return conform(rows, name, undeclared)
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of table `name`, in their declared order and types.
+def conform(rows: DataFrame, name: str, undeclared: bool = False) -> DataFrame:
+    """The declared columns of table `name`, in their declared order and types, and on request the `undeclared` ones.
 
     Handing the schema to the Parquet reader instead would turn a missing column into nulls unnoticed.
     """
@@ -54,7 +55,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}")
-    return rows.to(TABLES[name])
+    others = [field for field in rows.schema if undeclared and field.name.lower() not in TABLES[name].names]
+    return rows.to(StructType([*TABLES[name], *others]))
 
 
 def _readable_as(actual: DataType, declared: DataType) -> bool:

@@ -1,67 +1,99 @@
 """The folder in which jobs keep the tables that they change."""
 
 import logging
-import uuid
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.periods import period_year
-from erario.sources.scratch import shared_folder
+from erario.functions.periods import is_valid_period, period_of
+from erario.sources import intake
+from erario.sources.scratch import scratch_folder, scratch_scope
 from erario.sources.stored import Partitioning, StoredTable
-from erario.sources.tables import read_extract
+from erario.sources.tables import extract_path, read_extract
 
 log = logging.getLogger(__name__)
 
 BY_FISCAL_YEAR = Partitioning("anio")
 
 
-def by_period_year() -> Partitioning:
-    """Division by the year in the period text, which keeps all the versions of a return together."""
-    return Partitioning("period_year", period_year("anticipo"))
+def by_period() -> Partitioning:
+    """Division by month, which keeps all the versions of a return together. Malformed periods share one partition."""
+    return Partitioning("period", F.when(is_valid_period("anticipo"), F.col("anticipo")))
 
 
 class Warehouse:
     """Stored tables under `store_dir`, made from the extract in `data_dir`, which is never written.
 
-    Headers, statuses and lines start as their extract. From their first change on, the stored table is
-    the one that counts, and later extracts only add to it. Without `store_dir` the warehouse is a new
-    folder under the cluster's shared folder, which makes a job a trial run.
+    Headers, statuses and lines start as their extract, undeclared columns included. From their first change on, the
+    stored table is the one that counts, and a job brings it up to date with `take_in` before it reads it. Without
+    `store_dir` the warehouse is a scratch folder, which makes a job a trial run that leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.store_dir = store_dir or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+        self.store_dir = store_dir or scratch_folder(spark).path
+        self._is_trial = not store_dir
+        self._deliveries: dict[str, DataFrame] = {}
         log.info("Tables are stored under %s", self.store_dir)
 
-    def extract(self, name: str) -> DataFrame:
+    def extract(self, name: str, undeclared: bool = False) -> DataFrame:
         """An input table as it is delivered now."""
-        return read_extract(self.spark, self.data_dir, name)
+        return read_extract(self.spark, self.data_dir, name, undeclared)
 
     def table(
-        self,
-        name: str,
-        partitioning: Partitioning | None = None,
-        initial: DataFrame | None = None,
-        rows_per_file: int = 0,
+        self, name: str, partitioning: Partitioning | None = None, initial: DataFrame | None = None
     ) -> StoredTable:
         """The stored table of that name."""
-        return StoredTable(self.spark, f"{self.store_dir}/{name}", partitioning, initial, rows_per_file)
+        return StoredTable(self.spark, f"{self.store_dir}/{name}", partitioning, initial)
 
     @cached_property
     def filings(self) -> StoredTable:
         """Return headers."""
-        return self.table("filings", by_period_year(), self.extract("filings"))
+        return self.table("filings", by_period(), self._delivery("filings"))
 
     @cached_property
     def submissions(self) -> StoredTable:
         """Submissions with their load statuses."""
-        by_year_received = Partitioning("year_received", F.year("fecha_registro"))
-        return self.table("submissions", by_year_received, self.extract("submissions"))
+        by_month_received = Partitioning("month_received", period_of("fecha_registro"))
+        return self.table("submissions", by_month_received, self._delivery("submissions"))
 
     @cached_property
     def filing_lines(self) -> StoredTable:
         """Return lines."""
-        return self.table("filing_lines", BY_FISCAL_YEAR, self.extract("filing_lines"))
+        return self.table("filing_lines", by_period(), self._delivery("filing_lines"))
+
+    @scratch_scope()
+    def take_in(self, *names: str) -> Self:
+        """Bring `filings`, `submissions` or `filing_lines` up to date with the extract.
+
+        A header or line that the extract has corrected moves to the table `superseded_<name>`.
+        """
+        for name in names:
+            table, delivered = getattr(self, name), self._delivery(name)
+            receipts = self.receipts(name, delivered, table)
+            if table.exists():
+                if receipts.unchanged():
+                    continue
+                if name == "submissions":
+                    intake.merge_submissions(table, delivered)
+                elif added := receipts.only_added(table.read()):
+                    table.append(added)
+                else:
+                    delivery = intake.header_delivery() if name == "filings" else intake.line_delivery()
+                    intake.merge_delivery(table, delivered, delivery, self.table(f"superseded_{name}"))
+            receipts.record()
+        return self
+
+    def receipts(self, name: str, delivered: DataFrame, table: StoredTable) -> intake.Receipts:
+        """What `table` has taken in of the extract `name`. A catalog has no files to go by, and a trial no next run."""
+        from_files = extract_path(self.data_dir, name) is not None and not self._is_trial
+        return intake.Receipts(delivered, f"{table.path}/receipts/{name}", from_files)
+
+    def _delivery(self, name: str) -> DataFrame:
+        """One listing of the extract's files, so that a table and its receipt speak of the same ones."""
+        if name not in self._deliveries:
+            self._deliveries[name] = self.extract(name, undeclared=True)
+        return self._deliveries[name]

@@ -1,4 +1,4 @@
-"""Running aggregates: Spark holds each group's state, and the groups that change are upserted."""
+"""Running aggregates: Spark holds each group's state, and the groups that change are stored."""
 
 from datetime import datetime
 
@@ -30,8 +30,9 @@ def ledger_balances_stream(
 ) -> DataFrame:
     """Keep `ledger_balances`, each account's debits, credits and balance per fiscal year, current."""
     warehouse = Warehouse(spark, data_dir, store_dir)
+    table = warehouse.table("ledger_balances", BY_FISCAL_YEAR)
     balances = (
-        real_movements(feed.read(warehouse, "ledger"))
+        real_movements(feed.read(warehouse, "ledger", table))
         .groupBy(*ACCOUNT_YEAR)
         .agg(
             F.count("*").alias("movements"),
@@ -41,7 +42,7 @@ def ledger_balances_stream(
             F.max(POSTED).alias("last_movement"),
         )
     )
-    return feed.maintain(balances, warehouse.table("ledger_balances", BY_FISCAL_YEAR), ACCOUNT_YEAR)
+    return feed.maintain_log(balances, table, ACCOUNT_YEAR)
 
 
 def plan_snapshots_stream(
@@ -49,13 +50,14 @@ def plan_snapshots_stream(
 ) -> DataFrame:
     """Keep `current_plan_items`, the latest snapshot of each plan item, current. An undated snapshot wins."""
     warehouse = Warehouse(spark, data_dir, store_dir)
+    table = warehouse.table("current_plan_items", BY_FISCAL_YEAR)
     latest = F.max(F.struct(*nulls_high(CUTOFF), *SNAPSHOT_TIEBREAK))
     items = (
-        feed.read(warehouse, "plan_snapshots")
+        feed.read(warehouse, "plan_snapshots", table)
         .groupBy(*PLAN_ITEM)
         .agg(*(latest[name].alias(name) for name in (CUTOFF, *SNAPSHOT_TIEBREAK)))
     )
-    return feed.maintain(items, warehouse.table("current_plan_items", BY_FISCAL_YEAR), PLAN_ITEM)
+    return feed.maintain_log(items, table, PLAN_ITEM)
 
 
 def checkpoint_traffic_stream(
@@ -68,8 +70,9 @@ def checkpoint_traffic_stream(
 ) -> DataFrame:
     """Keep `checkpoint_traffic`, each checkpoint's daily freight totals and kilos per kilometre, current."""
     warehouse = Warehouse(spark, data_dir, store_dir)
+    table = warehouse.table("checkpoint_traffic")
     days = (
-        filter_after_date(feed.read(warehouse, "inspections"), INSPECTED, after)
+        filter_after_date(feed.read(warehouse, "inspections", table), INSPECTED, after)
         .groupBy(CHECKPOINT, day_of(INSPECTED).alias("day"))
         .agg(
             F.count("*").alias("inspections"),
@@ -78,7 +81,7 @@ def checkpoint_traffic_stream(
             efficiency(),
         )
     )
-    return feed.maintain(days, warehouse.table("checkpoint_traffic"), [CHECKPOINT, "day"])
+    return feed.maintain(days, table, [CHECKPOINT, "day"])
 
 
 def submission_completeness_stream(
@@ -95,7 +98,9 @@ def submission_completeness_stream(
     since either side may be late by any time; this holds a few counters per transaction.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    submissions, records = feed.read(warehouse, "submissions"), feed.read(warehouse, "submission_records")
+    block = F.pmod(F.floor(F.col(TRANSACTION) / TRANSACTIONS_PER_BLOCK), F.lit(TRANSACTION_PARTITIONS))
+    table = warehouse.table("submission_completeness", Partitioning("block", block))
+    submissions, records = (feed.read(warehouse, name, table) for name in ("submissions", "submission_records"))
     layout = F.col("tipo_registro")
     covers, own_amounts = F.count_if(layout == codes.COVER_RECORD), F.count_if(is_amounts_record_of(jurisdiction))
     state = first_match(
@@ -120,6 +125,4 @@ def submission_completeness_stream(
             state.alias("state"),
         )
     )
-    block = F.pmod(F.floor(F.col(TRANSACTION) / TRANSACTIONS_PER_BLOCK), F.lit(TRANSACTION_PARTITIONS))
-    table = warehouse.table("submission_completeness", Partitioning("block", block))
     return feed.maintain(transactions, table, [TRANSACTION])

@@ -5,15 +5,15 @@ through the same transformation as in the batch job, and only what changed is wr
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import codes
-from erario.functions.logic import differs, not_null
-from erario.operators.joins import anti_join, semi_join
-from erario.operators.versions import AMENDMENT, greatest_per_key
+from erario.functions.logic import differs, not_null, nulls_high
+from erario.functions.text import parse_number
+from erario.operators.joins import anti_join, join_on, semi_join
+from erario.operators.versions import AMENDMENT, first_per_key, greatest_per_key
 from erario.plans.conversion.rules import (
     AMOUNTS,
     CONVERTED_COLUMNS,
@@ -25,11 +25,12 @@ from erario.plans.conversion.rules import (
 from erario.plans.loading.jobs import HeaderLoad
 from erario.plans.loading.records import TRANSACTION
 from erario.plans.loading.rules import DEFAULT_SCOPE, LoadScope
-from erario.plans.returns.variations import comparison_columns, line_variations
-from erario.schemas import LINE, LINE_ITEM, SERIES
-from erario.sources.scratch import materialize
-from erario.sources.stored import StoredTable
-from erario.sources.warehouse import Warehouse, by_period_year
+from erario.plans.returns.variations import PREVIOUS_COLUMNS, comparison_columns, line_variations
+from erario.schemas import LINE, LINE_ITEM, SERIES, VERSION
+from erario.sources.intake import merge_submissions
+from erario.sources.scratch import materialize, scratch_scope
+from erario.sources.warehouse import Warehouse, by_period
+from erario.streaming.latest import LatestRows
 from erario.streaming.runner import REPLAY, Feed
 
 HEADER_SUMMARY = (
@@ -47,6 +48,7 @@ HEADER_SUMMARY = (
     "cm04",
     "ultima_presentacion",
 )
+_STATUS_COLUMNS = (TRANSACTION, "procesado", "procesado_analitic")
 
 
 def load_headers_stream(
@@ -56,36 +58,66 @@ def load_headers_stream(
     store_dir: str | None = None,
     feed: Feed = REPLAY,
     scope: LoadScope = DEFAULT_SCOPE,
+    latest_rule: str = "count",
 ) -> DataFrame:
     """Run the header load on every batch of arriving submissions, and return a summary of all headers.
 
     Each batch is stamped with its own time, and tries earlier failures again. The load is safe to
     repeat, so a replayed batch needs no special care.
     """
-    warehouse = Warehouse(spark, data_dir, store_dir)
+    warehouse = Warehouse(spark, data_dir, store_dir).take_in("filings")
+    batches = []
 
     def load_batch(submissions: DataFrame, batch_id: int) -> None:
-        load = HeaderLoad(warehouse, datetime.now(), scope)
         # A submission may be delivered again once it is finished upstream, even within one batch.
         newest = [F.col("procesado") == codes.YES, *submissions.columns]
-        load.receive(greatest_per_key(submissions, [TRANSACTION], newest))
-        load.run()
-
-    feed.run(feed.read(warehouse, "submissions"), warehouse.submissions, load_batch)
+        merge_submissions(warehouse.submissions, greatest_per_key(submissions, [TRANSACTION], newest))
+        HeaderLoad(warehouse, datetime.now(), scope, latest_rule).run()
+        batches.append(batch_id)
+
+    feed.run(feed.read(warehouse, "submissions", warehouse.submissions), warehouse.submissions, load_batch)
+    if not batches and warehouse.submissions.exists():
+        # No submission is new, but the records of a waiting one may be.
+        HeaderLoad(warehouse, datetime.now(), scope, latest_rule).run()
     return warehouse.filings.read().select(*HEADER_SUMMARY)
 
 
-def revise_variations(table: StoredTable, lines: DataFrame, batch_id: int | None = None) -> None:
-    """Bring a table of `line_variations` up to date with more lines, which may also alter the following period."""
-    if not table.exists():
-        table.append(line_variations(lines), batch_id)
-        return
-    # An arriving line has nothing `before`, so it counts as a change only if it outranks the stored one.
-    comparison = F.struct(*(name for name in table.read().columns if name not in lines.columns))
-    stored = semi_join(table.read(), lines, SERIES, nulls_match=True).select(*lines.columns, comparison.alias("before"))
-    revised = line_variations(stored.unionByName(lines, allowMissingColumns=True))
-    changed = materialize(revised.where(differs("before", comparison)).drop("before"))
-    table.upsert(changed, [*SERIES, "anticipo"], batch_id=batch_id)
+class VariationTracker:
+    """Keeps `line_variations` equal to a comparison of all the lines received so far.
+
+    A batch reads no month before its own first one. What precedes that in a series is known from the series' next
+    stored line, which carries its previous values, or else from `series_ends`, which has each series' last values.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table("line_variations", by_period())
+        self.ends = LatestRows(warehouse.table("series_ends"), SERIES, [*nulls_high("anticipo"), "batch"])
+
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Take in a batch. The ends are stored first: the table's commit is what marks the batch as done."""
+        changed = materialize(self._changes(lines, batch_id) if self.table.exists() else line_variations(lines))
+        if not self.ends.table.includes_batch(batch_id):
+            ends = changed.select(*SERIES, "anticipo", *PREVIOUS_COLUMNS, F.lit(batch_id).cast("long").alias("batch"))
+            self.ends.add(greatest_per_key(ends, SERIES, nulls_high("anticipo")), batch_id)
+        self.table.upsert(changed, [*SERIES, "anticipo"], batch_id=batch_id)
+
+    def _changes(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        (first,) = lines.agg(F.min("anticipo")).first()
+        recent = self.table.read_partitions(lambda period: first is not None and period >= first)
+        recent = recent.where(F.col("anticipo").isNull() | (F.col("anticipo") >= first))
+        stored = materialize(semi_join(recent, lines, SERIES, nulls_match=True))
+
+        earlier_ends = semi_join(self.ends.table.read().where(F.col("batch") < batch_id), lines, SERIES, nulls_match=True)
+        ends = self.ends.latest(earlier_ends).withColumnsRenamed(PREVIOUS_COLUMNS)
+        sources = stored.withColumn("batch", F.lit(None)).select(ends.columns).union(ends)
+        leading = first_per_key(sources, SERIES, [F.asc_nulls_first("batch"), F.asc_nulls_last("anticipo")])
+        leading = leading.select(*SERIES, F.struct(*PREVIOUS_COLUMNS.values()).alias("leading"))
+
+        # An arriving line has nothing `before`, so it counts as a change only if it outranks the stored one.
+        comparison = F.struct(*(name for name in stored.columns if name not in lines.columns))
+        together = stored.select(*lines.columns, comparison.alias("before")).unionByName(lines, allowMissingColumns=True)
+        revised = line_variations(join_on(together, leading, SERIES, nulls_match=True), F.col("leading"))
+        return revised.where(differs("before", comparison)).drop("before", "leading")
 
 
 def filing_variations_stream(
@@ -93,51 +125,82 @@ def filing_variations_stream(
 ) -> DataFrame:
     """Keep `line_variations`, each current line beside its previous filed period, current as lines arrive."""
     warehouse = Warehouse(spark, data_dir, store_dir)
-    table = warehouse.table("line_variations", by_period_year())
-    feed.run(feed.read(warehouse, "filing_lines"), table, partial(revise_variations, table))
-    return table.read().select(*SERIES, "anticipo", AMENDMENT, *comparison_columns(*AMOUNTS))
+    tracker = VariationTracker(warehouse)
+    feed.run(feed.read(warehouse, "filing_lines", tracker.table), tracker.table, tracker.add)
+    return tracker.table.read().select(*SERIES, "anticipo", AMENDMENT, *comparison_columns(*AMOUNTS))
 
 
 class LineConverter:
     """Keeps `monthly_lines` and `monthly_line_rejects` equal to a conversion of all the lines received so far.
 
     A late line can change the month after it, or make a converted line ambiguous. So every stored line
-    keeps the values that it was `received` with, and a taxpayer's item is always converted from those.
+    keeps the values that it was `received` with, and is always converted from those. A batch reads only its own
+    months and those next to them.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.lines = warehouse.table("monthly_lines", by_period_year())
-        self.rejects = warehouse.table("monthly_line_rejects")
+        self.lines = warehouse.table("monthly_lines", by_period())
+        self.rejects = warehouse.table("monthly_line_rejects", by_period())
+        self._headers = warehouse.table("monthly_line_headers")
+
+    @scratch_scope()
+    def use_headers(self, filings: DataFrame, submissions: DataFrame) -> None:
+        """Store what batches need of the headers and statuses, and revise the taxpayers for whom that has changed.
+
+        Most taxpayers never declare year-to-date. Their headers are left out, and their lines stored as they come.
+        """
+        headers = semi_join(filings, qualifying_headers(filings, submissions), ["cuit"])
+        headers = headers.select(*VERSION, "anticipo", "fecha_presentacion", "cm04", TRANSACTION)
+        headers = materialize(join_on(headers, submissions.select(*_STATUS_COLUMNS), [TRANSACTION]).distinct())
+        if self.lines.exists():
+            earlier = self._headers.read()
+            changed = materialize(headers.subtract(earlier).union(earlier.subtract(headers)).select("cuit").distinct())
+            if changed.isEmpty():
+                return
+            self._store(self._convert(_as_received(semi_join(self.lines.read(), changed, ["cuit"])), headers))
+        self._headers.overwrite(headers)
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
-        """Convert a batch. Rejects are stored first: the lines' commit is what marks the batch as done."""
+        """Convert a batch, and revise the stored lines of its items in the same month and the next."""
         arrived = arrived.withColumns({"received": F.struct(*CONVERTED_COLUMNS), "reason": F.lit(None).cast("string")})
-        filings, submissions = self.warehouse.filings.read(), self.warehouse.submissions.read()
-        # Most taxpayers never declare year-to-date. Their lines are stored as they come.
-        convertible = qualifying_headers(filings, submissions).select("cuit").distinct()
-        taxpayers = materialize(semi_join(convertible, arrived, ["cuit"]))
-        others = anti_join(arrived, taxpayers, ["cuit"])
-        lines = materialize(self._with_stored_history(semi_join(arrived, taxpayers, ["cuit"])))
-        results = convert_lines(lines, semi_join(filings, taxpayers, ["cuit"]), submissions)
-
+        headers = self._headers.read()
+        convertible = materialize(semi_join(arrived, headers, ["cuit"]))
+        around = _items_in_months(convertible, -1, 0, 1)
+        stored = self.lines.read(near=around) if self.lines.exists() else arrived.where(F.lit(False))
+        lines = _as_received(_of_items(stored, around)).unionByName(convertible, allowMissingColumns=True)
+        results = _of_items(self._convert(lines, headers), _items_in_months(convertible, 0, 1))
+        self._store(results, anti_join(arrived, headers, ["cuit"]), batch_id)
+
+    @staticmethod
+    def _convert(lines: DataFrame, headers: DataFrame) -> DataFrame:
+        lines = materialize(lines.drop("reason"))
+        headers = materialize(semi_join(headers, lines, ["cuit"]))
+        return convert_lines(lines, headers, headers.select(*_STATUS_COLUMNS))
+
+    def _store(self, results: DataFrame, others: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Rejects are stored first: the lines' commit is what marks the batch as done."""
         # Lines have no id, so all those that share a key with a changed one are replaced together.
         revised = materialize(semi_join(results, results.where(differs("before", _outcome())), LINE, nulls_match=True))
-        outdated = revised.where(not_null("before"))
-        if not self.rejects.includes_batch(batch_id):
-            self.rejects.replace(outdated, LINE, rejected_lines(revised), batch_id)
-        self.lines.replace(outdated, LINE, revised.drop("before").unionByName(others), batch_id)
-
-    def _with_stored_history(self, arrived: DataFrame) -> DataFrame:
-        """The arrived lines, and the stored ones of the same items as received, with their outcome `before`."""
-        stored = self.lines.read() if self.lines.exists() else arrived.where(F.lit(False))
-        as_received = {name: F.col("received")[name] for name in CONVERTED_COLUMNS}
-        return (
-            semi_join(stored, arrived, ["cuit", *LINE_ITEM], nulls_match=True)
-            .withColumns({**as_received, "before": _outcome()})
-            .unionByName(arrived, allowMissingColumns=True)
-            .drop("reason")
-        )
+        self.rejects.replace(revised, LINE, rejected_lines(revised))
+        added = revised.drop("before").unionByName(others) if others else revised.drop("before")
+        self.lines.replace(revised.where(not_null("before")), LINE, added, batch_id)
+
+
+def _items_in_months(lines: DataFrame, *steps: int) -> DataFrame:
+    """The lines' items in each `month` that lies so many `steps` on, with the `anticipo`s of its two partitions."""
+    month = F.explode(F.array(*(F.try_add(parse_number("anticipo"), F.lit(step)) for step in steps))).alias("month")
+    spellings = F.explode(F.array(F.format_string("%06d", "month"), F.lit(None)))
+    return lines.select("cuit", *LINE_ITEM, month).withColumn("anticipo", spellings)
+
+
+def _of_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+    numbered = lines.withColumn("month", parse_number("anticipo"))
+    return semi_join(numbered, items, ["cuit", *LINE_ITEM, "month"], nulls_match=True).drop("month")
+
+
+def _as_received(stored: DataFrame) -> DataFrame:
+    """Stored lines with the values that they arrived with, and their outcome `before`."""
+    return stored.withColumns({**{name: F.col("received")[name] for name in CONVERTED_COLUMNS}, "before": _outcome()})
 
 
 def _outcome() -> Column:
@@ -148,7 +211,8 @@ def decumulate_stream(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Convert year-to-date lines as they arrive, revising a month when its prior line comes late."""
-    warehouse = Warehouse(spark, data_dir, store_dir)
+    warehouse = Warehouse(spark, data_dir, store_dir).take_in("filings", "submissions")
     converter = LineConverter(warehouse)
-    feed.run(feed.read(warehouse, "filing_lines"), converter.lines, converter.add)
+    converter.use_headers(warehouse.filings.read(), warehouse.submissions.read())
+    feed.run(feed.read(warehouse, "filing_lines", converter.lines), converter.lines, converter.add)
     return converter.lines.read().select(*REPORTED_COLUMNS, *CONVERTED_COLUMNS)

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erario.schemas import TABLES
+from erario.sources.folders import Folder
 from erario.sources.scratch import materialize, scratch_scope
 from erario.sources.stored import StoredTable
-from erario.sources.tables import extract_path
 from erario.sources.warehouse import Warehouse
+from erario.streaming.latest import LatestRows
 
 BatchHandler = Callable[[DataFrame, int], None]
 # By default Spark ignores a file that is a week older than the newest one that it has seen.
@@ -21,9 +23,10 @@ ANY_AGE = "36500d"
 class Feed:
     """The input of a streaming job.
 
-    With `inbox`, the job takes the Parquet files that arrive in `<inbox>/<table>`. Without, it replays
-    the table's extract in `batches` parts, which builds a table that an inbox can then keep current. With
-    `interval`, such as "5 minutes", the job keeps running; without, it stops once it has caught up.
+    With `inbox`, the job takes the Parquet files that arrive in `<inbox>/<table>`. Without, each run feeds
+    the rows of the table's extract that no earlier run has fed, in about `batches` parts. An inbox may go on from
+    there, but a later extract must then not repeat its rows. With `interval`, such as "5 minutes", the job keeps
+    running; without, it stops once it has caught up.
     """
 
     inbox: str | None = None
@@ -31,15 +34,15 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read(self, warehouse: Warehouse, name: str) -> DataFrame:
-        """The rows of an input table as a stream with its declared schema."""
+    def read(self, warehouse: Warehouse, name: str, table: StoredTable) -> DataFrame:
+        """The rows of an input table, as a stream with its declared schema, for the job that keeps `table`."""
         if self.inbox:
-            # With a pattern, unlike a folder, Spark accepts a checkpoint whose earlier files lay elsewhere.
-            path, files = f"{self.inbox}/{name}/*.parquet", self.files_per_batch
+            folder, files = f"{self.inbox}/{name}", self.files_per_batch
         else:
-            path, files = self._replay(warehouse, name)
+            folder, files = self._receive_extract(warehouse, name, table)
         reader = warehouse.spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE)
-        return reader.parquet(path).select(*TABLES[name].names)
+        # With a pattern, unlike a folder, Spark accepts a checkpoint whose earlier files lay elsewhere.
+        return reader.parquet(f"{folder}/*.parquet").select(*TABLES[name].names)
 
     def run(self, stream: DataFrame, table: StoredTable, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass each batch to `handle`, resuming from the checkpoint that is kept with the table.
@@ -68,15 +71,33 @@ class Feed:
         self.run(aggregation, table, lambda rows, batch_id: table.upsert(rows, keys, batch_id=batch_id), "update")
         return table.read()
 
-    def _replay(self, warehouse: Warehouse, name: str) -> tuple[str, int]:
-        """A folder with the extract in enough files, and how many make a batch. It is copied only if need be."""
-        rows, folder = warehouse.extract(name), extract_path(warehouse.data_dir, name)
-        if folder is None or len(rows.inputFiles()) < max(self.batches, 2):
-            copy = warehouse.table(f"replayed_{name}", rows_per_file=math.ceil(rows.count() / self.batches))
-            if not copy.exists():
-                copy.overwrite(rows)
-            rows, (folder,) = copy.read(), copy.current_folders()
-        return folder, math.ceil(len(rows.inputFiles()) / self.batches)
+    def maintain_log(self, aggregation: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
+        """Like `maintain`, for changes that fall everywhere: the table holds each group's values by `batch`."""
+        latest = LatestRows(table, keys, ["batch"])
+
+        def add(rows: DataFrame, batch_id: int) -> None:
+            latest.add(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+        self.run(aggregation, table, add, "update")
+        return latest.read().drop("batch")
+
+    @scratch_scope()
+    def _receive_extract(self, warehouse: Warehouse, name: str, table: StoredTable) -> tuple[str, int]:
+        """Add what the extract has gained to the folder of all rows received. Returns it, and the files per batch.
+
+        A stream knows files only by name, so it cannot follow the extract itself, whose files may be replaced.
+        """
+        delivered, folder = warehouse.extract(name), Folder(warehouse.spark, f"{table.path}/received/{name}")
+        receipts, known = warehouse.receipts(name, delivered, table), len(folder.names())
+        if not receipts.unchanged():
+            if known:
+                received = warehouse.spark.read.schema(TABLES[name]).parquet(folder.path)
+                delivered = receipts.only_added(received) or materialize(delivered.exceptAll(received))
+            if (count := delivered.count()) or not known:
+                writer = delivered.write.option("maxRecordsPerFile", math.ceil(count / self.batches))
+                writer.mode("append").parquet(folder.path)
+            receipts.record()
+        return folder.path, math.ceil((len(folder.names()) - known or known) / self.batches)
 
 
 REPLAY = Feed()

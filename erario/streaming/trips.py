@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.logic import not_null
+from erario.functions.periods import time_index
 from erario.operators.joins import anti_join, join_on
 from erario.operators.sessions import merge_spans
 from erario.plans.freight.indicators import CARRIER, CHECKPOINT, INSPECTED, KILOS
@@ -25,7 +26,7 @@ def revise_trips(
     """Merge inspections into the stored trips. One may start a trip, extend one, or join two.
 
     A trip keeps the set of checkpoints `passed`, of which there are few, so trips can be merged without
-    going back to their inspections.
+    going back to their inspections. Trips that ended in a month before the batch reaches are not read.
     """
     arrived = inspections.where(not_null(CARRIER, INSPECTED)).select(
         CARRIER,
@@ -43,7 +44,9 @@ def revise_trips(
         (F.min("trip_start") - pause).alias("earliest"), (F.max("trip_end") + pause).alias("latest")
     )
     within_reach = (F.col("trip_end") >= F.col("earliest")) & (F.col("trip_start") <= F.col("latest"))
-    nearby = join_on(table.read(), reach, [CARRIER], "left_semi", where=within_reach)
+    (first_month,) = arrived.agg(F.min(time_index(F.col("trip_start") - pause))).first()
+    recent = table.read_partitions(lambda month: first_month is not None and int(month) >= first_month)
+    nearby = join_on(recent, reach, [CARRIER], "left_semi", where=within_reach)
     trips = materialize(_merge_trips(arrived.unionByName(nearby.withColumn("changed", F.lit(False))), pause))
     superseded = anti_join(nearby, trips.where(~F.col("changed")), TRIP)
     table.replace(superseded, TRIP, trips.where("changed").drop("changed"), batch_id)
@@ -64,7 +67,7 @@ def carrier_trips_stream(
 ) -> DataFrame:
     """Keep `carrier_trips` current. A trip ends when a carrier is not seen for more than six hours."""
     warehouse = Warehouse(spark, data_dir, store_dir)
-    table = warehouse.table("carrier_trips", Partitioning("year", F.year("trip_start")))
-    feed.run(feed.read(warehouse, "inspections"), table, partial(revise_trips, table))
+    table = warehouse.table("carrier_trips", Partitioning("end_month", time_index("trip_end")))
+    feed.run(feed.read(warehouse, "inspections", table), table, partial(revise_trips, table))
     checkpoints = F.size("passed").cast("bigint").alias("checkpoints")
     return table.read().select(*TRIP, "trip_end", "inspections", checkpoints, "max_kg")

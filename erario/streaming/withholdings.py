@@ -33,5 +33,5 @@ def withholding_intake_stream(
         persons = warehouse.extract("persons").withColumnRenamed("cuit", "cuit_a")
         accepted.append_missing(flag_matches(dated, persons, ["cuit_a"], "registered"), WITHHOLDINGS.names)
 
-    feed.run(feed.read(warehouse, "withholdings"), accepted, take_in)
+    feed.run(feed.read(warehouse, "withholdings", accepted), accepted, take_in)
     return accepted.read()

@@ -100,19 +100,19 @@ def test_converting_month_by_month_equals_converting_at_once(spark, awkward_dir)
     assert_matches_sql(lines, DECUMULATE_FILINGS, awkward_dir)
 
 
-def test_a_later_run_rewrites_only_the_years_that_have_become_ready(spark, extract, store_dir):
+def test_a_later_run_rewrites_only_the_months_that_have_become_ready(spark, extract, store_dir):
     data_dir = extract(
-        filings=[header("202402"), header("202502", transaccion_afip=2)],
-        filing_lines=[line("202402", base=5), line("202502", base=7)],
+        filings=[header("202502"), header("202503", transaccion_afip=2)],
+        filing_lines=[line("202502", base=5), line("202503", base=7)],
         submissions=[*READY, submission(2, "C")],
     )
     table = Warehouse(spark, data_dir, store_dir).filing_lines
     first = jobs.decumulate_filings(spark, data_dir, store_dir=store_dir)
     folders = set(table.current_folders())
     second = jobs.decumulate_filings(spark, data_dir, store_dir=store_dir, ready=("C", "S"))
-    assert rows_of(first, "anio", "procesado_art8") == [(2024, "S"), (2025, "N")]
-    assert rows_of(second, "anio", "procesado_art8") == [(2024, "S"), (2025, "S")]
-    assert [folder[-9:] for folder in folders & set(table.current_folders())] == ["anio=2024"]
+    assert rows_of(first, "numero_cuota", "procesado_art8") == [(2, "S"), (3, "N")]
+    assert rows_of(second, "numero_cuota", "procesado_art8") == [(2, "S"), (3, "S")]
+    assert [folder[-13:] for folder in folders & set(table.current_folders())] == ["period=202502"]
 
 
 def test_a_later_extract_adds_its_new_lines_without_undoing_conversions(spark, extract, store_dir):

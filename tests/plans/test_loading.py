@@ -143,3 +143,11 @@ def test_a_final_status_is_never_overwritten(spark, extract):
     outcomes = frame(spark, columns, [(number, "X", MONDAY) for number in (1, 2, 3, 4)])
     after = advance_status(scan_table(spark, extract(submissions=before), "submissions"), outcomes)
     assert [row[-2:] for row in rows_of(after)] == [("C", None), ("S", None), ("X", MONDAY), ("X", MONDAY)]
+
+
+@pytest.mark.parametrize("rule, flags", [("count", "NN"), ("max", "NS")])
+def test_the_load_flags_by_either_rule(spark, extract, rule, flags):
+    records = [cover(2, codigo_rectificativa=2), amounts(2)]
+    data_dir = extract(filings=[header("202503")], submissions=[submission(2)], submission_records=records)
+    headers = load_filing_headers(spark, data_dir, latest_rule=rule)
+    assert rows_of(headers, "numero_rectificativa", "ultima_presentacion") == list(zip((0, 2), flags))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from erario.sources import stored
 from erario.sources.folders import Folder
 from erario.sources.stored import Partitioning, StoredTable
 from tests.support.compare import rows_of
@@ -89,3 +90,18 @@ def test_two_writers_cannot_publish_the_same_commit(spark, store_dir):
     with pytest.raises(FileExistsError):
         folder.publish("1.json", b"second")
     assert (folder.names(), folder.read_text("1.json")) == (["1.json"], "first")
+
+
+def test_a_writer_expires_its_own_superseded_folders_and_lists_those_of_others(spark, table, store_dir, monkeypatch):
+    monkeypatch.setattr(stored, "KEPT_VERSIONS", 2)
+    later, versions = StoredTable(spark, store_dir, Partitioning("part")), []
+    for value in "wxyz":
+        versions += [folder for folder in later.current_folders() if folder.endswith("=0001")]
+        later.upsert(frame(spark, COLUMNS, [(1, "0001", value)]), ["k"])
+    assert sorted(later.superseded_folders()) == sorted([versions[0], versions[-1]])
+    assert rows_of(later.read()) == [ROWS[0], (1, "0001", "z"), *ROWS[2:]]
+
+
+def test_a_new_column_is_null_in_the_rows_stored_before_it(spark, table):
+    table.append(frame(spark, "k int, part string, note string", [(4, "0001", "new")]))
+    assert rows_of(table.read().where("part = '0001'"), "v", "note") == [(None, "new"), ("a", None), ("n", None)]

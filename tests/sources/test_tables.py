@@ -5,7 +5,7 @@ import pytest
 
 from erario.schemas import WITHHOLDINGS
 from erario.sources.scratch import materialize, scratch_scope, shared_folder
-from erario.sources.tables import SchemaError, conform, read_extract, scan_table
+from erario.sources.tables import SchemaError, conform, scan_table
 from erario.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -26,12 +26,13 @@ def test_order_case_width_and_extra_columns_do_not_matter(spark):
     assert conform(frame(spark, columns, []), "withholdings").schema == WITHHOLDINGS
 
 
-def test_reports_see_what_jobs_have_stored_beside_the_extract(spark, extract):
+def test_reports_see_what_jobs_have_stored_only_on_request(spark, extract):
     data_dir = extract(filings=[{"cuit": 1}, {"cuit": 2}])
     filings = Warehouse(spark, data_dir, store_dir=data_dir).filings
     filings.overwrite(filings.read().where("cuit = 2"))
-    assert rows_of(scan_table(spark, data_dir, "filings"), "cuit") == [(2,)]
-    assert rows_of(read_extract(spark, data_dir, "filings"), "cuit") == [(1,), (2,)]
+    assert rows_of(scan_table(spark, f"stored:{data_dir}", "filings"), "cuit") == [(2,)]
+    assert rows_of(scan_table(spark, data_dir, "filings"), "cuit") == [(1,), (2,)]
+    assert scan_table(spark, f"stored:{data_dir}", "persons").isEmpty()
 
 
 def test_tables_can_come_from_a_catalog(spark, extract):
@@ -62,3 +63,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_trial_warehouse_is_scratch(spark, extract):
+    before = set(os.listdir(shared_folder(spark)))
+    with scratch_scope():
+        Warehouse(spark, extract()).table("trial").overwrite(spark.range(1))
+    assert set(os.listdir(shared_folder(spark))) == before

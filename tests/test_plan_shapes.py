@@ -6,6 +6,7 @@ import re
 import pytest
 
 from erario.catalog import find_jobs
+from erario.operators.ordered import MIN_SLICE_ROWS_SETTING
 from erario.plans.ledger.listings import store_ledger_by_year
 from tests.support.plans import physical_plan
 
@@ -21,6 +22,14 @@ def test_every_job_stays_in_the_jvm_pairs_no_rows_and_takes_empty_tables(spark,
     assert result.collect() == []
 
 
+@pytest.mark.parametrize("name", ["account_statements", "taxpayer_concentration", "decumulation_worklist"])
+def test_a_large_group_is_cut_into_slices_that_each_get_a_window(spark, settings, sample_dir, written_plans, name):
+    settings({MIN_SLICE_ROWS_SETTING: "5"})
+    result = physical_plan(JOBS[name](spark, sample_dir))
+    assert re.search(r"hashpartitioning\(.*_slice#\d+, _spread", result)
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", "".join([*written_plans, result]))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     plan = physical_plan(JOBS["ledger_last_due_dates"](spark, sample_dir))
     assert "GreaterThan(anio,2020)" in plan and "Not(In(concepto_cta_cte, [9998,9999]))" in plan
@@ -35,7 +44,7 @@ def test_tie_breaks_read_no_column_after_the_last_one_wanted(spark, sample_dir):
 def test_a_stored_ledger_is_pruned_by_year(spark, extract):
     data_dir = extract(ledger=[{"cta_cte_id": year, "anio": year} for year in (2019, 2025)])
     store_ledger_by_year(spark, data_dir, store_dir=data_dir)
-    plan = physical_plan(JOBS["ledger_due_consistency"](spark, data_dir))
+    plan = physical_plan(JOBS["ledger_due_consistency"](spark, f"stored:{data_dir}"))
     assert re.search(r"PartitionFilters: .*anio#\d+ > 2020", plan)
 
 

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from erario.plans.conversion.sql import DECUMULATION_REJECTS
 from erario.plans.loading.sql import ADVANCE_SUBMISSION_STATUS
+from erario.schemas import TABLES
 from erario.sources.folders import Folder
 from erario.sources.scratch import shared_folder
+from erario.sources.stored import StoredTable
 from erario.sources.warehouse import Warehouse
-from erario.streaming import aggregations, returns, trips, withholdings
+from erario.streaming import aggregations, latest, returns, trips, withholdings
 from erario.streaming.runner import Feed
 from tests.support.compare import assert_matches_sql, rows_of, sql_of
 from tests.support.returns import amounts, cover, header, line, submission
@@ -113,18 +116,79 @@ def test_a_replay_runs_in_several_batches_only_once_and_leaves_no_scratch(spark,
     assert_matches_sql(balances, sql_of(job), awkward_dir)
 
 
-def test_an_extract_of_many_files_is_replayed_in_place(spark, awkward_dir, store_dir, tmp_path):
-    for part in range(3):
-        write_table(tmp_path / f"ledger.parquet/{part}.parquet", "ledger", read_rows(awkward_dir, "ledger")[part::3])
-    job = aggregations.ledger_balances_stream
-    assert_matches_sql(job(spark, str(tmp_path), store_dir=store_dir), sql_of(job), awkward_dir)
-    assert Folder(spark, store_dir).names() == ["ledger_balances"]
-
-
 def movement(number):
     return {"cta_cte_id": number, "concepto_cta_cte": 100, "debitos": 10}
 
 
+@pytest.mark.parametrize("files", [(1, 2), (2, 4), (3, 4)], ids=str)
+def test_the_files_that_an_extract_gains_are_fed_once(spark, store_dir, tmp_path, files):
+    for start, stop in pairwise((0, *files)):
+        for part in range(start, stop):
+            write_table(tmp_path / f"ledger.parquet/{part}.parquet", "ledger", [movement(part)] * 3)
+        balances = aggregations.ledger_balances_stream(spark, str(tmp_path), store_dir=store_dir)
+        assert rows_of(balances, "movements") == [(3 * stop,)]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_replaced_file_with_more_rows_gives_the_table_of_a_fresh_run(spark, awkward_dir, extract, store_dir, job):
+    tables = {name: read_rows(awkward_dir, name) for name in TABLES}
+    growing = [*STREAMS[job], "filings", "submissions"] if job is returns.decumulate_stream else STREAMS[job]
+    data_dir = extract(**{name: rows[::2] if name in growing else rows for name, rows in tables.items()})
+    job(spark, data_dir, store_dir=store_dir, feed=Feed(batches=1))
+    for name in growing:
+        write_table(Path(data_dir, f"{name}.parquet"), name, tables[name])
+    assert_matches_sql(job(spark, data_dir, store_dir=store_dir, feed=Feed(batches=1)), sql_of(job), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job, name, table, column, expected",
+    [
+        (returns.filing_variations_stream, "filing_lines", "line_variations", "impuesto_delta", [None, 10, 10, 60]),
+        (returns.decumulate_stream, "filing_lines", "monthly_lines", "impuesto", [10, 10, 10, 80]),
+        (trips.carrier_trips_stream, "inspections", "carrier_trips", "inspections", [1] * 4),
+        (aggregations.ledger_balances_stream, "ledger", "ledger_balances", "movements", [4]),
+        (aggregations.plan_snapshots_stream, "plan_snapshots", "current_plan_items", "clave_imponible", [9]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_september_batch_neither_reads_nor_rewrites_the_spring(
+    spark, extract, store_dir, inbox, monkeypatch, job, name, table, column, expected
+):
+    def row(month):
+        return {
+            "filing_lines": line(f"2025{month:02d}", base=10 * month),
+            "inspections": {"cuit_transportista": 1, "fecha_relevamiento": datetime(2025, month, 15)},
+            "ledger": movement(month),
+            "plan_snapshots": {"fecha_corte": datetime(2025, month, 15), "clave_imponible": month},
+        }[name]
+
+    data_dir = extract(filings=[header(f"2025{month:02d}") for month in (1, 2, 8, 9)], submissions=[submission(status="S")])
+    stored = Warehouse(spark, data_dir, store_dir).table(table)
+    deliver(inbox, name, [row(1), row(2)])
+    job(spark, data_dir, store_dir=store_dir, feed=inbox)
+    spring, scanned, scan = set(stored.current_folders()), [], StoredTable._scan
+
+    def note_and_scan(self, head, folders):
+        scanned.append({f"{self.path}/data/{folder}" for folder in folders})
+        return scan(self, head, folders)
+
+    monkeypatch.setattr(StoredTable, "_scan", note_and_scan)
+    deliver(inbox, name, [row(8)])
+    deliver(inbox, name, [row(9)])
+    result = job(spark, data_dir, store_dir=store_dir, feed=inbox)
+    assert rows_of(result, column) == [(value,) for value in expected]
+    assert spring <= scanned[-1] and not any(spring & folders for folders in scanned[:-1])
+
+
+@pytest.mark.parametrize("job", [returns.filing_variations_stream, returns.decumulate_stream], ids=["varied", "monthly"])
+def test_batches_of_a_few_periods_in_any_order_and_compactions(spark, awkward_dir, store_dir, inbox, monkeypatch, job):
+    monkeypatch.setattr(latest, "BATCHES_PER_COMPACTION", 2)
+    rows = sorted(read_rows(awkward_dir, "filing_lines"), key=lambda row: (row["anticipo"] is None, row["anticipo"]))
+    for part in (0, 3, 1, 4, 2):
+        deliver(inbox, "filing_lines", rows[part * len(rows) // 5 : (part + 1) * len(rows) // 5])
+    assert_matches_sql(job(spark, awkward_dir, store_dir=store_dir, feed=inbox), sql_of(job), awkward_dir)
+
+
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, extract, store_dir, inbox):
     deliver(inbox, "ledger", [movement(1)])
     aggregations.ledger_balances_stream(spark, extract(), store_dir=store_dir, feed=inbox)
