@@ -30,6 +30,11 @@ def range_list(text: str) -> tuple[tuple[int, int], ...]:
     return tuple((int(part[0]), int(part[-1])) for part in bounds)
 
 
+def yes_or_no(text: str) -> bool:
+    """`yes` or `no` as a truth value."""
+    return bool(("no", "yes").index(text))
+
+
 def json_file(path: str) -> dict[str, str]:
     """Settings from a JSON file, which keeps passwords off the command line."""
     return json.loads(Path(path).read_text())
@@ -39,6 +44,7 @@ def json_file(path: str) -> dict[str, str]:
 OPTION_TYPES = {
     str: (str, "TEXT"),
     str | None: (str, "TEXT"),
+    bool: (yes_or_no, "yes|no"),
     int: (int, "N"),
     float: (float, "X"),
     Decimal: (Decimal, "X"),

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from erario.functions.logic import first_match, not_null
 from erario.functions.money import at_least_zero, or_zero, total, total_or_zero
+from erario.operators.joins import join_on
 from erario.plans.ledger.movements import OBLIGATION, scan_movements
 from erario.plans.payment_plans.postings import AMOUNT, CUTOFF, PLAN, current_items, distinct_plan_dates, plan_members
 from erario.schemas import GRAND_TOTAL
-from erario.sources.tables import scan_table, scan_tables
+from erario.sources.tables import scan_tables
+
+
+def with_postings_per_item(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the number of the plan's `owners` and `dates`, and the `postings` that they make of each of its items."""
+    owners, dates = F.col("owners"), F.col("dates")
+    counts = plan_members(records).groupBy(PLAN).agg(F.count("*").alias("owners"))
+    counts = counts.join(distinct_plan_dates(records).groupBy(PLAN).agg(F.count("*").alias("dates")), PLAN, "full")
+    postings = F.when(owners == 0, 1).otherwise(owners * F.greatest(dates, F.lit(1)))
+    return join_on(rows, counts, [PLAN]).fillna({"owners": 0, "dates": 0}).withColumn("postings", postings)
 
 
 def plan_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,40 +28,49 @@ def plan_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         current_items(snapshots.where(not_null(PLAN)))
         .groupBy(PLAN)
         .agg(F.count_if(F.col(CUTOFF).isNull()).alias("undated_items"), or_zero(F.sum(AMOUNT)).alias("amount"))
-        .join(plan_members(records).groupBy(PLAN).agg(F.count("*").alias("owners")), PLAN, "left")
-        .join(distinct_plan_dates(records).groupBy(PLAN).agg(F.count("*").alias("dates")), PLAN, "left")
-        .fillna({"owners": 0, "dates": 0})
+        .transform(with_postings_per_item, records)
     )
     owners, dates, amount = F.col("owners"), F.col("dates"), F.col("amount")
-    postings_per_item = F.when(owners == 0, 1).otherwise(owners * F.greatest(dates, F.lit(1)))
     return plans.where((owners != 1) | (dates != 1) | (F.col("undated_items") > 0)).select(
         PLAN,
         owners,
         dates,
         "undated_items",
         amount.cast(GRAND_TOTAL),
-        (amount * postings_per_item).cast(GRAND_TOTAL).alias("credited"),
+        (amount * F.col("postings")).cast(GRAND_TOTAL).alias("credited"),
     )
 
 
 def overfinanced_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Obligations for which plans would credit more than the ledger has open, with the `excess` and its likely cause.
 
-    A refinanced obligation keeps its last snapshot in the earlier plan too, so both plans would credit it.
+    A refinanced obligation keeps its last snapshot in the earlier plan too, so both plans would credit it. And a plan
+    with several owners or creation dates credits its full amount for each, which is the cause `multiplied`.
     """
+    snapshots, records = scan_tables(spark, data_dir, "plan_snapshots", "plan_records")
     financed = (
-        current_items(scan_table(spark, data_dir, "plan_snapshots").where(not_null(OBLIGATION)))
+        with_postings_per_item(current_items(snapshots.where(not_null(OBLIGATION))), records)
         .groupBy(OBLIGATION)
-        .agg(F.count_distinct(PLAN).alias("plans"), total_or_zero(AMOUNT).alias("financed"))
+        .agg(
+            F.count_distinct(PLAN).alias("plans"),
+            total_or_zero(F.col(AMOUNT) * F.col("postings")).alias("financed"),
+            total_or_zero(AMOUNT).alias("once_each"),
+        )
     )
     balances = scan_movements(spark, data_dir).groupBy(OBLIGATION).agg(total("amount").alias("balance"))
     balance = F.col("balance")
     cause = first_match(
-        {"not_in_ledger": balance.isNull(), "settled": balance <= 0, "refinanced": F.col("plans") > 1},
+        {
+            "not_in_ledger": balance.isNull(),
+            "settled": balance <= 0,
+            "multiplied": F.col("once_each") <= balance,
+            "refinanced": F.col("plans") > 1,
+        },
         default="above_balance",
     )
     return (
         financed.join(balances, OBLIGATION, "left")
         .withColumns({"excess": F.col("financed") - at_least_zero(balance), "cause": cause})
         .where(F.col("excess") > 0)
+        .drop("once_each")
     )

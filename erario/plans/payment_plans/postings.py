@@ -1,6 +1,5 @@
 """Payment plans as credits in the ledger."""
 
-import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,17 @@ from erario import codes
 from erario.functions.logic import not_null
 from erario.functions.money import total_or_zero
 from erario.functions.periods import is_unprintable_installment, period_key
-from erario.operators.joins import anti_join, join_on
+from erario.operators.joins import anti_join, join_on, semi_join
 from erario.operators.lookups import describe_codes
 from erario.operators.updates import shaped_like
 from erario.operators.versions import latest_snapshot
 from erario.plans.ledger.movements import MOVEMENT_ID, movement_amount, real_movements
 from erario.schemas import ACCOUNT_YEAR, ID, INT, MONEY, PLAN_ITEM
 from erario.sources.scratch import materialize
+from erario.sources.stored import StoredTable
 from erario.sources.tables import scan_tables
 from erario.sources.warehouse import BY_FISCAL_YEAR, Warehouse
 
-log = logging.getLogger(__name__)
-
 PLAN = "plan_facilidad"
 CUTOFF = "fecha_corte"
 AMOUNT = "importe_plan_facilidad"
@@ -50,14 +48,17 @@ POSTING_COLUMNS = (
     "fecha_presentacion",
     "clave_imponible",
 )
-# What makes a posted credit the same one. Postings alone have no movement id, so nothing else matches.
-# The amount is left out, or a new snapshot would credit the obligation again.
-POSTING_KEY = (MOVEMENT_ID, PLAN, *ACCOUNT_YEAR, "numero_cuota", "impuesto", "concepto_obligacion")
+# The parts of a plan item that a posting does not show. The posted ledger keeps them under these names.
+ITEM_COLUMNS = {"numero_obligacion_impuesto": "plan_obligacion", "numero_rectificativa": "plan_rectificativa"}
+# What makes a posted credit the same one: its plan item, owner and creation date. Postings alone have no movement id,
+# so nothing else matches. Amount and account are left out, or a new snapshot would credit the obligation again.
+POSTED_ITEM = (MOVEMENT_ID, *(ITEM_COLUMNS.get(name, name) for name in PLAN_ITEM))
+POSTING_KEY = (*POSTED_ITEM, "cuit", "fecha_movimiento")
 
 
-def current_items(snapshots: DataFrame) -> DataFrame:
-    """The latest snapshot of each plan item. An undated snapshot counts as newer than any dated one."""
-    return latest_snapshot(snapshots, PLAN_ITEM, CUTOFF, SNAPSHOT_TIEBREAK)
+def current_items(snapshots: DataFrame, undated_wins: bool = True) -> DataFrame:
+    """The latest snapshot of each plan item. By default an undated snapshot counts as newer than any dated one."""
+    return latest_snapshot(snapshots, PLAN_ITEM, CUTOFF, SNAPSHOT_TIEBREAK, undated_wins)
 
 
 def plan_members(records: DataFrame) -> DataFrame:
@@ -99,19 +100,24 @@ def as_ledger_credit(
     )
 
 
-def plan_credits(snapshots: DataFrame, records: DataFrame) -> DataFrame:
-    """One credit per current plan item and owner, each for the full amount."""
-    return as_ledger_credit(attach_plan_owner(current_items(snapshots), records), AMOUNT, "fecha_generacion")
+def plan_credits(snapshots: DataFrame, records: DataFrame, undated_wins: bool = True) -> DataFrame:
+    """One credit per current plan item, owner and creation date, each for the full amount."""
+    owned = attach_plan_owner(current_items(snapshots, undated_wins), records)
+    return as_ledger_credit(owned, AMOUNT, "fecha_generacion")
 
 
-def plan_postings(snapshots: DataFrame, records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The `plan_credits` with the descriptions of their tax and concept."""
-    return (
-        plan_credits(snapshots, records)
-        .transform(describe_codes, dictionary, codes.CONCEPT_CATALOG, "concepto_obligacion", "concepto_descr")
-        .transform(describe_codes, dictionary, codes.TAX_CATALOG, "impuesto", "imp_descr")
-        .select(*POSTING_COLUMNS)
-    )
+def plan_postings(
+    snapshots: DataFrame, records: DataFrame, dictionary: DataFrame, undated_wins: bool = True, whole_item: bool = False
+) -> DataFrame:
+    """The `plan_credits` with the descriptions of their tax and concept; with `whole_item`, also `ITEM_COLUMNS`."""
+    described = describe_postings(plan_credits(snapshots, records, undated_wins), dictionary)
+    return described.select(*POSTING_COLUMNS, *(ITEM_COLUMNS if whole_item else ())).withColumnsRenamed(ITEM_COLUMNS)
+
+
+def describe_postings(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the descriptions of each row's concept and tax."""
+    rows = describe_codes(rows, dictionary, codes.CONCEPT_CATALOG, "concepto_obligacion", "concepto_descr")
+    return describe_codes(rows, dictionary, codes.TAX_CATALOG, "impuesto", "imp_descr")
 
 
 def as_stored_credits(postings: DataFrame) -> DataFrame:
@@ -124,29 +130,46 @@ def with_plan_column(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn(PLAN, F.lit(None).cast(ID))
 
 
-def payment_plan_postings(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def payment_plan_postings(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, undated_wins: bool = True
+) -> DataFrame:
     """The latest snapshot of each plan obligation as a described ledger credit for each of the plan's owners.
 
-    An installment outside 0-99 gets no period; those items are reported in `unprintable_installments`.
+    An undated snapshot beats every dated one, unless `undated_wins` is off. An installment outside 0-99 gets no
+    period; those items are reported in `unprintable_installments`.
     """
     snapshots, records, dictionary = scan_tables(spark, data_dir, *INPUTS)
     report = Warehouse(spark, data_dir, store_dir).table("unprintable_installments")
     report.overwrite(snapshots.where(is_unprintable_installment("numero_cuota")).select(*PLAN_ITEM).distinct())
-    if reported := report.read().count():
-        log.warning("%d plan items have an installment outside 0-99; they are listed in %s", reported, report.path)
-    return plan_postings(snapshots, records, dictionary)
+    return plan_postings(snapshots, records, dictionary, undated_wins)
+
+
+def post_credits(ledger: StoredTable, credits: DataFrame) -> None:
+    """Append the credits that the ledger lacks, in one commit.
+
+    A credit that was posted without an owner or a date gives way once its plan has one.
+    """
+    posted = ledger.read(near=credits).where(F.col(MOVEMENT_ID).isNull() & F.lit(ledger.exists()))
+    provisional = semi_join(posted.where(~not_null("cuit", "fecha_movimiento")), credits, POSTED_ITEM, nulls_match=True)
+    completed = anti_join(provisional, credits, POSTING_KEY, nulls_match=True)
+    ledger.replace(completed, POSTING_KEY, anti_join(credits, posted, POSTING_KEY, nulls_match=True))
 
 
-def post_plans_to_ledger(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def post_plans_to_ledger(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, undated_wins: bool = True
+) -> DataFrame:
     """Append to `posted_ledger` the plan credits that it lacks, and show each account's year without and with them.
 
     That table also takes every movement of the ledger. The other reports go on reading the ledger itself.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    ledger = warehouse.table("posted_ledger", BY_FISCAL_YEAR, initial=with_plan_column(warehouse.extract("ledger")))
-    ledger.catch_up([MOVEMENT_ID])
-    postings = plan_postings(*scan_tables(spark, data_dir, *INPUTS))
-    ledger.append_missing(materialize(shaped_like(as_stored_credits(postings), ledger.read())), POSTING_KEY)
+    postings = plan_postings(*scan_tables(spark, data_dir, *INPUTS), undated_wins, whole_item=True)
+    blanks = {name: F.lit(None).cast(postings.schema[name].dataType) for name in ITEM_COLUMNS.values()}
+    movements = with_plan_column(warehouse.extract("ledger", undeclared=True)).withColumns(blanks)
+    ledger = warehouse.table("posted_ledger", BY_FISCAL_YEAR, initial=movements)
+    if ledger.exists():
+        ledger.append_missing(movements, [MOVEMENT_ID])
+    post_credits(ledger, materialize(shaped_like(as_stored_credits(postings), movements)))
 
     is_posting = F.col(MOVEMENT_ID).isNull()
     return (

@@ -66,11 +66,14 @@ WITH financed AS (
     SELECT numero_obligacion_impuesto, count(DISTINCT plan_facilidad) AS plans, sum(importe_plan_facilidad) AS financed,
            (SELECT sum(coalesce(debitos, 0) + coalesce(creditos, 0)) FROM ledger l
             WHERE l.numero_obligacion_impuesto = i.numero_obligacion_impuesto
-              AND concepto_cta_cte NOT IN (9998, 9999)) AS balance
-    FROM ({CURRENT_PLAN_ITEMS}) i WHERE numero_obligacion_impuesto IS NOT NULL GROUP BY 1
+              AND concepto_cta_cte NOT IN (9998, 9999)) AS balance,
+           (SELECT sum(importe_plan_facilidad) FROM ({CURRENT_PLAN_ITEMS}) c
+            WHERE c.numero_obligacion_impuesto = i.numero_obligacion_impuesto) AS once_each
+    FROM ({PLAN_ITEM_OWNERS}) i WHERE numero_obligacion_impuesto IS NOT NULL GROUP BY 1
 )
-SELECT *, financed - greatest(balance, 0) AS excess,
+SELECT * EXCLUDE (once_each), financed - greatest(balance, 0) AS excess,
        CASE WHEN balance IS NULL THEN 'not_in_ledger' WHEN balance <= 0 THEN 'settled'
+            WHEN once_each <= balance THEN 'multiplied'
             WHEN plans > 1 THEN 'refinanced' ELSE 'above_balance' END AS cause
 FROM financed WHERE excess > 0
 """

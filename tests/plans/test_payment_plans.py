@@ -48,7 +48,7 @@ def test_posting_twice_credits_once(spark, awkward_dir, store_dir):
     for _ in range(2):
         postings.post_plans_to_ledger(spark, awkward_dir, store_dir=store_dir)
     posted = Warehouse(spark, awkward_dir, store_dir).table("posted_ledger")
-    assert_matches_sql(posted.read(), LEDGER_WITH_PLAN_CREDITS, awkward_dir)
+    assert_matches_sql(posted.read().drop(*postings.ITEM_COLUMNS.values()), LEDGER_WITH_PLAN_CREDITS, awkward_dir)
 
 
 def test_a_later_run_posts_new_plans_but_not_new_snapshots_of_old_ones(spark, extract, store_dir):
@@ -79,3 +79,36 @@ def test_a_plan_need_not_share_an_obligation_with_its_root(spark, extract):
     snapshots = [snapshot(day, plan_facilidad=plan, numero_obligacion_impuesto=debt) for plan, day, debt in covered]
     chains = networks.plan_refinancing_chains(spark, extract(plan_snapshots=snapshots))
     assert rows_of(chains) == [(1, 2, 3, 2), (2, 3, 3, 1), (3, None, 3, 0)]
+
+
+@pytest.mark.parametrize(
+    "changes, records, expected",
+    [
+        ({"numero_obligacion_impuesto": 2}, [], (2, -510)),
+        ({"numero_rectificativa": 1}, [], (2, -510)),
+        ({}, [{**HEADER, "fecha_generacion": "2023-02-01"}], (2, -510)),
+        ({}, [member(6)], (2, -510)),
+        ({"clave_imponible": 9}, [], (1, -10)),
+    ],
+    ids=["obligation", "amendment", "creation date", "owner", "only a snapshot"],
+)
+def test_what_a_posted_plan_gains_is_posted_once(spark, extract, store_dir, changes, records, expected):
+    first = {"plan_snapshots": [snapshot("2023-01-31", 10)], "plan_records": [HEADER, member(5)]}
+    gained = {"plan_snapshots": [snapshot("2023-02-28", 500, **changes)], "plan_records": records}
+    later = extract(**{name: first[name] + gained[name] for name in first})
+    for data_dir in (extract(**first), later, later):
+        balances = postings.post_plans_to_ledger(spark, data_dir, store_dir=store_dir)
+    assert tuple(balances.groupBy().sum("postings", "plan_credit").first()) == expected
+
+
+def test_a_credit_without_an_owner_gives_way_when_the_owner_arrives(spark, extract, store_dir):
+    for records in ([], [HEADER, member(5)]):
+        data_dir = extract(plan_snapshots=[snapshot("2023-01-31")], plan_records=records)
+        balances = postings.post_plans_to_ledger(spark, data_dir, store_dir=store_dir)
+    assert rows_of(balances, "cuit", "postings", "plan_credit") == [(5, 1, -10)]
+
+
+def test_undated_snapshots_can_be_made_to_lose(spark, extract):
+    data_dir = extract(plan_snapshots=[snapshot("2023-01-31", 10), snapshot(None, 30)])
+    assert rows_of(postings.payment_plan_postings(spark, data_dir, undated_wins=False), "creditos") == [(10,)]
+    assert rows_of(postings.post_plans_to_ledger(spark, data_dir, undated_wins=False), "plan_credit") == [(-10,)]

@@ -26,6 +26,7 @@ def arguments_of(command_line):
         ("ledger_due_consistency in --after-year 2018 --excluded 1,2", {"after_year": 2018, "excluded": (1, 2)}),
         ("overdue_interest in --daily-rate 0.002", {"daily_rate": Decimal("0.002")}),
         ("decumulate_filings in --ready C,S --store-dir out", {"store_dir": "out", "ready": ("C", "S")}),
+        ("payment_plan_postings in --undated-wins no", {"undated_wins": False}),
         ("ledger_balances_stream in --inbox drop", {"feed": Feed(inbox="drop")}),
         (
             "load_filing_headers in --jurisdiction 901 --forms 1-5,9 --run-time 2026-03-01T08:30",
