@@ -7,7 +7,9 @@ either holds an extra character. Only texts in the same bucket are compared.
 
 A bucket that is too crowded to compare, such as that of a common surname, is neither capped nor
 dropped. Its masked blocks are halved, which leaves more of each text to tell them apart, until it is
-small enough. The search is therefore exact.
+small enough. If its texts are mostly a common prefix and suffix, halving would take many rounds to get past
+those; they become margins instead, which no edit needs to touch, and the rest is cut into blocks afresh.
+The search is therefore exact.
 """
 
 from collections.abc import Iterable
@@ -23,6 +25,7 @@ from erario.sources.scratch import materialize
 MAX_EDITS = 2
 # A bucket is compared once it has at most this many texts that still lack a partner.
 MAX_SEEKERS = 32
+_FIRST_BLOCKS = MAX_EDITS + 1
 
 
 def near_duplicates(texts: DataFrame, max_seekers: int = MAX_SEEKERS) -> DataFrame:
@@ -34,24 +37,44 @@ def near_duplicates(texts: DataFrame, max_seekers: int = MAX_SEEKERS) -> DataFra
     found = [equal.select("id", twin.alias("similar_id"), F.lit(0).alias("distance"))]
 
     entries = distinct.select(F.col("first").alias("id"), "text", is_unique.alias("seeking"))
-    blocks = MAX_EDITS + 1
-    extras = _pairs(product(map(F.lit, (0, 1)), repeat=2), "extra_low", "extra_high")
-    masks = entries.select("*", extras).select("*", _masks_of([F.lit(block) for block in range(blocks)]))
+    masks = _first_masks(entries.withColumns({"lead": F.lit(0), "trail": F.lit(0)}))
     while True:
-        filed = _file_in_buckets(masks, blocks, max_seekers)
+        filed = _file_in_buckets(masks, max_seekers)
         found.append(materialize(_compare(filed.where(~F.col("crowded")), entries)))
         crowded = filed.where("crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
-        halves = [F.col(block) * 2 + half for block in ("low", "high") for half in (0, 1)]
-        masks = (
-            flag_matches(crowded, found[-1], ["id"], "matched")
-            .withColumn("seeking", F.col("seeking") & ~F.col("matched"))
-            .select("id", "seeking", "extra_low", "extra_high", _masks_of(halves))
-            .distinct()
-            .join(entries.select("id", "text"), "id")
-        )
-        blocks *= 2
+        crowded = flag_matches(crowded, found[-1], ["id"], "matched")
+        masks = _finer_masks(crowded.withColumn("seeking", F.col("seeking") & ~F.col("matched")), entries)
+
+
+def _first_masks(rows: DataFrame) -> DataFrame:
+    """Every mask over the fewest blocks, between margins of `lead` and `trail` characters."""
+    extras = _pairs(product(map(F.lit, (0, 1)), repeat=2), "extra_low", "extra_high")
+    masks = _masks_of([F.lit(block) for block in range(_FIRST_BLOCKS)])
+    return rows.select("*", F.lit(_FIRST_BLOCKS).alias("blocks"), extras).select("*", masks)
+
+
+def _finer_masks(crowded: DataFrame, entries: DataFrame) -> DataFrame:
+    texts = entries.select("id", "text")
+    shortest, lead = F.min(F.length("text")), _common_prefix(F.col("text"))
+    trail = F.least(_common_prefix(F.reverse("text")), shortest - lead)
+    halves_the_rest = 2 * (shortest - lead - trail) < shortest - F.max("lead") - F.max("trail")
+    margins = F.when(halves_the_rest, F.struct(lead.alias("lead"), trail.alias("trail"))).alias("margins")
+    crowded = join_on(crowded, materialize(crowded.join(texts, "id").groupBy("bucket").agg(margins)), ["bucket"])
+
+    afresh = _first_masks(crowded.where("margins IS NOT NULL").select("id", "seeking", "margins.*").distinct())
+    halves = [F.col(block) * 2 + half for block in ("low", "high") for half in (0, 1)]
+    halved = crowded.where("margins IS NULL").withColumn("blocks", F.col("blocks") * 2)
+    halved = halved.select("id", "seeking", "lead", "trail", "blocks", "extra_low", "extra_high", _masks_of(halves))
+    return afresh.union(halved).distinct().join(texts, "id")
+
+
+def _common_prefix(text: Column) -> Column:
+    """Aggregate: the number of characters that all texts start with, which is what the first and the last share."""
+    first, last = F.min(text), F.max(text)
+    lengths = F.sequence(F.lit(0), F.length(first))
+    return F.size(F.filter(lengths, lambda length: F.left(first, length) == F.left(last, length))) - 1
 
 
 def _pairs(pairs: Iterable[tuple[Column, Column]], first_name: str, second_name: str) -> Column:
@@ -62,24 +85,26 @@ def _masks_of(blocks: list[Column]) -> Column:
     return _pairs(combinations(blocks, 2), "low", "high")
 
 
-def _file_in_buckets(masks: DataFrame, blocks: int, max_seekers: int) -> DataFrame:
+def _file_in_buckets(masks: DataFrame, max_seekers: int) -> DataFrame:
     """The masks whose `bucket` holds a seeker and some other text, and whether that bucket is `crowded`."""
     text, low, high, frame = F.col("text"), F.col("low"), F.col("high"), F.col("frame")
     extra_low, extras = F.col("extra_low"), F.col("extra_low") + F.col("extra_high")
+    blocks, lead, trail = F.col("blocks"), F.col("lead"), F.col("trail")
 
     def start(block: Column) -> Column:
-        return F.floor(block.cast("bigint") * frame / blocks).cast("int")
+        return lead + F.floor(block.cast("bigint") * frame / blocks).cast("int")
 
     head = F.left(text, start(low))
     middle = F.substring(text, start(low + 1) + extra_low + 1, start(high) - start(low + 1))
-    tail = F.right(text, frame - start(high + 1))
+    tail = F.right(text, lead + frame + trail - start(high + 1))
     filed = (
-        masks.withColumn("frame", F.length(text) - extras)
-        .withColumn("bucket", F.xxhash64(frame, low, high, head, middle, tail))
+        masks.withColumn("frame", F.length(text) - extras - lead - trail)
+        .where(frame >= 0)
+        .withColumn("bucket", F.xxhash64(lead, trail, blocks, frame, low, high, head, middle, tail))
         .drop("text")
     )
     # Blocks of one character cannot be halved, but by then the alphabet bounds the bucket.
-    crowded = (F.count_if("seeking") > max_seekers) & (F.max(frame) > blocks)
+    crowded = (F.count_if("seeking") > max_seekers) & F.bool_or(frame > blocks)
     buckets = (
         filed.groupBy("bucket")
         .agg(crowded.alias("crowded"), (F.bool_or("seeking") & (F.min("id") < F.max("id"))).alias("useful"))

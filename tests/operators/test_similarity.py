@@ -1,7 +1,9 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 
+from erario.operators import similarity
 from erario.operators.similarity import near_duplicates
 from tests.support.brute_force import nearest_distances
 from tests.support.tables import frame
@@ -35,3 +37,16 @@ def test_every_text_with_a_near_duplicate_is_found_and_no_other(spark, max_seeke
     found = near_duplicates(frame(spark, "id long, text string", list(texts.items())), max_seekers).collect()
     assert sorted(row.id for row in found) == sorted(expected)
     assert all(expected[row.id][row.similar_id] == row.distance for row in found)
+
+
+def test_a_long_common_prefix_costs_only_one_more_round(spark, monkeypatch):
+    dice, filed, file_in_buckets = random.Random(0), [], similarity._file_in_buckets
+    endings = ["".join(dice.choices(ascii_lowercase, k=9)) for _ in range(1500)]
+    monkeypatch.setattr(similarity, "_file_in_buckets", lambda *args: filed.append(file_in_buckets(*args)) or filed[-1])
+    rows_per_name = []
+    for prefix in ("", "cooperativa de provision de obras y servicios publicos "):
+        names = [prefix + ending for ending in [*endings, endings[0][1:]]]
+        found = near_duplicates(frame(spark, "id long, text string", list(enumerate(names))))
+        assert {0, 1500} <= {row.id for row in found.collect()}
+        rows_per_name.append(sum(filed.pop().count() for _ in list(filed)) / len(names))
+    assert rows_per_name[1] <= rows_per_name[0] + 8
