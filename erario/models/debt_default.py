@@ -17,25 +17,29 @@ DEBT = ("cuit", OBLIGATION)
 TRAITS = ("impuesto", "concepto_obligacion", "numero_cuota")
 KIND = ("impuesto", "concepto_obligacion", "tipo_cuota")
 FEATURES = ("kind_odds", "taxpayer_excess")
-# A whole year, since some kinds of debt fall due in one season only.
-LEARNING_SPAN = timedelta(days=365)
 # How many debts it takes for a kind's or a taxpayer's record to count as much as knowing nothing.
 PRIOR_WEIGHT = 8.0
 
 
 def debt_default_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2025, 1, 1), until: date = date(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2025, 1, 1),
+    until: date = date(2025, 7, 1),
+    learning_days: int = 365,
 ) -> DataFrame:
     """For each debt due from `cutoff` to before `until`, the probability that it is still unpaid 90 days later.
 
     A debt is scored by how often its kind goes unpaid, and by how much more often than that its taxpayer
-    defaults. The model learns from the latest year whose outcomes were known at the cut-off, described
-    by the record before that year. `unpaid` is what then happened.
+    defaults. The model learns from the debts of the latest `learning_days` whose outcomes were known at the cut-off,
+    described by the whole record before then. The default is a full year, since some kinds of debt fall due in one
+    season only. `unpaid` is what then happened.
     """
     movements = scan_movements(spark, data_dir).where(not_null(*DEBT, POSTED))
     known = materialize(_debts(movements.where(F.col(POSTED) < local_time(cutoff))))
     learning_end = cutoff - timedelta(days=GRACE_DAYS)
-    examples = materialize(_describe(known, known, learning_end - LEARNING_SPAN, learning_end))
+    examples = materialize(_describe(known, known, learning_end - timedelta(days=learning_days), learning_end))
     probability = fit_probability(examples, FEATURES, "unpaid")
     scored = _describe(_debts(movements), known, cutoff, until)
     return scored.select(*DEBT, "due_date", "unpaid", probability.alias("probability"))

@@ -12,8 +12,6 @@ from erario.plans.returns.current import current_headers
 from erario.sources.scratch import materialize
 from erario.sources.tables import scan_table
 
-# How many months back a taxpayer's level is taken from.
-LEVEL_MONTHS = 12
 # Month-on-month changes count up to this size, on the log scale, so that slips do not bend the pattern.
 MAX_STEP = 1.0
 # A calendar month's change is pulled towards none as if this many taxpayers had shown none.
@@ -21,12 +19,12 @@ STEP_PRIOR_WEIGHT = 5
 
 
 def declared_tax_forecast(
-    spark: SparkSession, data_dir: str, *, last_period: int = 202412, months: int = 6
+    spark: SparkSession, data_dir: str, *, last_period: int = 202412, months: int = 6, level_months: int = 12
 ) -> DataFrame:
     """The tax expected in each of the `months` after `last_period`, of every taxpayer who declared one for it.
 
     Single histories are short and noisy, so season and growth are learned from all taxpayers together.
-    A taxpayer adds only a level: the median of their recent months with that pattern taken out. Later
+    A taxpayer adds only a level: the median of their last `level_months` with that pattern taken out. Later
     periods are never learned from; `actual` shows what was declared for them.
     """
     year, month = divmod(last_period, 100)
@@ -39,7 +37,7 @@ def declared_tax_forecast(
     history = taxes.where(F.col("month") <= origin)
     pattern = _common_pattern(history, origin)
     levels = (
-        history.where(F.col("month") > origin - LEVEL_MONTHS)
+        history.where(F.col("month") > origin - level_months)
         .groupBy("cuit")
         .agg(
             F.max(F.when(F.col("month") == origin, F.col("tax"))).alias("last_tax"),

@@ -16,7 +16,7 @@ from erario.models.tax_forecast import declared_tax_forecast
 from erario.plans.ledger.sql import SCAN_MOVEMENTS
 from erario.plans.returns.sql import CURRENT_HEADERS, CURRENT_LINES, SERIES
 from tests.support.brute_force import area_under_roc
-from tests.support.compare import assert_matches_sql, assert_same_rows, connect
+from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.returns import header, line
 from tests.support.tables import read_rows
 
@@ -89,6 +89,16 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large_dir):
     assert (rows.forecast - rows.actual).abs().sum() < 0.85 * (rows.last_tax - rows.actual).abs().sum()
 
 
+def test_the_months_that_set_a_taxpayers_level_are_a_parameter(spark, sample_dir):
+    rows = declared_tax_forecast(spark, sample_dir, months=1, level_months=1).where("last_tax > 0").toPandas()
+    assert (rows.forecast / rows.last_tax.astype(float)).std() == pytest.approx(0, abs=1e-9)
+
+
+def test_the_span_that_the_default_model_learns_from_is_a_parameter(spark, sample_dir):
+    year, quarter = (rows_of(debt_default_model(spark, sample_dir, learning_days=days)) for days in (365, 90))
+    assert year != quarter and [row[:-1] for row in year] == [row[:-1] for row in quarter]
+
+
 def test_predicted_loads_are_far_better_than_the_median_load(spark, large_dir):
     rows = freight_weight_model(spark, large_dir).select("kg_base_calculo", "predicted_kg").toPandas()
     actual, predicted = rows.dropna().astype(float).to_numpy().T
