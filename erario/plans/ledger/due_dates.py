@@ -79,7 +79,7 @@ def check_due_consistency(movements: DataFrame, concept: int = codes.YEARLY_CONC
     bills = movements.groupBy(*BILL).agg(F.sum(movement_amount()).alias("amount"))
     balance = F.sum("amount").over(Window.partitionBy(*INSTALLMENT)).cast(GRAND_TOTAL)
     balances = bills.select(*BILL, balance.alias("diferencia"))
-    figures = join_on(balances, due_date_order(movements), [*BILLING_YEAR, DUE], nulls_match=True)
+    figures = join_on(balances, due_date_order(bills), [*BILLING_YEAR, DUE], nulls_match=True)
     return flag_applicable(join_on(movements, figures, BILL, nulls_match=True), concept)
 
 
