@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes all that the one before it kept, and is written as Parquet to the cluster's shared folder before the
-next one starts. All but the last return the columns of their input. Null texts count as empty, and no rows give no rows.
+next one starts. All but the last return the columns of their input. Null texts count as empty, repeated rows
+are copies like any others, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -46,7 +46,7 @@ class LatticeHasher:
     def tuned(cls, vectors: int, threshold: float, recall: float, probes: int, seed: int) -> "LatticeHasher":
         """Enough blocks that few of so many `vectors` meet by chance, and enough tables for the `recall`.
 
-        With Gaussian projections the chance to meet depends on the cosine alone, so simulating it is valid for any data.
+        With Gaussian projections the chance to meet depends on the cosine alone, so a simulation holds for any data.
         """
         blocks = max(2, math.ceil(math.log(max(vectors, 1) / _STRANGERS, _GAIN_PER_BLOCK)))
         one = cls(1, blocks, probes, _SPREAD / math.sqrt(2 - 2 * threshold), seed)
@@ -60,7 +60,7 @@ class LatticeHasher:
         return replace(one, tables=math.ceil(math.log(1 - recall) / math.log(1 - max(met, 1) / _TRIALS)))
 
     def hash(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For unit vectors: their cells by table, the home cell first, and sketches of the signs of other projections."""
+        """For unit vectors: their cells by table, the home cell first, and the signs of other projections."""
         dimensions = units.shape[1]
         random = np.random.default_rng([self.seed, dimensions])
         shape = (self.tables, self.blocks, 8)

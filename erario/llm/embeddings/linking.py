@@ -86,7 +86,8 @@ def _gather_balls(hashed: DataFrame, threshold: float) -> DataFrame:
     near = join_on(offers, centres, ["centre"], "inner").where(cosine >= math.cos(math.acos(threshold) / 2) + 1e-9)
     chosen = near.groupBy("node").agg(F.min_by(F.struct("centre", "centre_sketch"), "choice").alias("chosen"))
     sketch = F.coalesce("chosen.centre_sketch", "sketch")
-    ball = {"ball": F.coalesce("chosen.centre", "node"), "spread": _bits_apart(F.col("sketch"), sketch), "sketch": sketch}
+    spread = _bits_apart(F.col("sketch"), sketch)
+    ball = {"ball": F.coalesce("chosen.centre", "node"), "spread": spread, "sketch": sketch}
     return hashed.join(chosen, "node", "left").withColumns(ball).drop("chosen")
 
 
@@ -103,7 +104,8 @@ def _meeting_balls(members: DataFrame, threshold: float) -> DataFrame:
     residents = visits(F.col("homes")).toDF("resident", "resident_sketch", "cell", "resident_spread")
     tolerance = sketch_tolerance(threshold) + F.col("spread") + F.col("resident_spread")
     close = _bits_apart(F.col("sketch"), F.col("resident_sketch")) <= tolerance
-    met = visits(F.concat("homes", "probed")).join(residents, "cell").where((F.col("ball") != F.col("resident")) & close)
+    met = visits(F.concat("homes", "probed")).join(residents, "cell")
+    met = met.where((F.col("ball") != F.col("resident")) & close)
     ends = ("ball", "resident")
     return store(met.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct())
 

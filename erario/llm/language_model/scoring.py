@@ -49,7 +49,9 @@ def score_with_hmm(
         "n_tokens long, of_symbols double",
     )
     seen = join_on(encoded.select("row", F.explode("rare").alias("token")), counts, ["token"], "inner")
-    rare = seen.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    rare = seen.groupBy("row").agg(
+        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+    )
     rare_logs = F.zeroifnull("rare_logs")
     score = F.col("of_symbols") + rare_logs - F.col("n_rare") * math.log10(vocabulary.rare_mass)
     return scored.join(rare, "row", "left").select(

@@ -64,7 +64,8 @@ class LicenseClassifier:
             shares = self._template_shares[features[starts[row] : stops[row]]].sum(axis=0)
             best = np.where(self._template_families == likeliest[row], shares, -1).argmax()
             family, probability = self.families[likeliest[row]], float(probabilities[row].max())
-            findings.append(Finding(int(present[row]), family, probability, self._templates[best], round(shares[best], 6)))
+            template, similarity = self._templates[best], round(shares[best], 6)
+            findings.append(Finding(int(present[row]), family, probability, template, similarity))
         return findings
 
     def _features(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -79,7 +79,8 @@ def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     while len(regions):
         _throw_darts(regions, heights, owners, deadlines[owners], earliest)
         unfinished = np.isinf(earliest).any(axis=1)[owners]
-        regions, heights, owners, deadlines = regions[unfinished], heights[unfinished], owners[unfinished], 2 * deadlines
+        regions, heights, owners = regions[unfinished], heights[unfinished], owners[unfinished]
+        deadlines *= 2
     return earliest
 
 

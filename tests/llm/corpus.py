@@ -10,7 +10,9 @@ from tests.support.tables import frame
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "kept", "score", "size", "key", "content", "text_hash", "document", "node", "copies", "rank", "piece")
+CLASHING = (
+    "row", "kept", "score", "size", "key", "content", "text_hash", "document", "node", "copies", "rank", "piece"
+)
 
 
 def prose(words, seed):

@@ -56,7 +56,9 @@ def test_odd_rows(spark):
 
 
 def test_the_report_finds_the_notices_of_the_sample_and_nothing_else(spark, large_dir):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
+    marks = {
+        "Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"
+    }
     expected = {
         row["doc_id"]: [family for family, mark in marks.items() if mark in row["text"]]
         for row in read_rows(large_dir, "documents")

@@ -84,7 +84,9 @@ def test_a_hot_family_and_a_common_passage_are_not_compared_pair_by_pair(spark,
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(buckets, "_verify", count_and_verify)
-    assert classes(spark, list(enumerate(family + sharing))) == {number: number * (number >= 400) for number in range(800)}
+    assert classes(spark, list(enumerate(family + sharing))) == {
+        number: number * (number >= 400) for number in range(800)
+    }
     assert sum(compared) < 10 * 800
 
 

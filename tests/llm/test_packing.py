@@ -82,7 +82,9 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
 
 
 def test_equal_rows_of_a_hot_length_each_get_a_place(spark):
-    pieces = frame(spark, "length int, row string, offset string", [(3, "own", "old")] * 900 + [(1, "own", "old")] * 300)
+    pieces = frame(
+        spark, "length int, row string, offset string", [(3, "own", "old")] * 900 + [(1, "own", "old")] * 300
+    )
     placed = pack_pieces(pieces.repartition(4), 10)
     assert sequence_sizes(placed) == [10] * 300
     assert rows_of(placed.select("row").distinct()) == [("own",)]

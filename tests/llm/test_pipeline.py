@@ -1,6 +1,5 @@
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -31,7 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     texts = {row["doc_id"]: "".join(row["text"].split()) for row in read_rows(sample_dir, "documents")}
     stays = Counter((row["toxic"], row["doc_id"] in ids["toxicity"]) for row in read_rows(sample_dir, "labels"))
     assert stays[1, True] < 0.1 * stays[1, False] and stays[0, False] < 0.02 * stays[0, True]
-    assert sorted(texts[doc_id] for doc_id in ids["exact_dedup"]) == sorted({texts[doc_id] for doc_id in ids["toxicity"]})
+    assert sorted(texts[doc_id] for doc_id in ids["exact_dedup"]) == sorted(
+        {texts[doc_id] for doc_id in ids["toxicity"]}
+    )
     assert ids["minhash_near_dedup"] < ids["exact_dedup"]
     assert set(ids["mixing"]) < set(ids["minhash_near_dedup"]) and set(ids["mixing"].values()) == {1, 2}
     assert ids["packing"] == ids["mixing"]
@@ -44,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
 
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
-    spark.range(1, 7).select(F.col("id").alias("doc_id"), F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.range(1, 7).selectExpr("id AS doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     ids = apply_stages(spark, documents(spark, odd_rows()), str(tmp_path))
     assert [count.total() for count in ids.values()][:3] == [9, 6, 6]
     assert set(ids["packing"]) == {None, 4, 5, 6} and ids["packing"] == ids["mixing"]
@@ -53,4 +54,6 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
 def test_no_documents_give_no_rows(spark, sample_dir):
     docs = documents(spark, [])
     assert not any(apply_stages(spark, docs, sample_dir).values())
-    assert not any(rows.collect() for rows in (remove_repeats(docs), scan_licenses(docs), score_with_hmm(docs, F.lit(False))))
+    assert not any(
+        rows.collect() for rows in (remove_repeats(docs), scan_licenses(docs), score_with_hmm(docs, F.lit(False)))
+    )

@@ -35,7 +35,9 @@ def test_words_are_those_of_a_pattern_and_hash_alike_only_if_equal(texts):
 
 def test_slices_keep_every_row_and_put_a_long_one_alone():
     batch = pa.record_batch({"text": ["ab", "c", "a long one", "", "de"]})
-    assert [part["text"].to_pylist() for part in slices([batch], "text", 3)] == [["ab", "c"], ["a long one"], ["", "de"]]
+    assert [part["text"].to_pylist() for part in slices([batch], "text", 3)] == [
+        ["ab", "c"], ["a long one"], ["", "de"]
+    ]
 
 
 @pytest.mark.parametrize("memory", [3, 700, 10_000])
@@ -71,7 +73,9 @@ def test_verdicts_apply_alike_with_and_without_a_broadcast(spark, monkeypatch, r
     monkeypatch.setattr(documents_module, "MAX_BROADCAST_ROWS", limit)
     rows = [(None, None, False), (1, "a", True), (1, "b", False), (2, "c", True), (2, "c", False), (2, "c", False)]
     docs = documents(spark, [row[:2] for row in rows])
-    kept = keep_documents(docs, frame(spark, "doc_id long, text string, kept boolean", rows).select(*identity(), "kept"))
+    kept = keep_documents(
+        docs, frame(spark, "doc_id long, text string, kept boolean", rows).select(*identity(), "kept")
+    )
     assert (kept.columns, rows_of(kept, "doc_id", "text")) == (docs.columns, [(1, "a"), (2, "c")])
     assert ("Broadcast" in physical_plan(kept)) == bool(limit)
 

@@ -82,6 +82,8 @@ def test_the_training_sample_is_bounded(spark, monkeypatch, bounds, examples):
 def test_held_out_precision_and_recall(spark, request, folder, least):
     data_dir = request.getfixturevalue(folder)
     predicted = dict(toxicity_scores(spark, data_dir).where("held_out").select("doc_id", "predicted").collect())
-    pairs = [(predicted[row["doc_id"]], row["toxic"]) for row in read_rows(data_dir, "labels") if row["doc_id"] in predicted]
+    pairs = [
+        (predicted[row["doc_id"]], row["toxic"]) for row in read_rows(data_dir, "labels") if row["doc_id"] in predicted
+    ]
     hits = pairs.count((1, 1))
     assert hits / (hits + pairs.count((1, 0))) >= least and hits / (hits + pairs.count((0, 1))) >= least

@@ -53,7 +53,9 @@ def test_only_confident_supported_and_minimal_rules_are_mined(spark):
 
 
 def test_a_mined_rule_needs_all_its_tokens_and_yields_to_the_list(spark):
-    urls = ["http://FREE9.example/a/spins", "http://free.example/a", "http://spins.example/free", "http://free.ok/spins"]
+    urls = [
+        "http://FREE9.example/a/spins", "http://free.example/a", "http://spins.example/free", "http://free.ok/spins"
+    ]
     judged = filter_urls(pages(spark, enumerate(urls)), [ListRule(ALLOW, "ok")], mine(spark, LABELLED))
     assert rows_of(judged, "page_id", "verdict", "mined_rule") == [
         (0, BLOCK, "host:free & path:spins"),
