@@ -76,7 +76,9 @@ def complete_partial_headers(spark: SparkSession, data_dir: str, *, store_dir: s
     findings = materialize(findings.where(not_null("outcome")))
     filled = findings.where(F.col("outcome") == "filled")
     fills = filled.select(TRANSACTION, "_source").distinct()
-    warehouse.filings.rewrite(filled, lambda old: join_on(old, fills, [TRANSACTION]).withColumns(completed).drop("_source"))
+    warehouse.filings.rewrite(
+        filled, lambda old: join_on(old, fills, [TRANSACTION]).withColumns(completed).drop("_source")
+    )
     return findings.withColumns(completed).select(*HEADER, *columns, "outcome")
 
 

@@ -1,7 +1,7 @@
 """Taking in a newer extract: every row that it has gained arrives once, however often this is tried.
 
 Keys may repeat and rows may have exact copies, so rows are compared by their values as delivered, counting copies.
-That comparison is skipped where the extract's files show its outcome: if they are unchanged, or have only been added to.
+That comparison is skipped where the extract's files show its outcome: if they are unchanged, or only added to.
 """
 
 import json
@@ -129,7 +129,8 @@ def merge_submissions(table: StoredTable, delivered: DataFrame) -> None:
     progress = F.struct(holds(status.isin(*codes.DONE)).alias("final"), time, status)
     upstream = F.struct("fecha_registro", "procesado")
     known = table.read().select(*_SUBMISSION, progress.alias("_progress"), upstream.alias("_upstream"))
-    news = join_on(delivered, known, _SUBMISSION).where(differs(upstream, "_upstream") | (progress > F.col("_progress")))
+    news = join_on(delivered, known, _SUBMISSION)
+    news = news.where(differs(upstream, "_upstream") | (progress > F.col("_progress")))
     furthest = F.greatest(progress, "_progress")
     news = materialize(news.withColumns({name: furthest[name] for name in _LOAD_STATUS}))
     superseded = news.where(not_null("_upstream")).select(*_SUBMISSION, "_upstream.*")

@@ -93,7 +93,8 @@ class StoredTable:
         """The stored rows in the partitions whose value, as text, is `wanted`, and in the one for nulls."""
         head = self._head()
         values = {folder: _partition_value(folder) for folder in head.folders}
-        return self._scan(head, [folder for folder, value in values.items() if value == NULL_PARTITION or wanted(value)])
+        chosen = [folder for folder, value in values.items() if value == NULL_PARTITION or wanted(value)]
+        return self._scan(head, chosen)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""

@@ -107,15 +107,16 @@ class VariationTracker:
         recent = recent.where(F.col("anticipo").isNull() | (F.col("anticipo") >= first))
         stored = materialize(semi_join(recent, lines, SERIES, nulls_match=True))
 
-        earlier_ends = semi_join(self.ends.table.read().where(F.col("batch") < batch_id), lines, SERIES, nulls_match=True)
-        ends = self.ends.latest(earlier_ends).withColumnsRenamed(PREVIOUS_COLUMNS)
+        earlier_ends = self.ends.table.read().where(F.col("batch") < batch_id).withColumnsRenamed(PREVIOUS_COLUMNS)
+        ends = self.ends.latest(semi_join(earlier_ends, lines, SERIES, nulls_match=True))
         sources = stored.withColumn("batch", F.lit(None)).select(ends.columns).union(ends)
         leading = first_per_key(sources, SERIES, [F.asc_nulls_first("batch"), F.asc_nulls_last("anticipo")])
         leading = leading.select(*SERIES, F.struct(*PREVIOUS_COLUMNS.values()).alias("leading"))
 
         # An arriving line has nothing `before`, so it counts as a change only if it outranks the stored one.
         comparison = F.struct(*(name for name in stored.columns if name not in lines.columns))
-        together = stored.select(*lines.columns, comparison.alias("before")).unionByName(lines, allowMissingColumns=True)
+        stored = stored.select(*lines.columns, comparison.alias("before"))
+        together = stored.unionByName(lines, allowMissingColumns=True)
         revised = line_variations(join_on(together, leading, SERIES, nulls_match=True), F.col("leading"))
         return revised.where(differs("before", comparison)).drop("before", "leading")
 

@@ -44,7 +44,9 @@ def inspection(carrier, day, km=10, kg=5, checkpoint=1):
 
 def test_accrued_debt_by_period(spark, extract):
     at_once, elsewhere = {"numero_cuota": 0}, {"numero_cuota": 0, "clave_imponible": 8}
-    installments = [(100, {}), (100, {}), (-30, {}), (None, {}), (999, {"concepto_cta_cte": None}), (999, {"anio": 2020})]
+    installments = [
+        (100, {}), (100, {}), (-30, {}), (None, {}), (999, {"concepto_cta_cte": None}), (999, {"anio": 2020})
+    ]
     data_dir = extract(
         ledger=ledger((900, at_once), *installments, (500, elsewhere), (-500, elsewhere)),
         plan_snapshots=[snapshot(40), snapshot(50)],
@@ -57,7 +59,9 @@ def test_accrued_debt_by_period(spark, extract):
 def test_account_statements(spark, extract):
     posted = [(5, None), (-30, FEBRUARY), (100, JANUARY), (100, JANUARY), (None, FEBRUARY)]
     movements = ledger(*((amount, {"fecha_movimiento": day}) for amount, day in posted), (9, {"clave_imponible": None}))
-    lines = rows_of(statements.account_statements(spark, extract(ledger=movements)), "line_number", "cta_cte_id", "balance")
+    lines = rows_of(
+        statements.account_statements(spark, extract(ledger=movements)), "line_number", "cta_cte_id", "balance"
+    )
     assert lines == [(1, 2, 100), (2, 3, 200), (3, 1, 170), (4, 4, 170), (5, 0, 175)]
 
 
@@ -79,7 +83,9 @@ def test_declared_versus_posted(spark, extract):
     monthly = {"impuesto": 35, "concepto_obligacion": 15}
     declared = [("202501", 8), ("202501", 10), ("202502", None), ("202504", 3)]
     data_dir = extract(
-        ledger=ledger(*((amount, {**monthly, "numero_cuota": month, "concepto_cta_cte": kind}) for month, amount, kind in posted)),
+        ledger=ledger(
+            *((amount, {**monthly, "numero_cuota": month, "concepto_cta_cte": kind}) for month, amount, kind in posted)
+        ),
         filings=[header(period, impuesto_determinado=tax) for period, tax in declared],
     )
     assert [row[2:] for row in rows_of(audits.declared_versus_posted(spark, data_dir))] == [
@@ -100,8 +106,12 @@ def test_shared_accounts(spark, extract):
 def test_collection_curves(spark, extract):
     paid = [(-10, "2025-01-01T18:00"), (-20, "2025-01-31"), (-20, "2025-01-31"), (-25, FEBRUARY), (-5, None)]
     undated = (999, {"numero_obligacion_impuesto": 2})
-    movements = ledger((100, {"fecha_vencimiento": JANUARY}), undated, *((sum_, {"fecha_movimiento": day}) for sum_, day in paid))
-    assert_same_rows(debts.collection_curves(spark, extract(ledger=movements)).collect(), [(11, 2025, 100, 0.1, 0.5, 0.75, 0.75)])
+    movements = ledger(
+        (100, {"fecha_vencimiento": JANUARY}), undated, *((sum_, {"fecha_movimiento": day}) for sum_, day in paid)
+    )
+    assert_same_rows(
+        debts.collection_curves(spark, extract(ledger=movements)).collect(), [(11, 2025, 100, 0.1, 0.5, 0.75, 0.75)]
+    )
 
 
 def test_plan_snapshot_changes(spark, extract):
@@ -140,8 +150,12 @@ def test_overfinanced_obligations(spark, extract):
 def test_plan_adjustments_add_up_to_the_latest_amounts(spark, extract, store_dir):
     first = [snapshot(10), snapshot(20, plan=2), snapshot(None, plan=3)]
     earlier = extract(ledger=ledger((99, {})), plan_snapshots=first)
-    later = extract(ledger=ledger((99, {})), plan_snapshots=[*first, snapshot(7, MAY)], plan_records=plan_records(2, [5]))
-    runs = [adjustments.post_plan_adjustments(spark, data_dir, store_dir=store_dir) for data_dir in (earlier, later, later)]
+    later = extract(
+        ledger=ledger((99, {})), plan_snapshots=[*first, snapshot(7, MAY)], plan_records=plan_records(2, [5])
+    )
+    runs = [
+        adjustments.post_plan_adjustments(spark, data_dir, store_dir=store_dir) for data_dir in (earlier, later, later)
+    ]
     assert [rows_of(entries, "plan_facilidad", "cuit", "kind", "creditos") for entries in runs] == [
         [(1, None, "new", -10), (2, None, "new", -20)],
         [(1, None, "adjustment", 3), (2, None, "reversal", 20), (2, 5, "new", -20)],
@@ -157,13 +171,17 @@ def test_taxpayer_due_dates(spark, extract):
         due_calendar=[dict(zip(("contribuyente", "numero_cuota", "fecha_primer_vencimiento"), due)) for due in dues],
         persons=[{"sujeto_id": 8, "cuit": 1}],
     )
-    found = rows_of(register.taxpayer_due_dates(spark, data_dir), "contribuyente", "numero_cuota", "cuit", "dates", "due")
+    found = rows_of(
+        register.taxpayer_due_dates(spark, data_dir), "contribuyente", "numero_cuota", "cuit", "dates", "due"
+    )
     assert found == [(None, 1, None, 1, None), (8, 1, 1, 1, JANUARY), (8, 2, 1, 2, None), (9, 1, None, 1, MAY)]
 
 
 def test_taxpayer_profile(spark, extract):
     data_dir = extract(
-        persons=[{"sujeto_id": number, "cuit": cuit, "razon_social": "Ceibo"} for number, cuit in enumerate((1, 2, 2, None))],
+        persons=[
+            {"sujeto_id": number, "cuit": cuit, "razon_social": "Ceibo"} for number, cuit in enumerate((1, 2, 2, None))
+        ],
         filings=[header("202501", 0, MARCH), header("202501", 1, MARCH), header("202502", 0, None)],
         ledger=ledger((100, {}), (100, {}), (-30, {}), (9, {"cuit": 3, "concepto_cta_cte": 9999})),
         plan_records=plan_records(1, [1, 1]) + plan_records(None, [1]),
@@ -171,7 +189,9 @@ def test_taxpayer_profile(spark, extract):
         inspections=[inspection(1, None)] * 2,
     )
     nothing = (None, 0, None, 0, 0, 0, 0)
-    assert rows_of(profile.taxpayer_profile(spark, data_dir)) == [(1, "Ceibo ", 2, MARCH, 170, 1, 9, 2), (2, *nothing), (3, *nothing)]
+    assert rows_of(profile.taxpayer_profile(spark, data_dir)) == [
+        (1, "Ceibo ", 2, MARCH, 170, 1, 9, 2), (2, *nothing), (3, *nothing)
+    ]
 
 
 def test_withholding_reconciliation(spark, extract):
@@ -193,7 +213,9 @@ def test_freight_by_carrier(spark, extract):
     first = [inspection(1, MAY), inspection(1, MAY), inspection(1, MARCH, 3, None, None), inspection(1, "2014-12-31")]
     data_dir = extract(
         inspections=[*first, inspection(2, APRIL), inspection(None, APRIL, None)],
-        persons=[{"sujeto_id": number, "cuit": cuit, "razon_social": "Ceibo"} for number, cuit in enumerate((1, 2, 2, None))],
+        persons=[
+            {"sujeto_id": number, "cuit": cuit, "razon_social": "Ceibo"} for number, cuit in enumerate((1, 2, 2, None))
+        ],
     )
     assert rows_of(indicators.freight_by_carrier(spark, data_dir)) == [
         (None, 0, None, None, 1, 1, APRIL, None, None),

@@ -6,7 +6,16 @@ from decimal import Decimal
 from erario.plans.conversion import listings
 from erario.plans.conversion import reports as conversion
 from erario.plans.loading import reports as loading
-from erario.plans.returns import amendments, apportionment, checks, compliance, credits, maintenance, revenue, variations
+from erario.plans.returns import (
+    amendments,
+    apportionment,
+    checks,
+    compliance,
+    credits,
+    maintenance,
+    revenue,
+    variations,
+)
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.returns import amounts, cover, header, line, record, submission
 
@@ -46,7 +55,9 @@ def test_load_reconciliation(spark, extract):
 def test_load_latency(spark, extract):
     handled = [("C", "2025-04-11"), ("S", "2025-04-11"), ("C", "2025-04-17"), ("C", None), ("X", "2025-12-01")]
     rows = [submission(number, status, fecha_proceso_analitic=day) for number, (status, day) in enumerate(handled)]
-    latency = loading.load_latency(spark, extract(submissions=[*rows, submission(8), submission(9, fecha_registro=None)]))
+    latency = loading.load_latency(
+        spark, extract(submissions=[*rows, submission(8), submission(9, fecha_registro=None)])
+    )
     assert rows_of(latency) == [(None, 0, 0, 1, None, None), ("202504", 4, 1, 1, 3.0, 7)]
 
 
@@ -101,7 +112,9 @@ def test_monthly_close_variations(spark, extract):
         filing_lines=[line(period, base=base) for period, base in declared],
         submissions=READY,
     )
-    closed = rows_of(conversion.monthly_close_variations(spark, data_dir), "procesado_art8", "impuesto", "impuesto_delta")
+    closed = rows_of(
+        conversion.monthly_close_variations(spark, data_dir), "procesado_art8", "impuesto", "impuesto_delta"
+    )
     assert closed == [("N", None, None), ("N", 400, 250), ("S", 100, None), ("S", 150, 50)]
 
 
@@ -118,7 +131,9 @@ def test_cumulative_base_variations(spark, extract):
 
 def test_returns_as_of_date(spark, extract):
     filed = [(1, "2024-11-01"), (1, "2024-11-05"), (0, "2024-12-01"), (2, "2025-01-02"), (3, None)]
-    lines = [*[line("202410", 1, base=10)] * 2, line("202410", 1, base=None, base_imponible_art8=5), line("202410", base=99)]
+    lines = [
+        *[line("202410", 1, base=10)] * 2, line("202410", 1, base=None, base_imponible_art8=5), line("202410", base=99)
+    ]
     headers = [*(header("202410", *version) for version in filed), header("202411", 0, "2025-01-01")]
     assert rows_of(amendments.returns_as_of_date(spark, extract(filings=headers, filing_lines=lines))) == [
         (1, 2024, 10, 1, datetime(2024, 11, 1), 3, 25, 20),
@@ -154,7 +169,9 @@ def test_amendment_impact(spark, extract):
 
 def test_amendment_line_changes(spark, extract):
     declared = [(0, 1, 10), (0, 2, 20), (0, None, 30), (2, 1, 5), (2, 1, 5), (2, None, None), (2, 3, 7), (None, 4, 1)]
-    data_dir = extract(filing_lines=[line("202501", number, base=base, actividad=item) for number, item, base in declared])
+    data_dir = extract(
+        filing_lines=[line("202501", number, base=base, actividad=item) for number, item, base in declared]
+    )
     changes = amendments.amendment_line_changes(spark, data_dir)
     assert rows_of(changes, "actividad", "previous_amendment", "change", "old_base", "new_tax") == [
         (None, 0, "changed", 30, 0),
@@ -175,7 +192,9 @@ def test_filing_compliance(spark, extract):
     monthly = {"impuesto": 35, "concepto_obligacion": 15, "anio": 2025}
     filed = [("202501", 0, "2025-02-15T23:00"), ("202502", 0, "2025-03-30"), ("202502", 1, "2025-03-17"), ("202503",)]
     data_dir = extract(
-        due_calendar=[monthly | dict(zip(("contribuyente", "numero_cuota", "fecha_primer_vencimiento"), due)) for due in dues],
+        due_calendar=[
+            monthly | dict(zip(("contribuyente", "numero_cuota", "fecha_primer_vencimiento"), due)) for due in dues
+        ],
         persons=[{"sujeto_id": person, "cuit": 1} for person in (8, 9)],
         filings=[header(*version) for version in filed],
     )
@@ -207,8 +226,12 @@ def test_tax_calculation_check(spark, extract):
 
 def test_rate_outliers(spark, extract):
     rates = [(1, "0.05"), (2, "0.05"), (3, "0.03"), (4, "0.03"), (5, "0.01"), (5, "0.01"), (6, "0.02"), (7, None)]
-    lines = [line("202501", cuit=cuit, base=None if cuit == 6 else 100, alicuota_declarada=rate) for cuit, rate in rates]
-    outliers = rows_of(checks.rate_outliers(spark, extract(filing_lines=lines)), "cuit", "usual_rate", "peers", "tax_gap")
+    lines = [
+        line("202501", cuit=cuit, base=None if cuit == 6 else 100, alicuota_declarada=rate) for cuit, rate in rates
+    ]
+    outliers = rows_of(
+        checks.rate_outliers(spark, extract(filing_lines=lines)), "cuit", "usual_rate", "peers", "tax_gap"
+    )
     assert outliers == [(5, Decimal("0.03"), 6, 2), (6, Decimal("0.03"), 6, None)]
 
 
@@ -239,14 +262,18 @@ def test_base_apportionment(spark, extract):
         filings=[*headers, header("202506", 1, base_imponible_pais=0)],
         filing_lines=[line(f"20250{month}", base=base) for month, base in bases],
     )
-    shares = rows_of(apportionment.base_apportionment(spark, data_dir), "numero_cuota", "share", "months", "usual_share")
+    shares = rows_of(
+        apportionment.base_apportionment(spark, data_dir), "numero_cuota", "share", "months", "usual_share"
+    )
     assert_same_rows(shares, [(month, share, 4, 0.3) for month, share in ((1, 0.4), (2, 0.1), (3, 1.5), (4, 0.3))])
 
 
 def test_complete_partial_headers(spark, extract, store_dir):
     totals = [record(6, number, base_imponible_total="7", impuesto_total="1") for number in (1, 1, 2)]
     data_dir = extract(
-        filings=[header("202503", transaccion_afip=number, cm04=None, impuesto_pais=5) for number in (1, 1, 2, 3, None)],
+        filings=[
+            header("202503", transaccion_afip=number, cm04=None, impuesto_pais=5) for number in (1, 1, 2, 3, None)
+        ],
         submission_records=[*totals, record(2, 1, articulo8=0), record(2, 2), record(2, 2), record(2, None)],
     )
     filled, failed = [(1, 14, 5, "N", "filled")] * 2, [(2, None, 5, None, "failed")]

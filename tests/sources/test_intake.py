@@ -118,18 +118,24 @@ def test_one_new_header_leaves_the_files_of_other_months_alone(spark, extract, s
         assert load_filing_headers(spark, data_dir, store_dir=store_dir).count() == 1 + len(delivered)
         warehouse = Warehouse(spark, data_dir, store_dir)
         folders.append({*warehouse.filings.current_folders(), *warehouse.submissions.current_folders()})
-    assert sorted(Path(folder).name for folder in set.intersection(*folders)) == ["month_received=202503", "period=202502"]
+    assert sorted(Path(folder).name for folder in set.intersection(*folders)) == [
+        "month_received=202503", "period=202502"
+    ]
 
 
 def test_undeclared_columns_survive_a_load_and_a_conversion(spark, extract, store_dir):
     for lines, column in (([FEBRUARY], "clerk"), ([FEBRUARY, MARCH], "office")):
         records = [cover(2, cuit=2), amounts(2)]
-        data_dir = extract(filings=HEADERS, filing_lines=lines, submissions=[*READY, submission(2)], submission_records=records)
+        data_dir = extract(
+            filings=HEADERS, filing_lines=lines, submissions=[*READY, submission(2)], submission_records=records
+        )
         for path in (f"{data_dir}/{name}.parquet" for name in ("filings", "filing_lines", "submissions")):
             table = pq.read_table(path)
             pq.write_table(table.append_column(column, pa.array(["x"] * len(table))), path)
         load_then_decumulate(spark, data_dir, store_dir=store_dir)
     warehouse = Warehouse(spark, data_dir, store_dir)
-    assert rows_of(warehouse.filing_lines.read(), "base_imponible", "clerk", "office") == [(30, "x", None), (70, None, "x")]
+    assert rows_of(warehouse.filing_lines.read(), "base_imponible", "clerk", "office") == [
+        (30, "x", None), (70, None, "x")
+    ]
     assert rows_of(warehouse.filings.read(), "cuit", "clerk") == [(1, "x"), (1, "x"), (2, None)]
     assert rows_of(warehouse.submissions.read(), "procesado_analitic", "clerk") == [("C", "x"), ("S", "x")]

@@ -162,7 +162,9 @@ def test_a_september_batch_neither_reads_nor_rewrites_the_spring(
             "plan_snapshots": {"fecha_corte": datetime(2025, month, 15), "clave_imponible": month},
         }[name]
 
-    data_dir = extract(filings=[header(f"2025{month:02d}") for month in (1, 2, 8, 9)], submissions=[submission(status="S")])
+    data_dir = extract(
+        filings=[header(f"2025{month:02d}") for month in (1, 2, 8, 9)], submissions=[submission(status="S")]
+    )
     stored = Warehouse(spark, data_dir, store_dir).table(table)
     deliver(inbox, name, [row(1), row(2)])
     job(spark, data_dir, store_dir=store_dir, feed=inbox)
@@ -180,7 +182,9 @@ def test_a_september_batch_neither_reads_nor_rewrites_the_spring(
     assert spring <= scanned[-1] and not any(spring & folders for folders in scanned[:-1])
 
 
-@pytest.mark.parametrize("job", [returns.filing_variations_stream, returns.decumulate_stream], ids=["varied", "monthly"])
+@pytest.mark.parametrize(
+    "job", [returns.filing_variations_stream, returns.decumulate_stream], ids=["varied", "monthly"]
+)
 def test_batches_of_a_few_periods_in_any_order_and_compactions(spark, awkward_dir, store_dir, inbox, monkeypatch, job):
     monkeypatch.setattr(latest, "BATCHES_PER_COMPACTION", 2)
     rows = sorted(read_rows(awkward_dir, "filing_lines"), key=lambda row: (row["anticipo"] is None, row["anticipo"]))
