@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import codes
 from erario.functions.logic import not_null
 from erario.functions.money import total_or_zero
 from erario.functions.text import display_name
-from erario.plans.ledger.movements import scan_movements
+from erario.plans.ledger.movements import movement_amount
 from erario.plans.payment_plans.postings import plan_members
 from erario.sources.tables import scan_table
 
@@ -21,10 +22,11 @@ def taxpayer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = partial(scan_table, spark, data_dir)
     persons = table("persons")
+    is_real = ~F.col("concepto_cta_cte").isin(*codes.TECHNICAL_KINDS)
     facts = [
         persons.select("cuit"),
         table("filings").groupBy("cuit", "anticipo").agg(F.max("fecha_presentacion").alias("filed")),
-        scan_movements(spark, data_dir).select("cuit", "amount"),
+        table("ledger").select("cuit", F.when(is_real, movement_amount()).alias("amount")),
         plan_members(table("plan_records")),
         table("withholdings").distinct().select(F.col("cuit_a").alias("cuit"), "importe"),
         table("inspections").select(F.col("cuit_transportista").alias("cuit"), F.lit(1).alias("inspection")),

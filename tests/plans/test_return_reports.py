@@ -188,7 +188,8 @@ def test_declared_tax_vintages(spark, extract):
 
 
 def test_filing_compliance(spark, extract):
-    dues = [(8, 1, "2025-02-15"), (9, 1, "2025-02-15"), (8, 2, "2025-03-15"), (8, 3, "2025-04-15"), (8, 3, None), (9, 4, None)]
+    dues = [(8, 1, "2025-02-15"), (9, 1, "2025-02-15"), (8, 2, "2025-03-15")]
+    dues += [(8, 3, "2025-04-15"), (8, 3, None), (9, 4, None)]
     monthly = {"impuesto": 35, "concepto_obligacion": 15, "anio": 2025}
     filed = [("202501", 0, "2025-02-15T23:00"), ("202502", 0, "2025-03-30"), ("202502", 1, "2025-03-17"), ("202503",)]
     data_dir = extract(
