@@ -74,9 +74,9 @@ class Warehouse:
         for name in names:
             table, delivered = getattr(self, name), self._delivery(name)
             receipts = self.receipts(name, delivered, table)
+            if receipts.unchanged():
+                continue
             if table.exists():
-                if receipts.unchanged():
-                    continue
                 if name == "submissions":
                     intake.merge_submissions(table, delivered)
                 elif added := receipts.only_added(table.read()):
