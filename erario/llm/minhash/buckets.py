@@ -19,6 +19,7 @@ from erario.llm.components import link_groups
 from erario.llm.documents import broadcast_if_few
 from erario.llm.minhash.darts import weighted_jaccard, weighted_shingles
 from erario.llm.runtime import Batches, map_batches, store
+from erario.operators.aggregates import with_group_values
 from erario.operators.joins import join_on
 
 # Rounding must not lose a pair that lies exactly on the threshold.
@@ -53,11 +54,18 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """A member meets the other groups of its bucket, and only then their members, so no pair within a group arises."""
-    others = members.select("bucket", F.col("group").alias("other_group"), F.struct("*").alias("other"))
-    rivals = others.select("bucket", "other_group").distinct()
-    facing = join_on(members, rivals, ["bucket"], "inner", where=F.col("group") < F.col("other_group"))
-    return join_on(facing, others, ["bucket", "other_group"], "inner")
+    """Each pair of nodes that share a bucket and not a group, once, however many buckets they share.
+
+    A node first meets the larger groups of its buckets, and only then their nodes, so no pair within a group arises.
+    """
+    nodes = members.groupBy("node", "weight", "group", "shareable").agg(F.collect_list("bucket").alias("buckets"))
+    nodes = store(with_group_values(nodes, ["group"], standing=F.struct(F.count("*"), F.min("group"))))
+    entries = nodes.withColumn("bucket", F.explode("buckets"))
+    rivals = entries.select("bucket", "group", "standing").distinct().toDF("bucket", "rival", "rival_standing")
+    facing = join_on(entries, rivals, ["bucket"], "inner", where=F.col("standing") < F.col("rival_standing"))
+    others = nodes.select(F.col("group").alias("rival"), F.struct("*").alias("other"))
+    in_one_bucket = F.arrays_overlap("buckets", "other.buckets")
+    return join_on(facing.select(*nodes.columns, "rival").distinct(), others, ["rival"], "inner", where=in_one_bucket)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
