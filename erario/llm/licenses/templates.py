@@ -66,7 +66,7 @@ CLAUSES = {
 
 # Made-up sentences that use the same words and grant or withhold nothing.
 LOOKALIKES = (
-    "The driver was licensed under state law",
+    "The pilot was licensed under state law",
     "The prisoner was released under supervision",
     "A license is needed to fish in public waters",
     "All seats are reserved",
