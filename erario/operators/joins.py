@@ -57,12 +57,14 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: s
     return join_on(rows, present, keys).withColumn(name, F.col(name).isNotNull())
 
 
-def prefilter(wanted: DataFrame, key: str, limit: int = MAX_PREFILTER_IDS) -> Callable[[DataFrame], DataFrame]:
+def prefilter(
+    wanted: DataFrame, key: str, limit: int = MAX_PREFILTER_IDS, at_most: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A transformation that drops, right at the scan, rows whose id `key` is not among the `wanted`.
 
-    The wanted rows are counted now. If there are too many to broadcast, the transformation drops nothing,
-    so use it only to spare work whose result would be discarded anyway.
+    The wanted rows are counted now, unless they are known to be `at_most` so many. If there are too many to broadcast,
+    the transformation drops nothing, so use it only to spare work whose result would be discarded anyway.
     """
-    if wanted.count() > limit:
+    if (wanted.count() if at_most is None else at_most) > limit:
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(wanted.select(key)), key, "left_semi").select(rows.columns)
