@@ -20,7 +20,7 @@ from erario.llm.runtime import Batches, map_batches
 
 ID_TYPE = np.dtype("<u4")
 # What a Python worker spends at most on remembering the ids of words, and about what an entry costs beside its bytes.
-_CACHE_BYTES, _ENTRY_BYTES = 192 << 20, 130
+_CACHE_BYTES, _ENTRY_BYTES = 128 << 20, 130
 _WORDS_PER_CALL = 512
 _PROBE = "It's  a\tmade-up\nprobe ,\x0bno. 12 Über\r\n"
 
@@ -94,7 +94,7 @@ def _encoder(definition: str) -> _Encoder:
 
 def _cut_pieces(batches: Batches, definition: Broadcast, capacity: int, end_id: int) -> Batches:
     encoder, end, size = _encoder(definition.value), np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
-    for batch in slices(batches, "text", max_bytes=1 << 23):
+    for batch in slices(batches, "text", max_bytes=1 << 21):
         documents = [ids + end for ids in encoder.encode(batch["text"])]
         places = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
         pieces = [documents[row][start : start + size] for row, start in places]
