@@ -92,8 +92,11 @@ def mine_url_rules(
     verdicts = F.lit([ALLOW, BLOCK])
     antecedents = itemsets.where(F.arrays_overlap("items", verdicts)).select(F.array_except("items", verdicts))
     candidates = store(antecedents.toDF("tokens").select(F.sort_array("tokens").alias("tokens")).distinct())
-    tallies = _matches(urls, candidates).groupBy(F.col("matched.tokens").alias("tokens"))
-    tallies = tallies.agg(F.count("*").alias("urls"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
+    # The pages of a site mostly differ in digits alone, so there are far fewer sets of tokens than URLs.
+    is_blocked = F.col("verdict") == BLOCK
+    alike = urls.groupBy("tokens").agg(F.count("*").alias("urls"), F.count_if(is_blocked).alias("blocked"))
+    tallies = _matches(alike, candidates).groupBy(F.col("matched.tokens").alias("tokens"))
+    tallies = tallies.agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
     right = F.greatest("blocked", F.col("urls") - F.col("blocked"))
     rules = tallies.where(right >= needed).select(
         "tokens",
