@@ -17,6 +17,8 @@ from erario.operators.joins import join_on
 
 ALLOW, BLOCK = "allow", "block"
 
+_TOKENS_PER_RUN = 3
+
 
 class ListRule(NamedTuple):
     """A verdict on a host and all its subdomains, for the paths that start with `path`."""
@@ -63,35 +65,24 @@ def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
 
 @stores_only_result
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.95, basket: int = 8
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.95, length: int = 3
 ) -> DataFrame:
     """Rules (`tokens`, `verdict`, `confidence`, `support`) from all rows with a `url` and a `verdict`.
 
     A rule must hold for `min_support` of the distinct labelled URLs and for `min_urls` of them, be right with
     `min_confidence`, and be more confident than every rule that has only some of its tokens. Nulls are ignored.
 
-    Tokens that always occur together make exponentially many itemsets, so each URL brings to the mining the `basket`
-    of its tokens that say most about the verdict. Support and confidence are then counted on all tokens.
+    Every such rule of up to `length` tokens is found, however many tokens its URLs have. Tokens that occur in exactly
+    the same URLs are the same evidence, so the first by code point stands for them all.
     """
     known = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     urls = store(known.distinct().withColumn("tokens", url_tokens(F.col("url"))))
-    blocked = F.avg((F.col("verdict") == BLOCK).cast("int"))
-    total, usual = urls.agg(F.count("*"), blocked).first()
+    total = urls.count()
     needed = max(min_support * total, min_urls, 1)
     if total < needed:
         return urls.select("tokens", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).limit(0)
 
-    mentions = urls.select("url", "verdict", F.explode("tokens").alias("token"))
-    counted = mentions.groupBy("token").agg(F.count("*").alias("urls"), F.abs(blocked - usual).alias("bearing"))
-    frequent = store(counted.where(F.col("urls") >= needed))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("bearing", "token")), asc=False), 1, basket)["token"]
-    baskets = mentions.join(broadcast_if_few(frequent), "token").groupBy("url", "verdict").agg(telling.alias("tokens"))
-    items = store(baskets.select(F.array_append("tokens", F.col("verdict")).alias("items")))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / total).fit(items).freqItemsets
-
-    verdicts = F.lit([ALLOW, BLOCK])
-    antecedents = itemsets.where(F.arrays_overlap("items", verdicts)).select(F.array_except("items", verdicts))
-    candidates = store(antecedents.toDF("tokens").select(F.sort_array("tokens").alias("tokens")).distinct())
+    candidates = store(_frequent_combinations(urls, needed, length))
     # The pages of a site mostly differ in digits alone, so there are far fewer sets of tokens than URLs.
     is_blocked = F.col("verdict") == BLOCK
     alike = urls.groupBy("tokens").agg(F.count("*").alias("urls"), F.count_if(is_blocked).alias("blocked"))
@@ -132,6 +123,38 @@ def filter_urls(pages: DataFrame, rules: Sequence[ListRule], mined: DataFrame |
     )
 
 
+def _frequent_combinations(urls: DataFrame, needed: float, length: int) -> DataFrame:
+    """Sets of up to `length` `tokens`, among them all those that `needed` of the stored `urls` of one verdict have."""
+    mentions = urls.select("url", "verdict", F.explode("tokens").alias("token"))
+    counted = mentions.groupBy("token").agg(F.count("*"), F.bit_xor(F.xxhash64("url", "verdict")))
+    frequent = counted.toDF("token", "urls", "digest").where(F.col("urls") >= needed)
+    distinct = store(frequent.groupBy("urls", "digest").agg(F.min("token").alias("token")).drop("digest"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("urls", "token")), asc=False)["token"].alias("tokens")
+    reduced = mentions.join(broadcast_if_few(distinct), "token").groupBy("url", "verdict").agg(commonest_first)
+    baskets = store(_covering_baskets(reduced, length))
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    tokens = F.sort_array(F.array_except("items", verdicts)).alias("tokens")
+    with_verdict = itemsets.where(F.arrays_overlap("items", verdicts) & F.size("items").between(2, length + 1))
+    return with_verdict.select(tokens).distinct()
+
+
+def _covering_baskets(urls: DataFrame, length: int) -> DataFrame:
+    """Small baskets of `items`, each with its URL's verdict, such that any `length` tokens of a URL meet in one.
+
+    FP-growth lists every frequent subset of a basket, which for a long URL would be exponentially many. So its tokens
+    are cut into runs, and each choice of `length` runs is a basket; most URLs make just one. That can overstate the
+    count of an itemset but never understate it.
+    """
+    runs = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_RUN).cast("int"), F.lit(length))
+    baskets = urls.select("tokens", F.array("verdict").alias("items"), F.lit(-1).alias("run"))
+    for left in range(length, 0, -1):
+        baskets = baskets.withColumn("run", F.explode(F.sequence(F.col("run") + 1, runs - left)))
+        chosen = F.slice("tokens", F.col("run") * _TOKENS_PER_RUN + 1, _TOKENS_PER_RUN)
+        baskets = baskets.withColumn("items", F.concat("items", chosen))
+    return baskets.select("items")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule, as `matched`, all of whose `tokens` it has.
 

@@ -1,4 +1,6 @@
+import random
 import re
+from itertools import combinations
 
 from erario.llm.queries import URL_RULES, url_verdicts
 from erario.llm.sql import LISTED_URL_VERDICTS
@@ -69,6 +71,42 @@ def test_many_tokens_that_always_go_together_do_not_explode(spark):
     assert 1 < rules.where("verdict = 'block'").count() < 20
 
 
+def brute_force_rules(labelled, needed, min_confidence):
+    """Every rule of up to three tokens, from pairs of a set of tokens and a verdict."""
+    vocabulary, rules = sorted(set().union(*(tokens for tokens, _ in labelled))), {}
+    for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(vocabulary, size)):
+        verdicts = [verdict for tokens, verdict in labelled if tokens.issuperset(chosen)]
+        for verdict in (ALLOW, BLOCK):
+            if (right := verdicts.count(verdict)) >= needed and right / len(verdicts) >= min_confidence:
+                rules[chosen, verdict] = (right / len(verdicts), right / len(labelled))
+    return sorted(
+        (list(chosen), verdict, confidence, support)
+        for (chosen, verdict), (confidence, support) in rules.items()
+        if not any(
+            rules.get((part, verdict), [0])[0] >= confidence
+            for size in range(1, len(chosen))
+            for part in combinations(chosen, size)
+        )
+    )
+
+
+def test_long_urls_give_the_rules_that_brute_force_does(spark):
+    draw, words = random.Random(1), sorted(prose(22, "segments").split())
+    paths = sorted({tuple(word for word in words if draw.random() < 0.6) for _ in range(300)})
+    # A path is blocked if it has both of two words or neither, so that neither word says much alone.
+    verdicts = [BLOCK if (words[3] in path) == (words[17] in path) else ALLOW for path in paths]
+    urls = [f"http:///{'/'.join(path)}" for path in paths]
+    tokens = [{f"path:{word}" for word in path} for path in paths]
+    expected = brute_force_rules(list(zip(tokens, verdicts)), needed=35, min_confidence=0.6)
+    assert [f"path:{words[3]}", f"path:{words[17]}"] in [rule[0] for rule in expected]
+    assert {2, 3} <= {len(rule[0]) for rule in expected}
+    assert sorted(rows_of(mine(spark, list(zip(urls, verdicts)), min_urls=35, min_confidence=0.6))) == expected
+
+
+def test_urls_without_a_frequent_token_give_no_rules(spark):
+    assert mine(spark, [(f"http://{name}/", BLOCK) for name in NAMES]).collect() == []
+
+
 def test_no_pages(spark):
     assert filter_urls(pages(spark, []), URL_RULES).collect() == []
 
