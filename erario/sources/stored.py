@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from erario.operators.joins import anti_join
 from erario.sources.folders import Folder, NewFolder
+from erario.sources.turns import await_turn
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -192,6 +193,7 @@ class StoredTable:
         schema = StructType([*held, *(field for field in rows.schema if field.name not in held.names)])
         batch_id = head.batch_id if batch_id is None else batch_id
         commit = Commit(head.number + 1, schema.jsonValue(), kept + self._write(rows), batch_id)
+        await_turn()
         self._commits.publish(_commit_file(commit.number), json.dumps(commit._asdict()).encode())
         self._recent.append(commit.folders)
         for folder in set(self._written).difference(*self._recent):
