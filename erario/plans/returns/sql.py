@@ -1,6 +1,6 @@
 """The results of the jobs on returns, in DuckDB SQL."""
 
-from erario.functions.sql import latest, valid_period
+from erario.functions.sql import invalid_signed, latest, signed, valid_period
 
 SERIES = "cuit, actividad, tipo_contrib, tratamiento, regimen"
 LINE = "cuit, anticipo, numero_rectificativa, actividad, tratamiento, regimen"
@@ -298,6 +298,45 @@ SELECT * FROM (
 ) WHERE new_due IS DISTINCT FROM old_due
 """
 
+COMPLETE_PARTIAL_HEADERS = f"""
+WITH totals AS (
+    SELECT transaccion_afip, sum({signed("signo_base_imponible_total", "base_imponible_total")}) AS base,
+           sum({signed("signo_impuesto_total", "impuesto_total")}) AS tax,
+           bool_or({invalid_signed("signo_base_imponible_total", "base_imponible_total")}
+                   OR {invalid_signed("signo_impuesto_total", "impuesto_total")}) AS invalid
+    FROM submission_records WHERE tipo_registro = 6 GROUP BY transaccion_afip
+), flags AS (
+    SELECT transaccion_afip, count(*) AS regimes, if(min(articulo8) = 0, 'N', 'S') AS flag
+    FROM submission_records WHERE tipo_registro = 2 GROUP BY transaccion_afip
+), judged AS (
+    SELECT *, coalesce(invalid OR regimes > 1 OR greatest(abs(base), abs(tax)) >= 1000000000000000000, false) AS failed
+    FROM filings LEFT JOIN totals USING (transaccion_afip) LEFT JOIN flags USING (transaccion_afip)
+    WHERE base_imponible_pais IS NULL OR impuesto_pais IS NULL OR cm04 IS NULL
+)
+SELECT cuit, anticipo, numero_rectificativa, transaccion_afip,
+       coalesce(base_imponible_pais, if(failed, NULL, base)::DECIMAL(20, 2)) AS base_imponible_pais,
+       coalesce(impuesto_pais, if(failed, NULL, tax)::DECIMAL(20, 2)) AS impuesto_pais,
+       coalesce(cm04, if(failed, NULL, flag)) AS cm04, if(failed, 'failed', 'filled') AS outcome
+FROM judged j
+WHERE failed OR j.base_imponible_pais IS NULL AND base IS NOT NULL OR j.impuesto_pais IS NULL AND tax IS NOT NULL
+   OR j.cm04 IS NULL AND flag IS NOT NULL
+"""
+
+BASE_APPORTIONMENT = f"""
+WITH taken AS (
+    SELECT * FROM filings WHERE numero_rectificativa IS NOT NULL {latest("filings", "cuit, anio, numero_cuota")}
+), own AS (
+    SELECT {VERSION}, sum(coalesce(base_imponible_art8, base_imponible)) AS own_base FROM filing_lines GROUP BY ALL
+), shares AS (
+    SELECT {VERSION}, own_base, base_imponible_pais, own_base::DOUBLE / base_imponible_pais::DOUBLE AS share
+    FROM taken JOIN own USING ({VERSION})
+    WHERE tipo_contri = 'Convenio' AND base_imponible_pais > 0 AND own_base IS NOT NULL
+)
+SELECT *, count(*) OVER same_year AS months,
+       list_sort(list(share) OVER same_year)[(count(*) OVER same_year + 1) // 2] AS usual_share
+FROM shares WINDOW same_year AS (PARTITION BY cuit, anio)
+"""
+
 UPSERT_CURRENT_RETURNS = f"""
 WITH merged AS (
     SELECT * FROM filings WHERE cuit IS NOT NULL AND anticipo IS NOT NULL {latest("filings", "cuit, anticipo")}
