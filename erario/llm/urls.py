@@ -18,6 +18,7 @@ from erario.operators.joins import join_on
 ALLOW, BLOCK = "allow", "block"
 
 _TOKENS_PER_RUN = 3
+_ALIASES = "array<struct<token: string, representative: string>>"
 
 
 class ListRule(NamedTuple):
@@ -67,21 +68,25 @@ def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
 def mine_url_rules(
     labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.95, length: int = 3
 ) -> DataFrame:
-    """Rules (`tokens`, `verdict`, `confidence`, `support`) from all rows with a `url` and a `verdict`.
+    """Rules (`tokens`, `verdict`, `confidence`, `support`, `aliases`) from all rows with a `url` and a `verdict`.
 
     A rule must hold for `min_support` of the distinct labelled URLs and for `min_urls` of them, be right with
     `min_confidence`, and be more confident than every rule that has only some of its tokens. Nulls are ignored.
 
     Every such rule of up to `length` tokens is found, however many tokens its URLs have. Tokens that occur in exactly
-    the same URLs are the same evidence, so the first by code point stands for them all.
+    the same URLs make the same rules, so `tokens` names only the first by code point. `aliases` pairs each other
+    `token` with that `representative`, and the rule holds with any of them in its place.
     """
     known = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     urls = store(known.distinct().withColumn("tokens", url_tokens(F.col("url"))))
     total = urls.count()
     needed = max(min_support * total, min_urls, 1)
     if total < needed:
-        return urls.select("tokens", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).limit(0)
+        blanks = {"confidence": F.lit(0.0), "support": F.lit(0.0), "aliases": F.lit(None).cast(_ALIASES)}
+        return urls.select("tokens", "verdict").withColumns(blanks).limit(0)
 
+    frequent = store(_frequent_tokens(urls, needed))
+    urls = store(_with_representatives_only(urls, frequent))
     candidates = store(_frequent_combinations(urls, needed, length))
     # The pages of a site mostly differ in digits alone, so there are far fewer sets of tokens than URLs.
     is_blocked = F.col("verdict") == BLOCK
@@ -95,7 +100,7 @@ def mine_url_rules(
         (right / F.col("urls")).alias("confidence"),
         (right / total).alias("support"),
     )
-    return _without_redundant(store(rules.where(F.col("confidence") >= min_confidence)))
+    return _with_aliases(_without_redundant(store(rules.where(F.col("confidence") >= min_confidence))), frequent)
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[ListRule], mined: DataFrame | None = None) -> DataFrame:
@@ -103,15 +108,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[ListRule], mined: DataFrame |
 
     Returns `page_id`, `host`, `path`, the list's `rule`, the `verdict`, and the `mined_rule` with its `confidence`
     where one decided. Mined rules rank by confidence, then support, then blocking before allowing. Unless `mined`
-    rules are given, they are learnt from the verdicts of the list on these pages.
+    rules are given, they are learnt from the verdicts of the list on these pages. A rule with `aliases` is named by
+    the tokens that the URL itself has.
 
     A null or malformed URL has no host, path or tokens, and is allowed. Repeated rows are each returned.
     """
     listed = store(apply_list(pages, rules))
     mined = mine_url_rules(listed) if mined is None else mined
     open_urls = listed.where(F.col("rule").isNull()).select("url").distinct()
-    merit = F.struct("matched.confidence", "matched.support", "matched.verdict", "matched.tokens")
-    best = _matches(open_urls.withColumn("tokens", url_tokens(F.col("url"))), mined).groupBy("url").agg(F.max(merit))
+    own_tokens = F.sort_array(F.transform("matched.tokens", lambda token: F.col("own")[token])).alias("tokens")
+    merit = F.struct("matched.confidence", "matched.support", "matched.verdict", own_tokens)
+    best = _matches(_in_terms_of(open_urls, mined), mined.drop("aliases")).groupBy("url").agg(F.max(merit))
     return join_on(listed, best.toDF("url", "best"), ["url"]).select(
         "page_id",
         "host",
@@ -123,15 +130,44 @@ def filter_urls(pages: DataFrame, rules: Sequence[ListRule], mined: DataFrame |
     )
 
 
-def _frequent_combinations(urls: DataFrame, needed: float, length: int) -> DataFrame:
-    """Sets of up to `length` `tokens`, among them all those that `needed` of the stored `urls` of one verdict have."""
+def _frequent_tokens(urls: DataFrame, needed: float) -> DataFrame:
+    """One `token` for all that occur in the same `needed` or more `urls`, with the `others`, which one URL can hold."""
     mentions = urls.select("url", "verdict", F.explode("tokens").alias("token"))
     counted = mentions.groupBy("token").agg(F.count("*"), F.bit_xor(F.xxhash64("url", "verdict")))
     frequent = counted.toDF("token", "urls", "digest").where(F.col("urls") >= needed)
-    distinct = store(frequent.groupBy("urls", "digest").agg(F.min("token").alias("token")).drop("digest"))
+    groups = frequent.groupBy("urls", "digest").agg(F.min("token").alias("token"), F.collect_list("token").alias("all"))
+    return groups.select("token", "urls", F.array_remove("all", F.col("token")).alias("others"))
+
+
+def _with_representatives_only(urls: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `urls` with just those `tokens` that stand for the stored `frequent` ones, commonest first."""
+    mentions = urls.select("url", "verdict", F.explode("tokens").alias("token"))
+    mentions = mentions.join(broadcast_if_few(frequent.drop("others")), "token")
     commonest_first = F.sort_array(F.collect_list(F.struct("urls", "token")), asc=False)["token"].alias("tokens")
-    reduced = mentions.join(broadcast_if_few(distinct), "token").groupBy("url", "verdict").agg(commonest_first)
-    baskets = store(_covering_baskets(reduced, length))
+    return mentions.groupBy("url", "verdict").agg(commonest_first).drop("url")
+
+
+def _with_aliases(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    named = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    pairs = F.transform("others", lambda other: F.struct(other.alias("token"), F.col("token").alias("representative")))
+    return named.groupBy(*rules.columns).agg(F.sort_array(F.flatten(F.collect_list(pairs))).alias("aliases"))
+
+
+def _in_terms_of(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each `url` with its `tokens` as the `rules` name them, and a map from those back to its `own`."""
+    pairs = F.col("aliases") if "aliases" in rules.columns else F.lit(None).cast(_ALIASES)
+    aliases = store(rules.select(F.inline(pairs)).distinct())
+    mentions = urls.select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    mentions = mentions.join(broadcast_if_few(aliases), "token", "left")
+    name = F.coalesce("representative", "token").alias("name")
+    named = mentions.groupBy("url", name).agg(F.max("token").alias("own"))
+    own = F.map_from_entries(F.collect_list(F.struct("name", "own"))).alias("own")
+    return named.groupBy("url").agg(own).withColumn("tokens", F.map_keys("own"))
+
+
+def _frequent_combinations(urls: DataFrame, needed: float, length: int) -> DataFrame:
+    """Sets of up to `length` `tokens`, among them all those that `needed` of the stored `urls` of one verdict have."""
+    baskets = store(_covering_baskets(urls, length))
     itemsets = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets).freqItemsets
     verdicts = F.lit([ALLOW, BLOCK])
     tokens = F.sort_array(F.array_except("items", verdicts)).alias("tokens")

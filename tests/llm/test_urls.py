@@ -18,6 +18,7 @@ LABELLED = [
     for host in ("free", "town")
     for path in ("spins", "books")
 ]
+RULE = ("tokens", "verdict", "confidence", "support")
 
 
 def pages(spark, urls):
@@ -47,7 +48,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_only_confident_supported_and_minimal_rules_are_mined(spark):
     noise = [(None, BLOCK), ("http://odd.test/", None), *[("http://rare.test/once", BLOCK)] * 50]
-    assert rows_of(mine(spark, LABELLED + noise)) == [
+    assert rows_of(mine(spark, LABELLED + noise), *RULE) == [
         (["host:free", "path:spins"], BLOCK, 1.0, 30 / 121),
         (["host:town"], ALLOW, 1.0, 60 / 121),
         (["path:books"], ALLOW, 1.0, 60 / 121),
@@ -71,6 +72,26 @@ def test_many_tokens_that_always_go_together_do_not_explode(spark):
     assert 1 < rules.where("verdict = 'block'").count() < 20
 
 
+def test_each_of_the_tokens_that_always_go_together_decides_alone(spark):
+    unlisted = ["http://new.example/poker", "http://lucky.example/", "http://lucky.example/poker", "http://a.example/"]
+    listed = [f"http://{site}/{number}" for site in ("lucky.test/poker", "town.test/books") for number in range(6)]
+    rules = [ListRule(BLOCK, "lucky.test"), ListRule(ALLOW, "town.test")]
+    judged = filter_urls(pages(spark, enumerate(unlisted + listed)), rules).where("rule IS NULL")
+    assert rows_of(judged, "page_id", "verdict", "mined_rule") == [
+        (0, BLOCK, "path:poker"),
+        (1, BLOCK, "host:lucky"),
+        (2, BLOCK, "path:poker"),
+        (3, ALLOW, None),
+    ]
+
+
+def test_given_rules_match_through_their_aliases_if_they_have_any(spark):
+    mined = mine(spark, [(url.replace("/spins/", "/spins/wheel/"), verdict) for url, verdict in LABELLED])
+    urls = pages(spark, enumerate(["http://free.example/wheel", "http://new.example/spins/wheel"]))
+    for rules, expected in ((mined, "host:free & path:wheel"), (mined.select(*RULE), None)):
+        assert rows_of(filter_urls(urls, [], rules), "page_id", "mined_rule") == [(0, expected), (1, None)]
+
+
 def brute_force_rules(labelled, needed, min_confidence):
     """Every rule of up to three tokens, from pairs of a set of tokens and a verdict."""
     vocabulary, rules = sorted(set().union(*(tokens for tokens, _ in labelled))), {}
@@ -100,7 +121,7 @@ def test_long_urls_give_the_rules_that_brute_force_does(spark):
     expected = brute_force_rules(list(zip(tokens, verdicts)), needed=35, min_confidence=0.6)
     assert [f"path:{words[3]}", f"path:{words[17]}"] in [rule[0] for rule in expected]
     assert {2, 3} <= {len(rule[0]) for rule in expected}
-    assert sorted(rows_of(mine(spark, list(zip(urls, verdicts)), min_urls=35, min_confidence=0.6))) == expected
+    assert sorted(rows_of(mine(spark, list(zip(urls, verdicts)), min_urls=35, min_confidence=0.6), *RULE)) == expected
 
 
 def test_urls_without_a_frequent_token_give_no_rules(spark):
