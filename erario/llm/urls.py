@@ -17,6 +17,8 @@ from erario.operators.joins import join_on
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists the combinations of up to this many tokens. Longer ones are grown from them.
+_SEED_LENGTH = 3
 _TOKENS_PER_RUN = 3
 _ALIASES = "array<struct<token: string, representative: string>>"
 
@@ -66,14 +68,14 @@ def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
 
 @stores_only_result
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.95, length: int = 3
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.95
 ) -> DataFrame:
     """Rules (`tokens`, `verdict`, `confidence`, `support`, `aliases`) from all rows with a `url` and a `verdict`.
 
     A rule must hold for `min_support` of the distinct labelled URLs and for `min_urls` of them, be right with
     `min_confidence`, and be more confident than every rule that has only some of its tokens. Nulls are ignored.
 
-    Every such rule of up to `length` tokens is found, however many tokens its URLs have. Tokens that occur in exactly
+    Every such rule is found, whatever its length and however many tokens its URLs have. Tokens that occur in exactly
     the same URLs make the same rules, so `tokens` names only the first by code point. `aliases` pairs each other
     `token` with that `representative`, and the rule holds with any of them in its place.
     """
@@ -87,18 +89,15 @@ def mine_url_rules(
 
     frequent = store(_frequent_tokens(urls, needed))
     urls = store(_with_representatives_only(urls, frequent))
-    candidates = store(_frequent_combinations(urls, needed, length))
+    seeds = store(_frequent_combinations(urls, needed, _SEED_LENGTH))
     # The pages of a site mostly differ in digits alone, so there are far fewer sets of tokens than URLs.
     is_blocked = F.col("verdict") == BLOCK
     alike = urls.groupBy("tokens").agg(F.count("*").alias("urls"), F.count_if(is_blocked).alias("blocked"))
-    tallies = _matches(alike, candidates).groupBy(F.col("matched.tokens").alias("tokens"))
-    tallies = tallies.agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
-    right = F.greatest("blocked", F.col("urls") - F.col("blocked"))
-    rules = tallies.where(right >= needed).select(
-        "tokens",
-        F.when(right == F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"),
-        (right / F.col("urls")).alias("confidence"),
-        (right / total).alias("support"),
+    tallies = store(_tally(_matches(alike, seeds), F.col("matched.tokens"), needed))
+    right, wrong = F.col("right"), F.col("wrong")
+    prevailing = _with_longer(tallies, alike, needed).where((right > wrong) | ((right == wrong) & is_blocked))
+    rules = prevailing.select(
+        "tokens", "verdict", (right / (right + wrong)).alias("confidence"), (right / total).alias("support")
     )
     return _with_aliases(_without_redundant(store(rules.where(F.col("confidence") >= min_confidence))), frequent)
 
@@ -191,6 +190,38 @@ def _covering_baskets(urls: DataFrame, length: int) -> DataFrame:
     return baskets.select("items")
 
 
+def _tally(met: DataFrame, tokens: Column, needed: float) -> DataFrame:
+    """Each set of `tokens` with each `verdict` that `needed` of its URLs have, and how often it is `right`, `wrong`."""
+    sums = met.groupBy(tokens.alias("tokens")).agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+    sums = sums.withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+    right = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(F.col("urls") - F.col("blocked"))
+    tallies = sums.select("tokens", "verdict", right.alias("right"), (F.col("urls") - right).alias("wrong"))
+    return tallies.where(F.col("right") >= needed)
+
+
+def _with_longer(tallies: DataFrame, alike: DataFrame, needed: float) -> DataFrame:
+    """The stored `tallies` of the seeds, and those of longer sets, grown a token at a time until none can improve."""
+    shorter, longest = (tallies.where(F.size("tokens") == size) for size in (_SEED_LENGTH - 1, _SEED_LENGTH))
+    while not (shorter := store(_improvable(longest, shorter))).isEmpty():
+        met = _matches(alike, shorter.select("tokens").distinct()).withColumn("added", F.explode("tokens"))
+        met = met.where(F.col("added") > F.array_max("matched.tokens"))
+        longest = store(_tally(met, F.array_append("matched.tokens", F.col("added")), needed))
+        tallies = tallies.union(longest)
+    return tallies
+
+
+def _improvable(tallies: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The `tallies` that are still sometimes wrong, but less often than each of their parts, all among the `shorter`.
+
+    A token that rules out no wrong URL here rules out none in a longer set, which is thus as confident without it.
+    """
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    split = tallies.where(F.col("wrong") > 0).withColumn("part", F.explode(parts))
+    known = shorter.select(F.col("tokens").alias("part"), "verdict", F.col("wrong").alias("part_wrong"))
+    better = split.join(known, ["part", "verdict"]).where(F.col("wrong") < F.col("part_wrong"))
+    return better.groupBy(*tallies.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule, as `matched`, all of whose `tokens` it has.
 

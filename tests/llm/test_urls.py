@@ -93,10 +93,14 @@ def test_given_rules_match_through_their_aliases_if_they_have_any(spark):
 
 
 def brute_force_rules(labelled, needed, min_confidence):
-    """Every rule of up to three tokens, from pairs of a set of tokens and a verdict."""
+    """Every rule of any length, from pairs of a set of tokens and a verdict."""
     vocabulary, rules = sorted(set().union(*(tokens for tokens, _ in labelled))), {}
-    for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(vocabulary, size)):
+    waiting = [(token,) for token in vocabulary]
+    while waiting:
+        chosen = waiting.pop()
         verdicts = [verdict for tokens, verdict in labelled if tokens.issuperset(chosen)]
+        if len(verdicts) >= needed:
+            waiting += [(*chosen, token) for token in vocabulary if token > chosen[-1]]
         for verdict in (ALLOW, BLOCK):
             if (right := verdicts.count(verdict)) >= needed and right / len(verdicts) >= min_confidence:
                 rules[chosen, verdict] = (right / len(verdicts), right / len(labelled))
@@ -120,10 +124,21 @@ def test_long_urls_give_the_rules_that_brute_force_does(spark):
     tokens = [{f"path:{word}" for word in path} for path in paths]
     expected = brute_force_rules(list(zip(tokens, verdicts)), needed=35, min_confidence=0.6)
     assert [f"path:{words[3]}", f"path:{words[17]}"] in [rule[0] for rule in expected]
-    assert {2, 3} <= {len(rule[0]) for rule in expected}
+    assert {2, 3, 4} <= {len(rule[0]) for rule in expected}
     assert sorted(rows_of(mine(spark, list(zip(urls, verdicts)), min_urls=35, min_confidence=0.6), *RULE)) == expected
 
 
+def test_a_verdict_that_takes_five_tokens_gets_its_rule(spark):
+    paths = ["/".join(words) for size in (5, 4) for words in combinations("abcde", size)]
+    labelled = [(f"http:///{path}/{page}", BLOCK if path == paths[0] else ALLOW) for path in paths for page in range(5)]
+    unlisted = pages(spark, enumerate(f"http://new.example/{path}" for path in paths))
+    judged = filter_urls(unlisted, [], mine(spark, labelled))
+    assert rows_of(judged, "page_id", "verdict", "mined_rule") == [
+        (0, BLOCK, "path:a & path:b & path:c & path:d & path:e"),
+        *((number, ALLOW, None) for number in range(1, 6)),
+    ]
+
+
 def test_urls_without_a_frequent_token_give_no_rules(spark):
     assert mine(spark, [(f"http://{name}/", BLOCK) for name in NAMES]).collect() == []
 
