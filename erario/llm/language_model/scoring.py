@@ -1,7 +1,9 @@
 """Training the model across partitions, and scoring every document with it."""
 
 import math
+from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +15,20 @@ from erario.functions.logic import holds
 from erario.llm.arrays import flat_bytes, slices
 from erario.llm.documents import document_id, store_numbered, whole_text
 from erario.llm.language_model.hmm import Counts, HiddenMarkovModel
-from erario.llm.language_model.vocabulary import MAX_WORDS, SYMBOL_TYPE, Vocabulary, count_tokens, encode_texts
+from erario.llm.language_model.vocabulary import SYMBOL_TYPE, Vocabulary, count_tokens, encode_texts
 from erario.llm.runtime import Batches, map_batches, store, stores_only_result
 from erario.operators.joins import join_on
+from erario.sources.scratch import scratch_scope
 
 _TRAINING_SEGMENT = 512
 # A task's counts are added up in this many parts, so that no single task receives those of all others.
 _COUNT_PARTS = 1024
+_PARTS_PER_BATCH = 64
 
 
 @stores_only_result
 def score_with_hmm(
-    docs: DataFrame, held_out: Column, states: int = 8, iterations: int = 8, words: int = MAX_WORDS, seed: int = 0
+    docs: DataFrame, held_out: Column, states: int = 8, iterations: int = 8, words: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Train a hidden Markov model on all rows for which `held_out` is not true, and score every whole text.
 
@@ -33,8 +37,9 @@ def score_with_hmm(
     (seen in training), `train_tokens`, the log10 probabilities `base_score` of an add-one unigram model and `score` of
     the hidden Markov model, and the latter's `perplexity`.
 
-    States emit the most frequent `words` and a symbol for all others, which bounds the size of the model. That symbol
-    is divided among the rare words by their counts over the whole corpus, looked up by a join.
+    States emit every training word and one symbol for unknown words, so the model, which each task holds, grows with
+    the vocabulary. If a number of `words` is given, only the most frequent have a symbol. The others share the one for
+    unknown words, which is divided by their counts over the whole corpus, looked up by a join.
     """
     texts = docs.select(document_id(), holds(held_out).alias("held_out"), whole_text().alias("text"))
     counts = store(count_tokens(texts.where(~F.col("held_out"))))
@@ -69,20 +74,34 @@ def score_with_hmm(
 def train_hmm(encoded: DataFrame, unigram: np.ndarray, states: int, iterations: int, seed: int) -> HiddenMarkovModel:
     """Baum-Welch on stored `symbols`: every iteration reads all of them, and collects only the summed counts."""
     model = HiddenMarkovModel.initial(unigram, states, seed)
-    schema = "part long, counts binary"
     for _ in range(iterations):
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
-        by_task = map_batches(encoded.select("symbols"), partial(_expect, model=shared), schema)
-        parts = map_batches(by_task.repartition("part"), _add_parts, schema).toArrow().sort_by("part")
+        shared = encoded.sparkSession.sparkContext.broadcast(replace(model, unigram=None))
+        counts = model.no_counts(np.float32)
+        # Both have a row for every word, so the model is let go before the counts fill up.
+        del model
+        _gather_counts(counts, encoded, shared)
         shared.destroy()
-        counts = model.no_counts()
-        if len(parts):
-            table = np.frombuffer(b"".join(parts["counts"].to_pylist())).reshape(-1, states)
-            counts = Counts(*np.split(table, [len(counts.transitions)]))
         model = HiddenMarkovModel.from_counts(counts, unigram)
     return model
 
 
+@scratch_scope()
+def _gather_counts(counts: Counts, encoded: DataFrame, model: Broadcast) -> None:
+    """Fill in the expected counts. Of each part, a task sends only the `rows` that it has met."""
+    schema = "part long, size long, rows binary, counts binary"
+    by_task = map_batches(encoded.select("symbols"), partial(_expect, model=model), schema)
+    parts = store(map_batches(by_task.repartition("part"), _add_parts, "part long, counts binary"))
+    for part, summed in parts.toLocalIterator():
+        table = _part_of(counts, part)
+        table[:] = np.frombuffer(summed, np.float32).reshape(table.shape)
+
+
+def _part_of(counts: Counts, part: int) -> np.ndarray:
+    """A view of the transitions for part -1, and else of a range of the emissions."""
+    size = -(-len(counts.emissions) // _COUNT_PARTS)
+    return counts.transitions if part < 0 else counts.emissions[part * size : (part + 1) * size]
+
+
 def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(batch["symbols"])
     return data.view(SYMBOL_TYPE), np.diff(offsets) // SYMBOL_TYPE.itemsize
@@ -90,24 +109,34 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _expect(batches: Batches, model: Broadcast) -> Batches:
     counts = model.value.no_counts()
-    for batch in slices(batches, "symbols", max_bytes=1 << 21):
+    for batch in slices(batches, "symbols", max_bytes=SYMBOL_TYPE.itemsize << 20):
         model.value.add_counts(counts, *_sequences(batch), _TRAINING_SEGMENT)
-    if counts.emissions.any():
-        parts = np.array_split(np.concatenate([counts.transitions, counts.emissions]).ravel(), _COUNT_PARTS)
-        yield pa.record_batch({"part": range(_COUNT_PARTS), "counts": [part.tobytes() for part in parts]})
+    for parts in batched(range(-1, _COUNT_PARTS), _PARTS_PER_BATCH):
+        filled = []
+        for part in parts:
+            table = _part_of(counts, part)
+            if len(rows := np.flatnonzero(table.any(axis=1)).astype(SYMBOL_TYPE)):
+                values = table[rows].astype(np.float32)
+                filled.append({"part": part, "size": len(table), "rows": rows.tobytes(), "counts": values.tobytes()})
+        if filled:
+            yield pa.RecordBatch.from_pylist(filled)
 
 
 def _add_parts(batches: Batches) -> Batches:
     totals = {}
     for batch in batches:
-        for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counts)
-    if totals:
-        yield pa.record_batch({"part": list(totals), "counts": [counts.tobytes() for counts in totals.values()]})
+        for part, size, rows, counts in zip(batch["part"].to_pylist(), batch["size"], batch["rows"], batch["counts"]):
+            places = np.frombuffer(rows.as_buffer(), SYMBOL_TYPE)
+            values = np.frombuffer(counts.as_buffer(), np.float32).reshape(len(places), -1)
+            if part not in totals:
+                totals[part] = np.zeros((size.as_py(), values.shape[1]))
+            totals[part][places] += values
+    for parts in batched(totals, _PARTS_PER_BATCH):
+        yield pa.record_batch({"part": parts, "counts": [totals[part].astype(np.float32).tobytes() for part in parts]})
 
 
 def _score(batches: Batches, model: Broadcast) -> Batches:
-    for batch in slices(batches, "symbols", max_bytes=1 << 23, max_rows=1 << 14):
+    for batch in slices(batches, "symbols", max_bytes=SYMBOL_TYPE.itemsize << 22, max_rows=1 << 14):
         symbols, lengths = _sequences(batch)
         scores = model.value.log10_likelihoods(symbols, lengths)
         yield batch.drop_columns("symbols").append_column("n_tokens", lengths).append_column("of_symbols", scores)

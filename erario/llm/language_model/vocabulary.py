@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from erario.llm.arrays import slices
 from erario.llm.runtime import Batches, map_batches
 
-SYMBOL_TYPE = np.dtype("<u2")
-# The end of a text, and any word that has no symbol of its own. The frequent words follow.
+SYMBOL_TYPE = np.dtype("<u4")
+# The end of a text, and any word that has no symbol of its own. The other words follow.
 END, RARE, FIRST_WORD = 0, 1, 2
-MAX_WORDS = np.iinfo(SYMBOL_TYPE).max + 1 - FIRST_WORD
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent `words`, the training `counts` by symbol, and how many `tokens` and distinct `types` there were."""
+    """The sorted `words`, the training `counts` by symbol, and how many `tokens` and distinct `types` there were."""
 
     words: pa.Array
     counts: np.ndarray
@@ -29,17 +28,17 @@ class Vocabulary:
     types: int
 
     @classmethod
-    def most_frequent(cls, counts: DataFrame, size: int) -> "Vocabulary":
-        """At most `size` words from stored `count_tokens`. Words that tie at the edge are all left out."""
-        if size > MAX_WORDS:
-            raise ValueError(f"At most {MAX_WORDS} words can have symbols of their own")
+    def most_frequent(cls, counts: DataFrame, size: int | None = None) -> "Vocabulary":
+        """All words from stored `count_tokens`, or at most `size`. Words that tie at that edge are all left out."""
         is_end = F.col("token") == b""
         totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
         tokens, types, ends = (value or 0 for value in totals)
         words = counts.where(~is_end)
-        spectrum = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(size).toArrow()
-        admitted = spectrum[0].to_numpy()[np.cumsum(spectrum[1].to_numpy()) <= size]
-        frequent = words.where(F.col("count") >= int(admitted.min(initial=tokens + 1))).toArrow().sort_by("token")
+        if size is not None:
+            spectrum = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(size).toArrow()
+            admitted = spectrum[0].to_numpy()[np.cumsum(spectrum[1].to_numpy()) <= size]
+            words = words.where(F.col("count") >= int(admitted.min(initial=tokens + 1)))
+        frequent = words.toArrow().sort_by("token")
         by_symbol = np.append([ends, 0], frequent["count"].to_numpy())
         return cls(frequent["token"].combine_chunks(), by_symbol, tokens, types)
 
@@ -59,6 +58,19 @@ class Vocabulary:
         masses[RARE] = self.rare_mass
         return masses / masses.sum()
 
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """Each word's symbol, by binary search, since hashing the whole vocabulary for every batch would cost more."""
+        if not len(self.words):
+            return np.full(len(words), RARE)
+        coded = words.dictionary_encode()
+        places, span = np.zeros(len(coded.dictionary), np.int64), len(self.words)
+        while half := span // 2:
+            reached = pc.less_equal(self.words.take(places + half), coded.dictionary)
+            places += half * reached.to_numpy(zero_copy_only=False)
+            span -= half
+        found = pc.equal(self.words.take(places), coded.dictionary).to_numpy(zero_copy_only=False)
+        return np.where(found, places + FIRST_WORD, RARE)[coded.indices.to_numpy()]
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """The `count` of every `token` in the `text`s. The empty token is the end of a text."""
@@ -91,11 +103,11 @@ def _count(batches: Batches) -> Batches:
 
 
 def _encode(batches: Batches, vocabulary: Broadcast) -> Batches:
-    frequent, counts = vocabulary.value.words, vocabulary.value.counts
+    counts = vocabulary.value.counts
     log_counts, known = np.log10(counts + 1), (counts > 0).astype(np.int64)
     for batch in slices(batches, "text", max_bytes=1 << 22):
         words, owners = _words(batch["text"])
-        found = pc.index_in(words, frequent).fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
+        found = vocabulary.value.symbols(words)
         symbols = np.full(len(words) + len(batch), END, SYMBOL_TYPE)
         symbols[np.arange(len(words)) + owners] = found
         rows = np.arange(len(batch) + 1)

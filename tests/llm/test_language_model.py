@@ -72,6 +72,14 @@ def test_counts_add_up_alike_over_any_partitions(spark):
     assert dict(many) == pytest.approx(dict(one), rel=1e-5)
 
 
+def test_rare_words_are_learnt_singly_in_a_large_vocabulary(spark):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    training = [filler, filler, "a b " * 9000 + "yew " + "a b " * 9000, "c d " * 9000 + "zinc " + "c d " * 9000]
+    docs = documents(spark, list(enumerate(["a b yew a b", "a b zinc a b", "c d zinc c d", "c d yew c d", *training])))
+    scores = dict(rows_of(score_with_hmm(docs, F.col("doc_id") < 4, iterations=3), "doc_id", "score"))
+    assert scores[0] > scores[1] + 0.01 and scores[2] > scores[3] + 0.01
+
+
 @pytest.mark.parametrize("held_out", ["doc_id = 6", "true"])
 def test_odd_rows_get_finite_scores_even_with_nothing_to_learn_from(spark, held_out):
     scores = score_with_hmm(documents(spark, odd_rows()), F.expr(held_out), iterations=1).collect()
