@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from erario import codes
 from erario.functions.logic import differs, not_null, nulls_high
 from erario.functions.text import parse_number
-from erario.operators.joins import anti_join, join_on, semi_join
+from erario.operators.joins import anti_join, join_on, semi_join, shuffle_if_many
 from erario.operators.versions import AMENDMENT, first_per_key, greatest_per_key
 from erario.plans.conversion.rules import (
     AMOUNTS,
@@ -152,7 +152,8 @@ class LineConverter:
         """
         headers = semi_join(filings, qualifying_headers(filings, submissions), ["cuit"])
         headers = headers.select(*VERSION, "anticipo", "fecha_presentacion", "cm04", TRANSACTION)
-        headers = materialize(join_on(headers, submissions.select(*_STATUS_COLUMNS), [TRANSACTION]).distinct())
+        statuses = shuffle_if_many(submissions.select(*_STATUS_COLUMNS))
+        headers = materialize(join_on(headers, statuses, [TRANSACTION]).distinct())
         if self.lines.exists():
             earlier = self._headers.read()
             changed = materialize(headers.subtract(earlier).union(earlier.subtract(headers)).select("cuit").distinct())
@@ -181,7 +182,8 @@ class LineConverter:
     def _store(self, results: DataFrame, others: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Rejects are stored first: the lines' commit is what marks the batch as done."""
         # Lines have no id, so all those that share a key with a changed one are replaced together.
-        revised = materialize(semi_join(results, results.where(differs("before", _outcome())), LINE, nulls_match=True))
+        changed = results.where(differs("before", _outcome())).hint("merge")
+        revised = materialize(semi_join(results, changed, LINE, nulls_match=True))
         self.rejects.replace(revised, LINE, rejected_lines(revised))
         added = revised.drop("before").unionByName(others) if others else revised.drop("before")
         self.lines.replace(revised.where(not_null("before")), LINE, added, batch_id)
@@ -196,7 +198,7 @@ def _items_in_months(lines: DataFrame, *steps: int) -> DataFrame:
 
 def _of_items(lines: DataFrame, items: DataFrame) -> DataFrame:
     numbered = lines.withColumn("month", parse_number("anticipo"))
-    return semi_join(numbered, items, ["cuit", *LINE_ITEM, "month"], nulls_match=True).drop("month")
+    return semi_join(numbered, shuffle_if_many(items), ["cuit", *LINE_ITEM, "month"], nulls_match=True).drop("month")
 
 
 def _as_received(stored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -12,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from erario.operators import joins
 from erario.plans.conversion.sql import DECUMULATION_REJECTS
 from erario.plans.loading.sql import ADVANCE_SUBMISSION_STATUS
 from erario.schemas import TABLES
@@ -238,6 +240,19 @@ def test_a_converted_line_is_corrected_and_then_restored(spark, extract, store_d
         assert rows_of(march, "base_imponible", "base_imponible_art8", "procesado_art8") == [expected]
 
 
+def test_a_large_batch_of_lines_broadcasts_nothing_but_taxpayer_ids(
+    spark, extract, store_dir, inbox, monkeypatch, written_plans
+):
+    monkeypatch.setattr(joins, "MAX_UNSHUFFLED_ROWS", 0, raising=False)
+    data_dir = extract(filings=[header("202502"), header("202503")], submissions=[submission(status="S")])
+    deliver(inbox, "filing_lines", [line("202503", base=30)])
+    deliver(inbox, "filing_lines", [line("202502", base=20)])
+    result = returns.decumulate_stream(spark, data_dir, store_dir=store_dir, feed=inbox)
+    assert rows_of(result, "anticipo", "base_imponible") == [("202502", 20), ("202503", 10)]
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", "".join(written_plans))
+    assert {re.sub(r"_other_|#\w+", "", columns) for columns in broadcast} == {"cuit"}
+
+
 def test_a_late_inspection_joins_two_trips_across_a_year_end(spark, extract, store_dir, inbox):
     def seen(moment, checkpoint):
         return {"cuit_transportista": 1, "fecha_relevamiento": moment, "puesto_control": checkpoint}
