@@ -1,11 +1,13 @@
 import math
+import pickle
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from erario.llm.language_model import score_with_hmm
+from erario.llm.language_model import blocks, score_with_hmm
 from erario.llm.language_model.hmm import HiddenMarkovModel
 from erario.llm.queries import language_model_scores
 from erario.llm.sql import UNIGRAM_SCORES
@@ -80,6 +82,31 @@ def test_rare_words_are_learnt_singly_in_a_large_vocabulary(spark):
     assert scores[0] > scores[1] + 0.01 and scores[2] > scores[3] + 0.01
 
 
+def test_the_vocabulary_and_its_emissions_are_never_broadcast(spark, monkeypatch, written_plans):
+    sizes, broadcast = [0], SparkContext.broadcast
+
+    def measure(context, value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", measure)
+    docs = documents(spark, [(row, " ".join(f"w{row}x{word}" for word in range(500))) for row in range(30)])
+    assert rows_of(score_with_hmm(docs, F.lit(False), iterations=1), "n_known") == [(501,)] * 30
+    assert max(sizes) < 15_000 and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
+def test_scores_do_not_depend_on_how_texts_and_symbols_are_divided(spark, monkeypatch):
+    texts = [" ".join(f"w{row * word % 97}" for word in range(row)) + f" only{row}" for row in range(40)]
+    docs, held_out = documents(spark, list(enumerate(texts))).coalesce(1), F.col("doc_id") % 4 == 0
+    whole = rows_of(score_with_hmm(docs, held_out, states=3, iterations=2), "doc_id", "n_known", "score")
+    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(blocks, "_REQUESTS_PER_PART", 50)
+    corpus = blocks.encode_texts(docs.select("doc_id", held_out.alias("held_out"), "text"))
+    assert corpus.part_count > 5 and corpus.texts.select("block").distinct().count() > 5
+    divided = rows_of(score_with_hmm(docs, held_out, states=3, iterations=2), "doc_id", "n_known", "score")
+    assert np.array(divided) == pytest.approx(np.array(whole), rel=1e-6)
+
+
 @pytest.mark.parametrize("held_out", ["doc_id = 6", "true"])
 def test_odd_rows_get_finite_scores_even_with_nothing_to_learn_from(spark, held_out):
     scores = score_with_hmm(documents(spark, odd_rows()), F.expr(held_out), iterations=1).collect()
