@@ -1,18 +1,23 @@
+import json
 import math
 import os
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from erario.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
+from erario.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces, tokens
 from erario.llm.packing.complements import plan_sequences
 from erario.llm.queries import TOKENIZER_FILE, packed_pieces
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import ordered, rows_of
 from tests.support.tables import frame, read_rows
 
@@ -29,6 +34,16 @@ def expected_pieces(rows, path, capacity):
             yield doc_id, piece, start, len(ids[start : start + capacity]), ids[start : start + capacity].tobytes()
 
 
+@pytest.fixture(scope="module")
+def definition():
+    return Path(tokenizer_path()).read_text(encoding="utf-8")
+
+
+def assert_ids_of_tokenizer(encoder, definition, texts):
+    encodings = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)) == [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+
+
 def sequence_sizes(placed):
     """The size of each sequence, having checked that its pieces follow one another from offset 0."""
     sizes = defaultdict(int)
@@ -71,6 +86,41 @@ def test_odd_rows_get_the_ids_of_the_tokenizer_itself(spark, name):
     assert rows_of(pieces) == ordered(expected_pieces(rows, tokenizer_path(name), 64))
 
 
+def test_plain_words_are_not_normalised_and_split_one_by_one(definition, monkeypatch):
+    encoder = tokens._Encoder(definition)
+    monkeypatch.setattr(encoder, "_ids", lambda text: pytest.fail(f"{text[:40]} went through all steps"))
+    assert_ids_of_tokenizer(encoder, definition, [prose(500, "plain"), 'Über, "über" (ÜBER)... ΟΔΟΣ слово!?'])
+
+
+def test_letters_beside_any_characters_get_the_ids_of_the_tokenizer_itself(definition):
+    # The texts are jumbles that are made up for the test.
+    draw, characters = random.Random(0), list(map(chr, range(0x600)))
+    awkward = [*"aeİΣÅ \u0301\u0338\u212b\u1100\u1161\u2003中😀", "'s", "'LL", "</w>", "<|endoftext|>"]
+    texts = [f"{each} a{each} {each}B a{each}b .{each}! {each}{each}" for each in characters]
+    for alphabet in (characters, [*awkward * 2, *string.punctuation]):
+        texts += ["".join(draw.choices(alphabet, k=draw.randrange(7))) for _ in range(5000)]
+    encoder = tokens._Encoder(definition)
+    for batch in (texts, [""], [" "], ["12"], ["word"]):
+        assert_ids_of_tokenizer(encoder, definition, batch)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda parts: parts["normalizer"]["normalizers"].pop(),
+        lambda parts: parts["pre_tokenizer"]["pretokenizers"][0]["pattern"].update(Regex=r"\S+"),
+        lambda parts: parts["added_tokens"][1].update(content="[MASK]"),
+        lambda parts: parts["model"].update(ignore_merges=True),
+    ],
+    ids=["cased", "split at spaces", "added word", "whole words first"],
+)
+def test_a_tokenizer_with_other_rules_keeps_them(definition, change):
+    parts = json.loads(definition)
+    change(parts)
+    changed = json.dumps(parts)
+    assert_ids_of_tokenizer(tokens._Encoder(changed), changed, ["The [MASK] sat, in the HALL."])
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark):
     placed = pack_pieces(tokenize_pieces(documents(spark, odd_rows()[:7]), tokenizer_path(), 50), 50)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
