@@ -1,5 +1,6 @@
 import math
 import pickle
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -107,6 +108,15 @@ def test_scores_do_not_depend_on_how_texts_and_symbols_are_divided(spark, monkey
     assert np.array(divided) == pytest.approx(np.array(whole), rel=1e-6)
 
 
+def test_training_and_scoring_shuffle_only_emissions_and_counts(spark, written_plans):
+    tables = spark.catalog.listTables()
+    docs = documents(spark, [(row, f"a b w{row}") for row in range(30)])
+    assert score_with_hmm(docs, F.col("doc_id") < 5, iterations=2).count() == 30
+    # Two iterations send emissions out and counts back. Scoring only sends emissions.
+    assert [len(re.findall(r"\(\d+\) Exchange", plan)) for plan in written_plans[-3:]] == [2, 2, 1]
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("held_out", ["doc_id = 6", "true"])
 def test_odd_rows_get_finite_scores_even_with_nothing_to_learn_from(spark, held_out):
     scores = score_with_hmm(documents(spark, odd_rows()), F.expr(held_out), iterations=1).collect()
